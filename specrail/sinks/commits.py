@@ -1,0 +1,141 @@
+"""Tables that change one committed batch at a time.
+
+A batch writes its data into a new folder of its own, then appends one entry to
+the table's commit log. Readers look only at folders named by log entries, so a
+batch that stopped half-way is invisible, and re-running it writes a new folder
+instead of touching an old one. A batch whose entry exists is done and is
+skipped on restart, which makes every load idempotent per batch.
+
+``VersionedTable`` keeps whole versions (the newest entry is the table);
+``AppendTable`` keeps appended parts (the table is all entries together).
+Nothing is ever deleted by these classes.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+LOG_SCHEMA = StructType(
+    [
+        StructField("seq", LongType(), False),
+        StructField("batch", StringType(), False),
+        StructField("paths", StringType(), False),
+        StructField("schemas", StringType(), False),
+        StructField("info", StringType(), True),
+    ]
+)
+
+
+class CommitLog:
+    """The ordered list of committed batches of one table root."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.path = f"{self.root}/_commits"
+        self._cache: list[dict[str, Any]] | None = None
+        spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.path)
+
+    def entries(self) -> list[dict[str, Any]]:
+        """Committed batches in commit order (a small list: one entry per batch).
+
+        The list is read once per object and then kept up to date by
+        ``commit``; a table has one writer at a time.
+        """
+        if self._cache is None:
+            self._cache = self._read()
+        return list(self._cache)
+
+    def _read(self) -> list[dict[str, Any]]:
+        rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
+        out = [
+            {
+                "seq": r["seq"],
+                "batch": r["batch"],
+                "paths": json.loads(r["paths"]),
+                "schemas": json.loads(r["schemas"]),
+                "info": json.loads(r["info"]) if r["info"] else {},
+            }
+            for r in rows
+        ]
+        return sorted(out, key=lambda e: e["seq"])
+
+    def done(self) -> set[str]:
+        return {e["batch"] for e in self.entries()}
+
+    def new_folder(self, batch: str, part: str = "data") -> str:
+        """A fresh folder for one attempt at writing ``part`` of ``batch``."""
+        safe = re.sub(r"[^A-Za-z0-9_.-]", "_", str(batch))
+        return f"{self.root}/{part}/{safe}-{uuid.uuid4().hex[:12]}"
+
+    def commit(
+        self,
+        batch: str,
+        paths: dict[str, str],
+        schemas: dict[str, str],
+        info: dict[str, Any] | None = None,
+    ) -> None:
+        """Record ``batch`` as done, naming the folders that now belong to the table."""
+        entries = self.entries()
+        seq = (entries[-1]["seq"] + 1) if entries else 1
+        row = (seq, str(batch), json.dumps(paths), json.dumps(schemas), json.dumps(info or {}))
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        self._cache = self._read()
+
+
+def _read(spark: SparkSession, paths: str | list[str], schema_json: str) -> DataFrame:
+    schema = StructType.fromJson(json.loads(schema_json))
+    paths = [paths] if isinstance(paths, str) else paths
+    return spark.read.schema(schema).parquet(*paths).select(*[f"`{n}`" for n in schema.fieldNames()])
+
+
+class VersionedTable:
+    """A table replaced as a whole by each batch; the newest committed version is current."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = CommitLog(spark, root)
+
+    def current(self, part: str = "data") -> DataFrame | None:
+        entries = self.log.entries()
+        for e in reversed(entries):
+            if part in e["paths"]:
+                return _read(self.spark, e["paths"][part], e["schemas"][part])
+        return None
+
+    def info(self) -> dict[str, Any]:
+        entries = self.log.entries()
+        return entries[-1]["info"] if entries else {}
+
+
+class AppendTable:
+    """A table that grows by one committed part per batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = CommitLog(spark, root)
+
+    def read(self, part: str = "data") -> DataFrame | None:
+        entries = [e for e in self.log.entries() if part in e["paths"]]
+        if not entries:
+            return None
+        return _read(self.spark, [e["paths"][part] for e in entries], entries[-1]["schemas"][part])
+
+    def info(self) -> dict[str, Any]:
+        entries = self.log.entries()
+        return entries[-1]["info"] if entries else {}
+
+
+def write_part(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write one part of a batch into its fresh folder and return the schema to commit with it."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.schema.json()
