@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from specrail.plans.control import run_control_table
 from specrail.plans.job import load_spec, run_job
 from specrail.session import fresh_dir
+from specrail.workorders import sqltext as sql
 from specrail.workorders.tables import SPEC_ROOT, table
 
 
@@ -45,3 +46,19 @@ def spec_driven_job(spark: SparkSession, root: str) -> DataFrame:
     spec = load_spec(os.path.join(SPEC_ROOT, "standard", "labor_cost_spec.json"))
     written = run_job(spark, spec, root, fresh_dir(spark, "spec_driven_job"))
     return spark.createDataFrame(sorted(written.items()), REPORT_SCHEMA)
+
+
+# DuckDB statements of what the jobs above return (used by the tests).
+
+SITE_PARTITIONED_LOAD_SQL = f"""
+SELECT id, a, b, c, d, siteid, a + b AS add_ab, a - b AS sub_ab, a + b * a AS hyb_ab,
+       substring(c, 2, 5) AS c_substring, lpad(c, 10, 'x') AS c_lpad,
+       {sql.local_to('UTC', sql.parse('d'))} AS d_utc, 'maximo' AS source_system,
+       state AS col_state, city AS col_city, state, city
+FROM sites
+"""
+
+CONTROL_TABLE_LOAD_SQL = """
+SELECT s_no, grammar_name, notebook_name, CAST(row_number() OVER (ORDER BY s_no) AS INTEGER) AS run_order
+FROM job_control WHERE is_active = 'Y'
+"""

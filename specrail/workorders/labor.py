@@ -21,6 +21,7 @@ from specrail.operators.joins import join_frames
 from specrail.plans.job import apply_steps, load_spec, run_job
 from specrail.session import fresh_dir
 from specrail.sinks.writers import write_target
+from specrail.workorders import sqltext as sql
 from specrail.workorders.tables import FEED_ZONE, SPEC_ROOT, table
 
 
@@ -131,3 +132,66 @@ def work_order_files(spark: SparkSession, root: str, max_files: int = 16) -> Dat
 
 def business_date(value: str) -> dt.date:
     return dt.date.fromisoformat(value)
+
+
+# DuckDB statements of what the jobs above return (used by the tests).
+
+LABOR_COLUMNS_SQL = "SELECT labtransid, wonum, regularhrs, payrate FROM labor_txn"
+
+LABOR_COST_SQL = f"""
+SELECT labtransid, regularhrs, payrate, {sql.number('regularhrs')} * {sql.number('payrate')} AS labor_cost
+FROM labor_txn
+"""
+
+QUANTITY_RATIO_SQL = """
+SELECT labtransid, quantity, lineno, score,
+       CAST(quantity AS DOUBLE) / NULLIF(lineno, 0) / NULLIF(score, 0) AS ratio
+FROM labor_txn
+"""
+
+START_IN_KOLKATA_SQL = f"""
+SELECT labtransid, startdate, {sql.local_to('Asia/Kolkata', sql.parse('startdate'))} AS start_kolkata
+FROM labor_txn
+"""
+
+TYPED_LABOR_SQL = f"""
+SELECT labtransid, {sql.number('regularhrs')} AS regularhrs,
+       CASE WHEN {sql.is_number('payrate')} THEN CAST(trim(payrate) AS DECIMAL(10, 2)) END AS payrate,
+       CAST(lineno AS VARCHAR) AS lineno, approved
+FROM labor_txn
+"""
+
+STAMPED_LABOR_SQL = "SELECT labtransid, 'B20241204' AS batch_id, DATE '2024-12-04' AS business_date FROM labor_txn"
+
+SHIFT_FLAGS_SQL = f"""
+SELECT labtransid, {sql.number('regularhrs')} * {sql.number('payrate')} AS labor_cost,
+       {sql.number('regularhrs')} > 8 AS long_shift
+FROM labor_txn
+"""
+
+ORDERED_LABOR_CODES_SQL = """
+SELECT labtransid, lpad(laborcode, 10, 'x') AS laborcode, trim(lpad(laborcode, 10, 'x')) AS code_trim,
+       substring(lpad(laborcode, 10, 'x'), 1, 4) AS code_sub
+FROM labor_txn
+"""
+
+LABOR_STANDARD_LOAD_SQL = f"""
+SELECT labtransid, laborcode, quantity, lineno, craft, startdate, score, approved,
+       quantity + lineno AS col_add, quantity - lineno AS col_sub, quantity + lineno * quantity AS col_hyb,
+       substring(craft, 2, 5) AS col_substring, lpad(laborcode, 10, 'x') AS col_lpad,
+       trim(laborcode) AS col_trim, rtrim(laborcode) AS col_rtrim, ltrim(laborcode) AS col_ltrim,
+       {sql.local_to('UTC', sql.parse('startdate'))} AS col_dateconversion,
+       emp_id AS emp_id_renamed, transtype AS transtype_renamed, 'maximo' AS col_constantcopy
+FROM labor_txn
+WHERE score > 20 AND approved = 'Y'
+"""
+
+LABOR_COST_ENRICH_SQL = f"""
+SELECT l.labtransid, l.wonum, l.emp_id, trim(l.laborcode) AS laborcode_clean,
+       {sql.number('l.regularhrs')} * {sql.number('l.payrate')} AS labor_cost, e.name, d.dept_name
+FROM labor_txn l
+LEFT JOIN employees e ON l.emp_id = e.emp_id
+LEFT JOIN departments d ON e.emp_dept_id = d.dept_id
+"""
+
+WORK_ORDER_FILES_SQL = "SELECT wonum, count(*) AS rows, CAST(1 AS BIGINT) AS files FROM labor_txn GROUP BY wonum"

@@ -16,6 +16,7 @@ from specrail.operators.hierarchy import resolve_hierarchy
 from specrail.operators.quality import snapshot_checks, split_by_reasons
 from specrail.session import fresh_dir
 from specrail.sinks.writers import write_target
+from specrail.workorders import sqltext as sql
 from specrail.workorders.tables import WO_KEY, table
 
 BATCH = "extract_date"
@@ -161,3 +162,67 @@ def subtree_costs(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy(spark, root).select(
         "wonum", "siteid", F.col("descendants").cast("long"), F.col("subtree_weight").cast("double").alias("subtree_cost")
     )
+
+
+# DuckDB statements of what the jobs above return (used by the tests).
+
+_ALL = (
+    "wonum, siteid, extract_date, description, status, worktype, wopriority, parent, assetnum, location, "
+    "customer_bkey, est_labor_hrs, est_mat_cost, actual_cost, reportdate, changedate, is_active"
+)
+
+CHANGE_TIMES_AS_TEXT_SQL = """
+SELECT wonum, siteid, extract_date, changedate, strftime(changedate, '%d-%m-%Y %H:%M:%S') AS changedate_text
+FROM wo_snapshot
+"""
+
+FULL_LOAD_SQL = f"""
+SELECT {_ALL} FROM {sql.chosen_snapshot("extract_date = (SELECT max(extract_date) FROM wo_snapshot)")}
+"""
+
+CURRENT_STATE_SQL = f"""
+WITH c AS (SELECT * FROM {sql.chosen_snapshot()}),
+     r AS (SELECT *, row_number() OVER (PARTITION BY wonum, siteid ORDER BY extract_date DESC) AS rn FROM c)
+SELECT {_ALL} FROM r WHERE rn = 1
+"""
+
+_LABELLED = f"""
+(WITH c AS (SELECT * FROM {sql.chosen_snapshot()}),
+      l AS (SELECT *, row_number() OVER w AS rn, lag(status) OVER w AS prev_status,
+                   lag(actual_cost) OVER w AS prev_cost
+            FROM c WINDOW w AS (PARTITION BY wonum, siteid ORDER BY extract_date))
+ SELECT *, CASE WHEN rn = 1 THEN 'new'
+                WHEN status IS DISTINCT FROM prev_status OR actual_cost IS DISTINCT FROM prev_cost THEN 'changed'
+                ELSE 'unchanged' END AS change_type
+ FROM l)
+"""
+
+CHANGE_LABELS_SQL = f"SELECT wonum, siteid, extract_date, change_type FROM {_LABELLED}"
+
+INCREMENTAL_BY_CHECKSUM_SQL = f"""
+SELECT {_ALL}, extract_date AS load_date FROM {_LABELLED} WHERE change_type IN ('new', 'changed')
+"""
+
+INCREMENTAL_BY_CONDITION_SQL = f"""
+SELECT DISTINCT {_ALL}, DATE '2024-12-04' AS load_date
+FROM wo_snapshot
+WHERE extract_date = DATE '2024-12-04' AND CAST(changedate AS DATE) = DATE '2024-12-03'
+  AND siteid IS NOT NULL AND wonum IS NOT NULL
+"""
+
+QUARANTINE_EXTRACTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM wo_snapshot),
+     m AS (SELECT wonum, siteid, extract_date, max(changedate) AS mc FROM d
+           WHERE siteid IS NOT NULL AND wonum IS NOT NULL GROUP BY ALL),
+     top AS (SELECT d.* FROM d JOIN m USING (wonum, siteid, extract_date) WHERE d.changedate = m.mc),
+     amb AS (SELECT wonum, siteid, extract_date FROM top GROUP BY ALL HAVING count(*) > 1)
+SELECT wonum, siteid, extract_date, changedate, 'null_key' AS reason FROM d WHERE siteid IS NULL OR wonum IS NULL
+UNION ALL
+SELECT top.wonum, top.siteid, top.extract_date, top.changedate, 'ambiguous_duplicate'
+FROM top JOIN amb USING (wonum, siteid, extract_date)
+UNION ALL
+SELECT wonum, siteid, extract_date, changedate, 'bad_est_labor_hrs' FROM d
+WHERE est_labor_hrs IS NOT NULL AND NOT {sql.is_number('est_labor_hrs')}
+UNION ALL
+SELECT wonum, siteid, extract_date, changedate, 'bad_reportdate' FROM d WHERE {sql.parse('reportdate')} IS NULL
+"""

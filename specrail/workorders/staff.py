@@ -84,3 +84,41 @@ def employee_department_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/emp_dept").select(
         "emp_id", "name", "year_joined", "emp_dept_id", "gender", "salary", "dept_name", "dept_id", "salary_right"
     )
+
+
+# DuckDB statements of what the jobs above return (used by the tests).
+
+TRANSACTIONS_WITH_EMPLOYEE_SQL = """
+SELECT l.labtransid, l.wonum, l.emp_id, e.name, e.emp_dept_id
+FROM labor_txn l JOIN employees e ON l.emp_id = e.emp_id
+"""
+
+EMPLOYEES_AND_DEPARTMENTS_SQL = """
+SELECT e.emp_id, e.name, e.emp_dept_id, e.salary, d.dept_name, d.dept_id, d.salary AS salary_right
+FROM employees e FULL OUTER JOIN departments d ON e.emp_dept_id = d.dept_id
+"""
+
+DEPARTMENTS_WITH_MATCHING_STAFF_SQL = """
+SELECT e.emp_id, e.name, e.emp_dept_id, e.salary, d.dept_name, d.dept_id, d.salary AS salary_right
+FROM employees e RIGHT JOIN departments d ON e.emp_dept_id = d.dept_id AND e.salary = d.salary
+"""
+
+EMPLOYEES_WITH_BOOKINGS_SQL = """
+SELECT * FROM employees e WHERE EXISTS (SELECT 1 FROM labor_txn l WHERE l.emp_id = e.emp_id)
+"""
+
+TRANSACTIONS_OF_UNKNOWN_STAFF_SQL = """
+SELECT labtransid, wonum, siteid, emp_id, laborcode, startdate FROM labor_txn l
+WHERE NOT EXISTS (SELECT 1 FROM employees e WHERE e.emp_id = l.emp_id)
+"""
+
+PAID_ABOVE_STANDARD_SQL = """
+SELECT e.emp_id, e.salary, d.dept_name, d.salary AS salary_right
+FROM employees e JOIN departments d ON e.emp_dept_id = d.dept_id AND e.salary > d.salary
+"""
+
+EMPLOYEE_DEPARTMENT_LOAD_SQL = """
+SELECT e.emp_id, e.name, e.year_joined, e.emp_dept_id, e.gender, e.salary, d.dept_name, d.dept_id,
+       d.salary AS salary_right
+FROM employees e LEFT JOIN departments d ON e.emp_dept_id = d.dept_id AND e.salary = d.salary
+"""

@@ -19,6 +19,7 @@ from specrail.session import fresh_dir
 from specrail.sinks.writers import write_target
 from specrail.sources.readers import read_csv
 from specrail.workorders.snapshots import latest_extract_rows
+from specrail.workorders import sqltext as sql
 from specrail.workorders.tables import SPEC_ROOT, TABLES, change_instant_utc, change_time, site_code, table
 
 
@@ -259,3 +260,130 @@ def first_page(spark: SparkSession, root: str) -> DataFrame:
 def table_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Rows in every ingestion table."""
     return row_counts({name: table(spark, root, name) for name in TABLES})
+
+
+# DuckDB statements of what the jobs above return (used by the tests).
+
+FEED_WITHOUT_NOTES_SQL = (
+    "SELECT wostatusid, wonum, siteid, status, changedate, parent, orgid, loaded_at FROM wo_status_feed"
+)
+
+RENAMED_FEED_SQL = """
+SELECT wostatusid, wonum AS work_order, siteid AS site, status AS wo_status, changedate, changeby AS changed_by,
+       memo AS parent, parent AS memo, orgid, loaded_at
+FROM wo_status_feed
+"""
+
+MEMO_TAILS_SQL = """
+SELECT wostatusid, memo,
+       CASE WHEN length(memo) <= 5 THEN memo ELSE substring(memo, length(memo) - 4) END AS memo_tail
+FROM wo_status_feed
+"""
+
+
+def _feed_reasons(with_redelivery: bool) -> str:
+    redelivered = (
+        "UNION ALL SELECT wostatusid, 'redelivered' FROM f WHERE n > 1" if with_redelivery else ""
+    )
+    return f"""
+WITH f AS (SELECT *, count(*) OVER (PARTITION BY wostatusid) AS n FROM wo_status_feed),
+     r AS (
+       SELECT wostatusid, 'bad_changedate' AS reason FROM f WHERE {sql.parse('changedate')} IS NULL
+       UNION ALL SELECT wostatusid, 'null_status' FROM f WHERE status IS NULL
+       UNION ALL SELECT wostatusid, 'nonstandard_status' FROM f
+         WHERE status IS NOT NULL AND status NOT IN {sql.STATUS_LIST} AND upper(trim(status)) IN {sql.STATUS_LIST}
+       UNION ALL SELECT wostatusid, 'unknown_status' FROM f
+         WHERE status IS NOT NULL AND upper(trim(status)) NOT IN {sql.STATUS_LIST}
+       {redelivered})
+SELECT DISTINCT wostatusid, reason FROM r
+"""
+
+
+QUARANTINE_FEED_SQL = _feed_reasons(True)
+ROW_REASONS_SQL = _feed_reasons(False)
+
+DEDUPLICATED_FEED_SQL = f"SELECT * FROM {sql.dedup_feed()}"
+
+CURRENT_STATUS_SQL = f"""
+WITH u AS (
+  SELECT wonum, upper(trim(siteid)) AS site_code, upper(trim(status)) AS status,
+         {sql.parse('changedate')} AS changed_at, wostatusid
+  FROM {sql.dedup_feed()}
+  WHERE status IS NOT NULL AND {sql.parse('changedate')} IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY wonum, site_code ORDER BY changed_at DESC, wostatusid DESC) AS rn
+      FROM u)
+SELECT wonum, site_code, status, changed_at, wostatusid FROM r WHERE rn = 1
+"""
+
+LATE_CHANGES_SQL = f"""
+WITH u AS (
+  SELECT wostatusid, wonum, {sql.local_to('UTC', sql.parse('changedate'))} AS changed_utc, loaded_at
+  FROM {sql.dedup_feed()})
+SELECT wostatusid, wonum, changed_utc, loaded_at,
+       (epoch_us(loaded_at) - epoch_us(changed_utc)) // 1000000 AS lag_seconds
+FROM u
+WHERE changed_utc IS NOT NULL AND epoch_us(loaded_at) - epoch_us(changed_utc) > 86400000000
+"""
+
+SITE_ACTIVITY_SQL = """
+SELECT s.siteid, s.state, s.city, coalesce(f.n, 0) AS status_rows, coalesce(l.n, 0) AS labor_rows,
+       coalesce(f.w, 0) AS status_work_orders
+FROM sites s
+LEFT JOIN (SELECT upper(trim(siteid)) AS sc, count(*) AS n, count(DISTINCT wonum) AS w
+           FROM wo_status_feed GROUP BY 1) f ON f.sc = s.siteid
+LEFT JOIN (SELECT siteid, count(*) AS n FROM labor_txn GROUP BY 1) l ON l.siteid = s.siteid
+"""
+
+LAND_BY_SITE_SQL = """
+SELECT *, upper(trim(siteid)) AS col_site_code, upper(trim(siteid)) AS site_code FROM wo_status_feed
+"""
+
+FAN_OUT_SQL = """
+SELECT 'feed_all' AS target, count(*) AS rows_written FROM wo_status_feed
+UNION ALL
+SELECT 'feed_approved', count(*) FROM wo_status_feed WHERE status = 'APPR'
+"""
+
+UTC_LOAD_SQL = f"""
+SELECT wostatusid, changedate, {sql.local_to('UTC', sql.parse('changedate'))} AS changedate_utc,
+       {sql.local_to('UTC', sql.parse('changedate'))} IS NOT NULL AS parse_ok
+FROM wo_status_feed
+"""
+
+ENRICHED_FEED_SQL = f"""
+WITH dim AS (SELECT * FROM {sql.chosen_snapshot("extract_date = (SELECT max(extract_date) FROM wo_snapshot)")})
+SELECT f.wostatusid, f.wonum, f.siteid, f.status, f.loaded_at, d.worktype, d.assetnum, d.location, d.customer_bkey
+FROM wo_status_feed f
+LEFT JOIN dim d ON f.wonum = d.wonum AND upper(trim(f.siteid)) = d.siteid
+"""
+
+EIGHT_FILES_SQL = "SELECT 8 AS files, count(*) AS rows FROM wo_status_feed"
+
+CSV_EXPORT_SQL = """
+SELECT CAST(wostatusid AS VARCHAR) AS wostatusid, nullif(wonum, '') AS wonum, nullif(siteid, '') AS siteid,
+       nullif(status, '') AS status, nullif(changedate, '') AS changedate, nullif(changeby, '') AS changeby,
+       nullif(memo, '') AS memo, nullif(parent, '') AS parent, nullif(orgid, '') AS orgid,
+       strftime(loaded_at, '%Y-%m-%d %H:%M:%S.%f') AS loaded_at
+FROM wo_status_feed
+"""
+
+REPLACE_THEN_APPEND_SQL = """
+SELECT * FROM wo_status_feed UNION ALL SELECT * FROM wo_status_feed WHERE orgid = 'ORG_A'
+"""
+
+FIRST_PAGE_SQL = """
+SELECT * FROM wo_status_feed
+ORDER BY wostatusid NULLS FIRST, loaded_at NULLS FIRST, wonum NULLS FIRST, siteid NULLS FIRST, status NULLS FIRST,
+         changedate NULLS FIRST, changeby NULLS FIRST, memo NULLS FIRST, parent NULLS FIRST, orgid NULLS FIRST
+LIMIT 20
+"""
+
+TABLE_SIZES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in TABLES
+)
+
+HOURLY_COUNTS_SQL = f"""
+WITH u AS (SELECT upper(trim(status)) AS status, {sql.local_to('UTC', sql.parse('changedate'))} AS t
+           FROM {sql.dedup_feed()} WHERE status IS NOT NULL)
+SELECT date_trunc('hour', t) AS hour_start, status, count(*) AS changes FROM u WHERE t IS NOT NULL GROUP BY ALL
+"""
