@@ -89,6 +89,11 @@ class CommitLog:
         self._cache = self._read()
 
 
+def read_parts(spark: SparkSession, paths: str | list[str], schema_json: str) -> DataFrame:
+    """Read committed folders that share one schema."""
+    return _read(spark, paths, schema_json)
+
+
 def _read(spark: SparkSession, paths: str | list[str], schema_json: str) -> DataFrame:
     schema = StructType.fromJson(json.loads(schema_json))
     paths = [paths] if isinstance(paths, str) else paths

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+
+import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from specrail.functions.text import normalise_code
 from specrail.functions.times import hour_start, parse_wall_clock, to_utc
 from specrail.loads.batches import batches_by
 from specrail.loads.targets import scd1_load
 from specrail.operators.quality import split_by_reasons, status_feed_checks
-from specrail.sinks.commits import AppendTable, VersionedTable, write_part
+from specrail.operators.dedup import pick_one_per_key
+from specrail.sinks.commits import AppendTable, CommitLog, VersionedTable, read_parts, write_part
 
 
 def instant(col: str) -> F.Column:
@@ -52,54 +53,73 @@ def _epoch_id(epoch: int) -> str:
 # First delivery per status change.
 
 
-def _first_delivery(key_cols: Sequence[str], arrival: str, retention_ms: int, columns: Sequence[str]):
-    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        if state.exists:
-            return
-        first = rows[rows[arrival] == rows[arrival].min()][list(columns)].drop_duplicates()
-        stamp = int(pd.Timestamp(rows[arrival].min()).value // 1_000_000)
-        state.update((stamp,))
-        state.setTimeoutTimestamp(stamp + retention_ms)
-        if len(first) == 1:
-            yield first
+class FirstDeliveries:
+    """Cross-micro-batch memory of the keys already delivered, kept in the job's commit log.
 
-    return step
+    Each micro-batch picks, per key, its earliest-arriving row (keys whose
+    earliest rows differ are left out, as in the batch job); keys seen in an
+    earlier micro-batch are then dropped. The keys of the micro-batch are
+    committed as a ``seen`` part together with the job's own output, so the
+    memory and the output never disagree after a stop. Only parts whose
+    arrivals lie within ``horizon_days`` of the micro-batch are read, which
+    bounds the lookup; a re-delivery later than that would pass again.
+    """
+
+    def __init__(self, key: Sequence[str] = ("wostatusid",), arrival: str = "loaded_at", horizon_days: int = 400):
+        self.key = list(key)
+        self.arrival = arrival
+        self.horizon_days = horizon_days
+
+    def step(self, batch: DataFrame, log: CommitLog) -> tuple[DataFrame, DataFrame, dict]:
+        """(new first deliveries, seen part to commit, info to commit) for one micro-batch."""
+        spark = batch.sparkSession
+        span = batch.agg(F.min(self.arrival).alias("lo"), F.max(self.arrival).alias("hi")).first()
+        chosen, ambiguous = pick_one_per_key(batch, self.key, self.arrival, latest=False)
+        seen_now = chosen.select(*self.key).unionByName(ambiguous).distinct()
+        info = {"lo": span["lo"].isoformat() if span["lo"] else None, "hi": span["hi"].isoformat() if span["hi"] else None}
+        earlier = []
+        if span["lo"] is not None:
+            floor = span["lo"] - dt.timedelta(days=self.horizon_days)
+            for e in log.entries():
+                hi = e["info"].get("hi")
+                if "seen" in e["paths"] and hi is not None and dt.datetime.fromisoformat(hi) >= floor:
+                    earlier.append(e)
+        if earlier:
+            schema = earlier[-1]["schemas"]["seen"]
+            seen_before = read_parts(spark, [e["paths"]["seen"] for e in earlier], schema)
+            chosen = chosen.join(seen_before, self.key, "left_anti")
+        return chosen, seen_now, info
 
 
 def dedup_stream(
     spark: SparkSession,
     source: str,
     schema: StructType,
-    sink: str,
+    target: str,
     checkpoint: str,
     key: Sequence[str] = ("wostatusid",),
     arrival: str = "loaded_at",
-    lateness: str = "1 hour",
-    retention_days: int = 400,
+    horizon_days: int = 400,
 ) -> dict:
     """Keep the first delivery of each key from a stream that arrives in ``arrival`` order.
 
-    Rows of one key within a micro-batch are compared: the earliest-arriving
-    ones must be identical, otherwise the key is left out. The key is then
-    remembered so later re-deliveries are dropped. Each key's state expires
-    ``retention_days`` after its first delivery (by the arrival watermark), so
-    state stays bounded; a re-delivery later than that would pass again.
-    Output goes to a Parquet file sink (exactly once).
+    The result is the ``data`` parts of ``target``'s commit log.
     """
-    columns = [f.name for f in schema.fields]
-    stream = landed_stream(spark, source, schema).withColumn("_arrival", instant(arrival))
-    fn = _first_delivery(key, arrival, retention_days * 86_400_000, columns)
-    state_schema = StructType([StructField("first_ms", LongType(), False)])
-    out = (
-        stream.withWatermark("_arrival", lateness)
-        .groupBy(*key)
-        .applyInPandasWithState(fn, schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    return _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    table = AppendTable(spark, target)
+    memory = FirstDeliveries(key, arrival, horizon_days)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        bid = _epoch_id(epoch)
+        if bid in table.log.done():
+            return
+        batch = batch.persist()
+        new, seen, info = memory.step(batch, table.log)
+        paths = {"data": table.log.new_folder(bid), "seen": table.log.new_folder(bid, "seen")}
+        schemas = {"data": write_part(new, paths["data"]), "seen": write_part(seen, paths["seen"])}
+        table.log.commit(bid, paths, schemas, info)
+        batch.unpersist()
+
+    return _run(landed_stream(spark, source, schema).writeStream.foreachBatch(handle), checkpoint)
 
 
 # Current status per work order.
@@ -133,19 +153,30 @@ def upsert_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return kept.unionByName(_latest(touched))
 
 
-def current_status_stream(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str) -> dict:
-    """Maintain the current status per (wonum, site_code) from a stream of first deliveries."""
+def current_status_stream(
+    spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str, horizon_days: int = 400
+) -> dict:
+    """Maintain the current status per (wonum, site_code) as status changes stream in.
+
+    Re-deliveries are dropped first (``FirstDeliveries``); a late change then
+    replaces the stored status only if it is later, or equal with a larger id.
+    """
     table = VersionedTable(spark, target)
+    memory = FirstDeliveries(horizon_days=horizon_days)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         bid = _epoch_id(epoch)
         if bid in table.log.done():
             return
-        merged = upsert_latest(table.current(), _latest(_usable_changes(batch)))
-        path = table.log.new_folder(bid)
-        table.log.commit(bid, {"data": path}, {"data": write_part(merged, path)})
+        batch = batch.persist()
+        new, seen, info = memory.step(batch, table.log)
+        merged = upsert_latest(table.current(), _latest(_usable_changes(new)))
+        paths = {"data": table.log.new_folder(bid), "seen": table.log.new_folder(bid, "seen")}
+        schemas = {"data": write_part(merged, paths["data"]), "seen": write_part(seen, paths["seen"])}
+        table.log.commit(bid, paths, schemas, info)
+        batch.unpersist()
 
-    return _run(landed_stream(spark, source, schema, None).writeStream.foreachBatch(merge), checkpoint)
+    return _run(landed_stream(spark, source, schema).writeStream.foreachBatch(merge), checkpoint)
 
 
 # Type 1 merge of whole extracts.
@@ -193,35 +224,42 @@ def hourly_counts_stream(
     target: str,
     checkpoint: str,
     zone: str = "America/New_York",
+    horizon_days: int = 400,
 ) -> dict:
     """Changes per UTC hour and status, kept in a table that every micro-batch adds to.
 
-    Each micro-batch is counted on its own and its counts are added to the
-    stored ones under the micro-batch id, so a row counts in its hour however
-    late it arrives, and a replayed micro-batch is not added twice. The table
+    Re-deliveries are dropped first (``FirstDeliveries``). Each micro-batch is
+    then counted on its own and its counts are added to the stored ones under
+    the micro-batch id, so a row counts in its hour however late it arrives,
+    and a replayed micro-batch is not added twice. The table
     holds one row per hour and status, so rewriting it per micro-batch stays
     cheap.
     """
     table = VersionedTable(spark, target)
+    memory = FirstDeliveries(horizon_days=horizon_days)
     keys = ["hour_start", "status"]
 
     def merge(batch: DataFrame, epoch: int) -> None:
         bid = _epoch_id(epoch)
         if bid in table.log.done():
             return
+        batch = batch.persist()
+        new, seen, info = memory.step(batch, table.log)
         event = to_utc(parse_wall_clock("changedate"), zone)
         counts = (
-            batch.filter(F.col("status").isNotNull())
+            new.filter(F.col("status").isNotNull())
             .select(hour_start(event).alias("hour_start"), normalise_code("status").alias("status"))
             .filter(F.col("hour_start").isNotNull())
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("changes"))
         )
         merged = add_counts(table.current(), counts, keys, "changes")
-        path = table.log.new_folder(bid)
-        table.log.commit(bid, {"data": path}, {"data": write_part(merged, path)})
+        paths = {"data": table.log.new_folder(bid), "seen": table.log.new_folder(bid, "seen")}
+        schemas = {"data": write_part(merged, paths["data"]), "seen": write_part(seen, paths["seen"])}
+        table.log.commit(bid, paths, schemas, info)
+        batch.unpersist()
 
-    return _run(landed_stream(spark, source, schema, None).writeStream.foreachBatch(merge), checkpoint)
+    return _run(landed_stream(spark, source, schema).writeStream.foreachBatch(merge), checkpoint)
 
 
 # Row-level quarantine.
