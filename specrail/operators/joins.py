@@ -133,7 +133,6 @@ def join_with_hot_keys(
     pairs = _pairs(on)
     lkeys = [lk for lk, _ in pairs]
     rkeys = [rk for _, rk in pairs]
-    spark = big.sparkSession
     hot = hot_keys(big, lkeys, min_share, max_hot_keys)
     has_keys = None
     for k in lkeys:
@@ -141,10 +140,10 @@ def join_with_hot_keys(
         has_keys = term if has_keys is None else has_keys & term
     keyed = big.filter(has_keys)
     hot_b = F.broadcast(hot)
-    big_hot = keyed.join(hot_b, lkeys, "left_semi")
-    big_cold = keyed.join(hot_b, lkeys, "left_anti")
+    big_hot = keyed.join(hot_b, lkeys, "left_semi").select(*big.columns)
+    big_cold = keyed.join(hot_b, lkeys, "left_anti").select(*big.columns)
     hot_r = hot.toDF(*rkeys)
-    small_hot = small.join(F.broadcast(hot_r), rkeys, "left_semi")
+    small_hot = small.join(F.broadcast(hot_r), rkeys, "left_semi").select(*small.columns)
     parts = [join_frames(big_cold, small, pairs, kind, suffix=suffix)]
     if hot.isEmpty():
         pass
