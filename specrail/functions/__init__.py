@@ -26,6 +26,7 @@ from specrail.functions.times import (
     hour_start,
     parse_wall_clock,
     to_utc,
+    wall_clock_micros,
     wall_clock_to_utc,
 )
 from specrail.functions.checksum import row_checksum
@@ -53,5 +54,6 @@ __all__ = [
     "subtract",
     "to_utc",
     "trim_spaces",
+    "wall_clock_micros",
     "wall_clock_to_utc",
 ]

@@ -49,6 +49,23 @@ def wall_clock_to_utc(c: str | Column, source_zone: str, fmt: str = WALL_CLOCK_F
     return to_utc(parse_wall_clock(c, fmt), source_zone)
 
 
+def wall_clock_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock timestamp, computed from its fields.
+
+    Differences of these numbers are wall-clock differences; no session time
+    zone is involved (unlike casting ``TIMESTAMP_NTZ`` to ``TIMESTAMP``).
+    """
+    col = _col(c)
+    days = F.unix_date(col.cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), col)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(col).cast("long") * F.lit(3_600_000_000)
+        + F.minute(col).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
 def hour_start(c: str | Column) -> Column:
     """The start of the hour holding a wall-clock timestamp, as ``TIMESTAMP_NTZ``."""
     col = _col(c)
@@ -80,10 +97,7 @@ def format_timestamp(c: str | Column, fmt: str) -> Column:
             fn, width = _FIELDS[token]
             parts.append(F.lpad(fn(col).cast("string"), width, "0"))
         elif token in ("SSS", "SSSSSS"):
-            micros = F.pmod(
-                F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col),
-                F.lit(1_000_000),
-            )
+            micros = F.pmod(wall_clock_micros(col), F.lit(1_000_000))
             if token == "SSS":
                 micros = F.floor(micros / 1000)
             parts.append(F.lpad(micros.cast("string"), len(token), "0"))

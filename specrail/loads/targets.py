@@ -114,7 +114,7 @@ def scd2_load(
     cols = [*keys, *tracked, *carried]
     for batch in _pending(open_t, batches, max_batches):
         chosen, quarantine = choose_rows(batch.rows, keys, order)
-        start = F.lit(_midnight(batch.value)).cast("timestamp_ntz")
+        start = F.lit(_midnight(batch.value).date()).cast("timestamp_ntz")
         incoming = chosen.select(*cols)
         current = open_t.current()
         max_sk = int(open_t.info().get("max_sk", 0))

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from specrail.functions.times import wall_clock_micros
+
 
 
 def order_number(df: DataFrame, name: str) -> Column:
@@ -22,11 +24,11 @@ def order_number(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     col = F.col(f"`{name}`")
     if isinstance(dtype, TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
+        return wall_clock_micros(col)
     if isinstance(dtype, TimestampType):
         return F.unix_micros(col)
     if isinstance(dtype, DateType):
-        return F.datediff(col, F.lit("1970-01-01").cast("date")).cast("long")
+        return F.unix_date(col).cast("long")
     if isinstance(dtype, NumericType):
         return col
     raise TypeError(f"cannot order by column {name} of type {dtype}")

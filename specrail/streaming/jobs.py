@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from specrail.functions.text import normalise_code
-from specrail.functions.times import hour_start, parse_wall_clock, to_utc
+from specrail.functions.times import hour_start, parse_wall_clock, to_utc, wall_clock_micros
 from specrail.loads.batches import batches_by
 from specrail.loads.targets import scd1_load
 from specrail.operators.quality import split_by_reasons, status_feed_checks
@@ -21,8 +21,7 @@ from specrail.sinks.commits import AppendTable, CommitLog, VersionedTable, read_
 
 def instant(col: str) -> F.Column:
     """A wall clock read as UTC, as an instant (``TIMESTAMP``), without the session zone."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(col))
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(wall_clock_micros(col))
 
 
 def landed_stream(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from specrail.functions.text import substring_to_end
+from specrail.functions.times import wall_clock_micros
 from specrail.operators.columns import bulk_rename, drop_columns
 from specrail.operators.dedup import first_delivery
 from specrail.operators.joins import join_with_hot_keys
@@ -111,7 +112,7 @@ def arrival_lags(spark: SparkSession, root: str) -> DataFrame:
     rows = deduplicated_feed(spark, root).select(
         "wostatusid", "wonum", site_code().alias("site_code"), change_instant_utc().alias("changed_utc"), "loaded_at"
     )
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("changed_utc"), F.col("loaded_at"))
+    lag_us = wall_clock_micros("loaded_at") - wall_clock_micros("changed_utc")
     return rows.filter(F.col("changed_utc").isNotNull()).withColumn("lag_us", lag_us)
 
 
@@ -128,7 +129,7 @@ def late_changes(spark: SparkSession, root: str, max_lag_seconds: int = 86_400)
         "wonum",
         "changed_utc",
         "loaded_at",
-        F.timestamp_diff("SECOND", F.col("changed_utc"), F.col("loaded_at")).cast("long").alias("lag_seconds"),
+        F.floor(F.col("lag_us") / F.lit(1_000_000)).cast("long").alias("lag_seconds"),
     )
     out = fresh_dir(spark, "status_feed_late_rows")
     write_target(late, "parquet", out)

@@ -157,3 +157,21 @@ def test_checksum_tells_nulls_and_positions_apart(spark):
     sums = [r[0] for r in df.select(row_checksum("x", "y")).collect()]
     assert len(set(sums[:4])) == 4
     assert sums[0] == sums[4]
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
+def test_wall_clock_micros_ignore_the_session_zone(spark, session_zone):
+    from specrail.functions import wall_clock_micros
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        df = spark.sql(
+            "SELECT timestamp_ntz'2024-03-10 02:30:00' AS a, timestamp_ntz'2024-03-10 03:30:00.25' AS b, "
+            "timestamp_ntz'1969-12-31 23:59:59' AS c"
+        )
+        r = df.select(wall_clock_micros("a"), wall_clock_micros("b"), wall_clock_micros("c")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert r[1] - r[0] == 3_600_250_000
+    assert r[0] == 1710037800000000 and r[2] == -1_000_000
