@@ -2,7 +2,7 @@
 
 import pytest
 
-from specrail.workorders import jobs, labor, snapshots, staff, status_feed
+from specrail.workorders import jobs, labor, single_steps, snapshots, staff, status_feed
 from tests.compare import diff
 
 CASES = [
@@ -50,6 +50,36 @@ CASES = [
     (staff.employee_department_load, staff.EMPLOYEE_DEPARTMENT_LOAD_SQL),
     (jobs.site_partitioned_load, jobs.SITE_PARTITIONED_LOAD_SQL),
     (jobs.control_table_load, jobs.CONTROL_TABLE_LOAD_SQL),
+    (single_steps.parquet_scan, single_steps.PARQUET_SCAN_SQL),
+    (single_steps.source_projection, single_steps.SOURCE_PROJECTION_SQL),
+    (single_steps.target_projection, single_steps.TARGET_PROJECTION_SQL),
+    (single_steps.parquet_sink, single_steps.PARQUET_SINK_SQL),
+    (single_steps.csv_sink, single_steps.CSV_SINK_SQL),
+    (single_steps.partitioned_sink, single_steps.PARTITIONED_SINK_SQL),
+    (single_steps.dynamic_partition_overwrite, single_steps.DYNAMIC_PARTITION_OVERWRITE_SQL),
+    (single_steps.record_sized_sink, single_steps.RECORD_SIZED_SINK_SQL),
+    (single_steps.partition_column_copy, single_steps.PARTITION_COLUMN_COPY_SQL),
+    (single_steps.rename_column, single_steps.RENAME_COLUMN_SQL),
+    (single_steps.copy_column, single_steps.COPY_COLUMN_SQL),
+    (single_steps.null_column, single_steps.NULL_COLUMN_SQL),
+    (single_steps.constant_column, single_steps.CONSTANT_COLUMN_SQL),
+    (single_steps.expression_column, single_steps.EXPRESSION_COLUMN_SQL),
+    (single_steps.filter_compare, single_steps.FILTER_COMPARE_SQL),
+    (single_steps.filter_compound, single_steps.FILTER_COMPOUND_SQL),
+    (single_steps.filter_sql, single_steps.FILTER_SQL_SQL),
+    (single_steps.join_left, single_steps.JOIN_LEFT_SQL),
+    (single_steps.add, single_steps.ADD_SQL),
+    (single_steps.subtract, single_steps.SUBTRACT_SQL),
+    (single_steps.arithmetic_expression, single_steps.ARITHMETIC_EXPRESSION_SQL),
+    (single_steps.lpad, single_steps.LPAD_SQL),
+    (single_steps.substring, single_steps.SUBSTRING_SQL),
+    (single_steps.trim, single_steps.TRIM_SQL),
+    (single_steps.rtrim, single_steps.RTRIM_SQL),
+    (single_steps.ltrim, single_steps.LTRIM_SQL),
+    (single_steps.parse_timestamp, single_steps.PARSE_TIMESTAMP_SQL),
+    (single_steps.to_utc, single_steps.TO_UTC_SQL),
+    (single_steps.etl_job, single_steps.ETL_JOB_SQL),
+    (single_steps.mapping_table_job, single_steps.MAPPING_TABLE_JOB_SQL),
 ]
 
 
