@@ -26,6 +26,17 @@ def assign_surrogate_keys(
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Number the rows of ``df`` (unique on ``keys``) from ``start_after + 1`` upwards."""
+    return number_keys(df, keys, start_after, name, buckets)[0]
+
+
+def number_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    start_after: int,
+    name: str = "sk",
+    buckets: int = DEFAULT_BUCKETS,
+) -> tuple[DataFrame, int]:
+    """``assign_surrogate_keys`` and the last number given (``start_after`` when there are no rows)."""
     spark = df.sparkSession
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("long")
     numbered = df.withColumn("_bucket", bucket).withColumn(
@@ -40,8 +51,9 @@ def assign_surrogate_keys(
         running += n
     schema = StructType([StructField("_bucket", LongType(), False), StructField("_offset", LongType(), False)])
     table = spark.createDataFrame(offsets, schema)
-    return (
+    out = (
         numbered.join(F.broadcast(table), "_bucket")
         .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
         .drop("_bucket", "_rn", "_offset")
     )
+    return out, running

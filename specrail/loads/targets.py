@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specrail.loads.batches import Batch, choose_rows
-from specrail.loads.keys import assign_surrogate_keys
+from specrail.loads.keys import number_keys
 from specrail.sinks.commits import AppendTable, VersionedTable, write_part
 
 
@@ -133,7 +133,8 @@ def scd2_load(
             )
             staying = current.join(changed_keys, list(keys), "left_anti")
         opened = opened.cache()
-        fresh = assign_surrogate_keys(opened, keys, max_sk).select(
+        numbered, new_max = number_keys(opened, keys, max_sk)
+        fresh = numbered.select(
             "sk",
             *cols,
             start.alias("valid_from"),
@@ -141,8 +142,7 @@ def scd2_load(
             F.lit(True).alias("is_current"),
         )
         new_open = fresh if staying is None else staying.unionByName(fresh)
-        new_max = fresh.agg(F.max("sk")).first()[0]
-        info = {"max_sk": max(max_sk, int(new_max or 0))}
+        info = {"max_sk": new_max}
         parts = {"data": new_open, "quarantine": quarantine}
         if closing is not None:
             parts["closed"] = closing
@@ -184,12 +184,10 @@ def surrogate_key_load(
         new = seen if known is None else seen.join(known.select(*keys), list(keys), "left_anti")
         max_sk = int(table.info().get("max_sk", 0))
         new = new.cache()
-        numbered = assign_surrogate_keys(new, keys, max_sk).select(
-            *keys, F.lit(batch.value).alias(first_seen), "sk"
-        )
-        top = numbered.agg(F.max("sk")).first()[0]
+        numbered, top = number_keys(new, keys, max_sk)
+        numbered = numbered.select(*keys, F.lit(batch.value).alias(first_seen), "sk")
         path = table.log.new_folder(batch.id)
         schema = write_part(numbered, path)
-        table.log.commit(batch.id, {"data": path}, {"data": schema}, {"max_sk": max(max_sk, int(top or 0))})
+        table.log.commit(batch.id, {"data": path}, {"data": schema}, {"max_sk": top})
         new.unpersist()
     return table

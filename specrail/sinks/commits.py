@@ -86,7 +86,9 @@ class CommitLog:
         seq = (entries[-1]["seq"] + 1) if entries else 1
         row = (seq, str(batch), json.dumps(paths), json.dumps(schemas), json.dumps(info or {}))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-        self._cache = self._read()
+        self._cache = entries + [
+            {"seq": seq, "batch": str(batch), "paths": dict(paths), "schemas": dict(schemas), "info": dict(info or {})}
+        ]
 
 
 def read_parts(spark: SparkSession, paths: str | list[str], schema_json: str) -> DataFrame:
