@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specrail.operators.dedup import pick_one_per_key
+from specrail.operators.dedup import best_rows, pick_one_per_key
 
 
 @dataclass
@@ -31,6 +33,29 @@ def batches_by(df: DataFrame, column: str) -> list[Batch]:
     return [Batch(str(v), v, df.filter(F.col(column) == F.lit(v))) for v in values]
 
 
+@contextmanager
+def chosen_rows(rows: DataFrame, keys: Sequence[str], order: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``choose_rows`` with the per-key aggregation kept for the duration of the block.
+
+    A batch writes its chosen rows and its quarantine; both come from the
+    same aggregation, which is computed once and released afterwards.
+    """
+    has_key = None
+    for k in keys:
+        t = F.col(k).isNotNull()
+        has_key = t if has_key is None else has_key & t
+    keyed = rows.filter(has_key)
+    agg = best_rows(keyed, keys, order, latest=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        chosen, ambiguous = pick_one_per_key(keyed, keys, order, latest=True, aggregated=agg)
+        quarantine = rows.filter(~has_key).withColumn("reason", F.lit("null_key")).unionByName(
+            keyed.join(ambiguous, list(keys), "left_semi").withColumn("reason", F.lit("ambiguous_duplicate"))
+        )
+        yield chosen, quarantine
+    finally:
+        agg.unpersist()
+
+
 def choose_rows(
     rows: DataFrame, keys: Sequence[str], order: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specrail.functions.checksum import row_checksum
-from specrail.loads.batches import Batch, choose_rows
+from specrail.loads.batches import Batch, chosen_rows
 from specrail.sinks.commits import AppendTable, write_part
 
 
@@ -56,22 +56,22 @@ def incremental_checksum_load(
     if max_batches is not None:
         todo = todo[:max_batches]
     for batch in todo:
-        chosen, quarantine = choose_rows(batch.rows, keys, order)
-        incoming = chosen.withColumn("_sum", row_checksum(*columns))
-        stored = table.read()
-        if stored is None:
-            selected = incoming
-        else:
-            latest = stored.groupBy(*keys).agg(
-                F.max(F.struct(F.col(stamp).alias("s"), row_checksum(*columns).alias("c"))).alias("_l")
-            ).select(*keys, F.col("_l.c").alias("_stored"))
-            selected = incoming.join(latest, list(keys), "left").filter(
-                F.col("_stored").isNull() | (F.col("_stored") != F.col("_sum"))
-            )
-        rows = selected.select(*chosen.columns).withColumn(stamp, F.lit(batch.value))
-        paths = {"data": table.log.new_folder(batch.id), "quarantine": table.log.new_folder(batch.id, "quarantine")}
-        schemas = {"data": write_part(rows, paths["data"]), "quarantine": write_part(quarantine, paths["quarantine"])}
-        table.log.commit(batch.id, paths, schemas)
+        with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
+            incoming = chosen.withColumn("_sum", row_checksum(*columns))
+            stored = table.read()
+            if stored is None:
+                selected = incoming
+            else:
+                latest = stored.groupBy(*keys).agg(
+                    F.max(F.struct(F.col(stamp).alias("s"), row_checksum(*columns).alias("c"))).alias("_l")
+                ).select(*keys, F.col("_l.c").alias("_stored"))
+                selected = incoming.join(latest, list(keys), "left").filter(
+                    F.col("_stored").isNull() | (F.col("_stored") != F.col("_sum"))
+                )
+            rows = selected.select(*chosen.columns).withColumn(stamp, F.lit(batch.value))
+            paths = {"data": table.log.new_folder(batch.id), "quarantine": table.log.new_folder(batch.id, "quarantine")}
+            schemas = {"data": write_part(rows, paths["data"]), "quarantine": write_part(quarantine, paths["quarantine"])}
+            table.log.commit(batch.id, paths, schemas)
     return table
 
 

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specrail.loads.batches import Batch, choose_rows
+from specrail.loads.batches import Batch, chosen_rows
 from specrail.loads.keys import number_keys
 from specrail.sinks.commits import AppendTable, VersionedTable, write_part
 
@@ -53,8 +53,8 @@ def full_load(
     """Each batch becomes the whole target (stale partitions disappear with the old version)."""
     table = VersionedTable(spark, root)
     for batch in _pending(table, batches, max_batches):
-        chosen, quarantine = choose_rows(batch.rows, keys, order)
-        _commit(table, batch, {"data": chosen, "quarantine": quarantine}, {"data": tuple(partition_by)})
+        with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
+            _commit(table, batch, {"data": chosen, "quarantine": quarantine}, {"data": tuple(partition_by)})
     return table
 
 
@@ -77,9 +77,9 @@ def scd1_load(
     """Type 1 upsert of each batch's chosen rows; the new version is committed only once complete."""
     table = VersionedTable(spark, root)
     for batch in _pending(table, batches, max_batches):
-        chosen, quarantine = choose_rows(batch.rows, keys, order)
-        merged = scd1_merge(table.current(), chosen, keys)
-        _commit(table, batch, {"data": merged, "quarantine": quarantine})
+        with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
+            merged = scd1_merge(table.current(), chosen, keys)
+            _commit(table, batch, {"data": merged, "quarantine": quarantine})
     return table
 
 
@@ -113,44 +113,49 @@ def scd2_load(
     closed_t = AppendTable(spark, root)
     cols = [*keys, *tracked, *carried]
     for batch in _pending(open_t, batches, max_batches):
-        chosen, quarantine = choose_rows(batch.rows, keys, order)
-        start = F.lit(_midnight(batch.value).date()).cast("timestamp_ntz")
-        incoming = chosen.select(*cols)
-        current = open_t.current()
-        max_sk = int(open_t.info().get("max_sk", 0))
-        if current is None:
-            opened = incoming
-            closing = None
-            staying = None
-        else:
-            cur = current.select(*[F.col(c).alias(f"_o_{c}") if c not in keys else F.col(c) for c in current.columns])
-            same = F.struct(*[F.col(c) for c in tracked]).eqNullSafe(F.struct(*[F.col(f"_o_{c}") for c in tracked]))
-            joined = incoming.join(cur, list(keys), "left")
-            opened = joined.filter(F.col("_o_sk").isNull() | ~same).select(*cols)
-            changed_keys = joined.filter(F.col("_o_sk").isNotNull() & ~same).select(*keys)
-            closing = current.join(changed_keys, list(keys), "left_semi").withColumn("valid_to", start).withColumn(
-                "is_current", F.lit(False)
-            )
-            staying = current.join(changed_keys, list(keys), "left_anti")
-        opened = opened.cache()
-        numbered, new_max = number_keys(opened, keys, max_sk)
-        fresh = numbered.select(
-            "sk",
-            *cols,
-            start.alias("valid_from"),
-            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-            F.lit(True).alias("is_current"),
-        )
-        new_open = fresh if staying is None else staying.unionByName(fresh)
-        info = {"max_sk": new_max}
-        parts = {"data": new_open, "quarantine": quarantine}
-        if closing is not None:
-            parts["closed"] = closing
-        _commit(open_t, batch, parts, info=info)
-        opened.unpersist()
+        with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
+            _scd2_batch(spark, open_t, batch, chosen, quarantine, keys, tracked, cols)
     return open_t, closed_t
 
 
+def _scd2_batch(spark, open_t, batch, chosen, quarantine, keys, tracked, cols) -> None:
+    """Close changed versions, open new ones and commit them with the batch's quarantine."""
+    start = F.lit(_midnight(batch.value).date()).cast("timestamp_ntz")
+    incoming = chosen.select(*cols)
+    current = open_t.current()
+    max_sk = int(open_t.info().get("max_sk", 0))
+    if current is None:
+        opened = incoming
+        closing = None
+        staying = None
+    else:
+        cur = current.select(*[F.col(c).alias(f"_o_{c}") if c not in keys else F.col(c) for c in current.columns])
+        same = F.struct(*[F.col(c) for c in tracked]).eqNullSafe(F.struct(*[F.col(f"_o_{c}") for c in tracked]))
+        joined = incoming.join(cur, list(keys), "left")
+        opened = joined.filter(F.col("_o_sk").isNull() | ~same).select(*cols)
+        changed_keys = joined.filter(F.col("_o_sk").isNotNull() & ~same).select(*keys)
+        closing = current.join(changed_keys, list(keys), "left_semi").withColumn("valid_to", start).withColumn(
+            "is_current", F.lit(False)
+        )
+        staying = current.join(changed_keys, list(keys), "left_anti")
+    opened = opened.cache()
+    numbered, new_max = number_keys(opened, keys, max_sk)
+    fresh = numbered.select(
+        "sk",
+        *cols,
+        start.alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.lit(True).alias("is_current"),
+    )
+    new_open = fresh if staying is None else staying.unionByName(fresh)
+    info = {"max_sk": new_max}
+    parts = {"data": new_open, "quarantine": quarantine}
+    if closing is not None:
+        parts["closed"] = closing
+    _commit(open_t, batch, parts, info=info)
+    opened.unpersist()
+
+
 def scd2_history(open_t: VersionedTable, closed_t: AppendTable) -> DataFrame | None:
     """All versions: the closed ones and the open ones."""
     current = open_t.current()

@@ -34,6 +34,11 @@ def order_number(df: DataFrame, name: str) -> Column:
     raise TypeError(f"cannot order by column {name} of type {dtype}")
 
 
+def best_rows(df: DataFrame, keys: Sequence[str], order: str, latest: bool = True) -> DataFrame:
+    """The per-key aggregation behind ``pick_one_per_key`` (to reuse it for several outputs)."""
+    return _best(df, keys, order, latest)
+
+
 def _best(df: DataFrame, keys: Sequence[str], order: str, latest: bool) -> DataFrame:
     rest = [c for c in df.columns if c not in keys]
     num = order_number(df, order)
@@ -45,15 +50,16 @@ def _best(df: DataFrame, keys: Sequence[str], order: str, latest: bool) -> DataF
 
 
 def pick_one_per_key(
-    df: DataFrame, keys: Sequence[str], order: str, latest: bool = True
+    df: DataFrame, keys: Sequence[str], order: str, latest: bool = True, aggregated: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """One row per key: the one with the latest (or earliest) ``order`` value.
 
     Exact repeats count once. A key whose rows at the best ``order`` value still
     differ is ambiguous: it is left out of the first result and its key columns
-    are returned in the second.
+    are returned in the second. ``aggregated`` may pass in ``best_rows`` of
+    the same arguments, computed once for several uses.
     """
-    agg = _best(df, keys, order, latest)
+    agg = aggregated if aggregated is not None else _best(df, keys, order, latest)
     same = F.col("_hi.r").eqNullSafe(F.col("_lo.r"))
     chosen = agg.filter(same).select(*keys, "_hi.r.*").select(*[F.col(f"`{c}`") for c in df.columns])
     ambiguous = agg.filter(~same).select(*keys)
