@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,20 +93,24 @@ def join_frames(
 def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01, limit: int = 1000) -> DataFrame:
     """Non-null keys holding more than ``min_share`` of the rows, at most ``limit`` of them.
 
-    The count is a map-side-combined aggregation over the key columns only; the
-    result has at most ``limit`` rows, so it is safe to broadcast.
+    The count is a map-side-combined aggregation over the key columns only,
+    kept for the two small actions that use it (the total, and the top keys);
+    the result has at most ``limit`` rows, so it is safe to broadcast.
     """
-    total = df.count()
-    threshold = max(1, int(total * min_share))
     counts = (
-        df.select(*keys)
-        .dropna(subset=list(keys))
-        .groupBy(*keys)
-        .count()
-        .filter(F.col("count") > threshold)
+        df.select(*keys).groupBy(*keys).count().persist(StorageLevel.MEMORY_AND_DISK)
     )
-    top = counts.orderBy(F.desc("count")).limit(limit).drop("count")
-    rows = top.collect()
+    try:
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        threshold = max(1, int(total * min_share))
+        has_keys = None
+        for k in keys:
+            t = F.col(f"`{k}`").isNotNull()
+            has_keys = t if has_keys is None else has_keys & t
+        top = counts.filter(has_keys & (F.col("count") > threshold)).orderBy(F.desc("count")).limit(limit)
+        rows = top.drop("count").collect()
+    finally:
+        counts.unpersist()
     return df.sparkSession.createDataFrame(rows, schema=df.select(*keys).schema)
 
 

@@ -157,6 +157,18 @@ def top_parents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def hierarchy_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per site: work orders, hierarchy roots, the deepest chain, and work orders on or below a parent cycle."""
+    h = hierarchy(spark, root)
+    return h.groupBy("siteid").agg(
+        F.count(F.lit(1)).alias("work_orders"),
+        F.count(F.when(F.col("depth") == 0, True)).alias("roots"),
+        F.max("depth").cast("int").alias("max_depth"),
+        F.count(F.when(F.col("on_cycle"), True)).alias("on_cycle"),
+        F.count(F.when(F.col("root").isNull(), True)).alias("unrooted"),
+    )
+
+
 def subtree_costs(spark: SparkSession, root: str) -> DataFrame:
     """Each work order's descendants and its cost plus theirs (null on a cycle)."""
     return hierarchy(spark, root).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -59,10 +60,12 @@ def quarantine_feed(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the distinct (wostatusid, reason) pairs of the quarantine table.
     """
-    quarantine, clean = split_by_reasons(status_feed_checks(feed(spark, root)))
+    checked = status_feed_checks(feed(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    quarantine, clean = split_by_reasons(checked)
     out = fresh_dir(spark, "status_feed_quarantine")
     write_target(quarantine, "parquet", f"{out}/quarantine")
     write_target(clean, "parquet", f"{out}/clean")
+    checked.unpersist()
     return spark.read.parquet(f"{out}/quarantine").select("wostatusid", "reason").distinct()
 
 

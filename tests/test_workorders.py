@@ -113,3 +113,11 @@ def test_approximate_jobs_are_close(spark, small_tables):
         assert approx[site] == n if n < 100 else abs(approx[site] - n) <= 0.05 * n
     q = status_feed.arrival_lag_quantiles(spark, small_tables).collect()
     assert all(r["p50"] <= r["p90"] <= r["p99"] for r in q)
+
+
+def test_hierarchy_report_adds_up(spark, small_tables):
+    report = snapshots.hierarchy_report(spark, small_tables).collect()
+    tops = snapshots.top_parents(spark, small_tables).collect()
+    assert sum(r["work_orders"] for r in report) == len(tops)
+    assert sum(r["roots"] for r in report) == sum(1 for r in tops if r["depth"] == 0)
+    assert all(r["on_cycle"] <= r["unrooted"] for r in report)
