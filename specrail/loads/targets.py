@@ -62,7 +62,7 @@ def scd1_merge(current: DataFrame | None, incoming: DataFrame, keys: Sequence[st
     """Incoming rows replace the stored row of their key; other stored rows stay."""
     if current is None:
         return incoming
-    kept = current.join(incoming.select(*keys), list(keys), "left_anti")
+    kept = current.join(incoming.select(*keys), list(keys), "left_anti").select(*current.columns)
     return kept.unionByName(incoming)
 
 
@@ -134,10 +134,13 @@ def _scd2_batch(spark, open_t, batch, chosen, quarantine, keys, tracked, cols) -
         joined = incoming.join(cur, list(keys), "left")
         opened = joined.filter(F.col("_o_sk").isNull() | ~same).select(*cols)
         changed_keys = joined.filter(F.col("_o_sk").isNotNull() & ~same).select(*keys)
-        closing = current.join(changed_keys, list(keys), "left_semi").withColumn("valid_to", start).withColumn(
-            "is_current", F.lit(False)
+        closing = (
+            current.join(changed_keys, list(keys), "left_semi")
+            .select(*current.columns)
+            .withColumn("valid_to", start)
+            .withColumn("is_current", F.lit(False))
         )
-        staying = current.join(changed_keys, list(keys), "left_anti")
+        staying = current.join(changed_keys, list(keys), "left_anti").select(*current.columns)
     opened = opened.cache()
     numbered, new_max = number_keys(opened, keys, max_sk)
     fresh = numbered.select(

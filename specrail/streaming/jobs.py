@@ -147,8 +147,8 @@ def upsert_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     if current is None:
         return incoming
     keys = ["wonum", "site_code"]
-    kept = current.join(incoming.select(*keys), keys, "left_anti")
-    touched = current.join(incoming.select(*keys), keys, "left_semi").unionByName(incoming)
+    kept = current.join(incoming.select(*keys), keys, "left_anti").select(*current.columns)
+    touched = current.join(incoming.select(*keys), keys, "left_semi").select(*current.columns).unionByName(incoming)
     return kept.unionByName(_latest(touched))
 
 

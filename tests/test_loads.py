@@ -91,7 +91,11 @@ def test_scd2_laws(spark):
     batches = batches_by(df, "extract_date")
     root = fresh_dir(spark, "t_scd2")
     open_t, closed_t = scd2_load(spark, batches, root, KEYS, "changedate", ["status", "cost"], carried=["changedate"])
-    hist = scd2_history(open_t, closed_t).collect()
+    history = scd2_history(open_t, closed_t)
+    assert history.columns == [
+        "sk", "wonum", "siteid", "status", "cost", "changedate", "valid_from", "valid_to", "is_current"
+    ]
+    hist = history.collect()
     by_key = {}
     for r in hist:
         by_key.setdefault((r["wonum"], r["siteid"]), []).append(r)
