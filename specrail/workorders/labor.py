@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,10 +129,6 @@ def work_order_files(spark: SparkSession, root: str, max_files: int = 16) -> Dat
     )
 
 
-def business_date(value: str) -> dt.date:
-    return dt.date.fromisoformat(value)
-
-
 # DuckDB statements of what the jobs above return (used by the tests).
 
 LABOR_COLUMNS_SQL = "SELECT labtransid, wonum, regularhrs, payrate FROM labor_txn"

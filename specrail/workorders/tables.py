@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from specrail.functions.text import normalise_code
 from specrail.functions.times import to_utc, parse_wall_clock

@@ -2,7 +2,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from specrail.plans.control import run_control_table
 from specrail.plans.job import apply_steps, order_steps, run_job, shared_sources, validate_spec
