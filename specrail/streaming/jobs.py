@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,22 +54,34 @@ def _epoch_id(epoch: int) -> str:
 
 
 class FirstDeliveries:
-    """Cross-micro-batch memory of the keys already delivered, kept in the job's commit log.
+    """Cross-micro-batch memory of the keys already delivered.
 
     Each micro-batch picks, per key, its earliest-arriving row (keys whose
     earliest rows differ are left out, as in the batch job); keys seen in an
     earlier micro-batch are then dropped. The keys of the micro-batch are
-    committed as a ``seen`` part together with the job's own output, so the
-    memory and the output never disagree after a stop. Only parts whose
+    written under the stream's checkpoint folder and committed as a ``seen``
+    part in the same commit-log entry as the job's own output, so the memory
+    and the output never disagree after a stop. Only parts whose
     arrivals lie within ``horizon_days`` of the micro-batch are read, which
     bounds the lookup; a re-delivery later than that would pass again.
     """
 
-    def __init__(self, key: Sequence[str] = ("wostatusid",), arrival: str = "loaded_at", horizon_days: int = 400):
+    def __init__(
+        self,
+        checkpoint: str,
+        key: Sequence[str] = ("wostatusid",),
+        arrival: str = "loaded_at",
+        horizon_days: int = 400,
+    ):
+        self.checkpoint = checkpoint.rstrip("/")
         self.key = list(key)
         self.arrival = arrival
         self.horizon_days = horizon_days
 
+    def folder(self, batch_id: str) -> str:
+        """A fresh folder under the checkpoint for one micro-batch's seen keys."""
+        return f"{self.checkpoint}/seen_keys/{batch_id}-{uuid.uuid4().hex[:12]}"
+
     def step(self, batch: DataFrame, log: CommitLog) -> tuple[DataFrame, DataFrame, dict]:
         """(new first deliveries, seen part to commit, info to commit) for one micro-batch."""
         spark = batch.sparkSession
@@ -105,7 +118,7 @@ def dedup_stream(
     The result is the ``data`` parts of ``target``'s commit log.
     """
     table = AppendTable(spark, target)
-    memory = FirstDeliveries(key, arrival, horizon_days)
+    memory = FirstDeliveries(checkpoint, key, arrival, horizon_days)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         bid = _epoch_id(epoch)
@@ -113,7 +126,7 @@ def dedup_stream(
             return
         batch = batch.persist()
         new, seen, info = memory.step(batch, table.log)
-        paths = {"data": table.log.new_folder(bid), "seen": table.log.new_folder(bid, "seen")}
+        paths = {"data": table.log.new_folder(bid), "seen": memory.folder(bid)}
         schemas = {"data": write_part(new, paths["data"]), "seen": write_part(seen, paths["seen"])}
         table.log.commit(bid, paths, schemas, info)
         batch.unpersist()
@@ -161,7 +174,7 @@ def current_status_stream(
     replaces the stored status only if it is later, or equal with a larger id.
     """
     table = VersionedTable(spark, target)
-    memory = FirstDeliveries(horizon_days=horizon_days)
+    memory = FirstDeliveries(checkpoint, horizon_days=horizon_days)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         bid = _epoch_id(epoch)
@@ -170,7 +183,7 @@ def current_status_stream(
         batch = batch.persist()
         new, seen, info = memory.step(batch, table.log)
         merged = upsert_latest(table.current(), _latest(_usable_changes(new)))
-        paths = {"data": table.log.new_folder(bid), "seen": table.log.new_folder(bid, "seen")}
+        paths = {"data": table.log.new_folder(bid), "seen": memory.folder(bid)}
         schemas = {"data": write_part(merged, paths["data"]), "seen": write_part(seen, paths["seen"])}
         table.log.commit(bid, paths, schemas, info)
         batch.unpersist()
@@ -235,7 +248,7 @@ def hourly_counts_stream(
     cheap.
     """
     table = VersionedTable(spark, target)
-    memory = FirstDeliveries(horizon_days=horizon_days)
+    memory = FirstDeliveries(checkpoint, horizon_days=horizon_days)
     keys = ["hour_start", "status"]
 
     def merge(batch: DataFrame, epoch: int) -> None:
@@ -253,7 +266,7 @@ def hourly_counts_stream(
             .agg(F.count(F.lit(1)).alias("changes"))
         )
         merged = add_counts(table.current(), counts, keys, "changes")
-        paths = {"data": table.log.new_folder(bid), "seen": table.log.new_folder(bid, "seen")}
+        paths = {"data": table.log.new_folder(bid), "seen": memory.folder(bid)}
         schemas = {"data": write_part(merged, paths["data"]), "seen": write_part(seen, paths["seen"])}
         table.log.commit(bid, paths, schemas, info)
         batch.unpersist()
