@@ -121,3 +121,14 @@ def test_hierarchy_report_adds_up(spark, small_tables):
     assert sum(r["work_orders"] for r in report) == len(tops)
     assert sum(r["roots"] for r in report) == sum(1 for r in tops if r["depth"] == 0)
     assert all(r["on_cycle"] <= r["unrooted"] for r in report)
+
+
+def test_landing_by_site_twice_gives_the_same_rows(spark, odd_tables):
+    from collections import Counter
+
+    from specrail.session import fresh_dir
+
+    out = fresh_dir(spark, "t_land_twice")
+    first = Counter(tuple(r) for r in status_feed.land_by_site(spark, odd_tables, out).collect())
+    second = Counter(tuple(r) for r in status_feed.land_by_site(spark, odd_tables, out).collect())
+    assert first == second and sum(first.values()) == status_feed.feed(spark, odd_tables).count()
