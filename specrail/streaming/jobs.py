@@ -237,6 +237,7 @@ def hourly_counts_stream(
     checkpoint: str,
     zone: str = "America/New_York",
     horizon_days: int = 400,
+    lateness_hours: int = 45 * 24,
 ) -> dict:
     """Changes per UTC hour and status, kept in a table that every micro-batch adds to.
 
@@ -246,6 +247,10 @@ def hourly_counts_stream(
     and a replayed micro-batch is not added twice. The table
     holds one row per hour and status, so rewriting it per micro-batch stays
     cheap.
+
+    Hours are also emitted once, to the ``emitted`` part, when the event-time
+    watermark (the latest hour seen minus ``lateness_hours``) passes them. A
+    row later than that is still added to the table, never dropped.
     """
     table = VersionedTable(spark, target)
     memory = FirstDeliveries(checkpoint, horizon_days=horizon_days)
@@ -266,8 +271,25 @@ def hourly_counts_stream(
             .agg(F.count(F.lit(1)).alias("changes"))
         )
         merged = add_counts(table.current(), counts, keys, "changes")
+        before = table.info()
+        latest = counts.agg(F.max("hour_start")).first()[0]
+        seen_hour = before.get("max_hour")
+        if seen_hour is not None:
+            seen_hour = dt.datetime.fromisoformat(seen_hour)
+            latest = seen_hour if latest is None else max(latest, seen_hour)
         paths = {"data": table.log.new_folder(bid), "seen": memory.folder(bid)}
-        schemas = {"data": write_part(merged, paths["data"]), "seen": write_part(seen, paths["seen"])}
+        parts = {"data": merged, "seen": seen}
+        if latest is not None:
+            watermark = latest - dt.timedelta(hours=lateness_hours)
+            done_until = before.get("emitted_until")
+            closing = F.col("hour_start") < F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz")
+            if done_until is not None:
+                closing = closing & (F.col("hour_start") >= F.lit(done_until).cast("timestamp_ntz"))
+                watermark = max(watermark, dt.datetime.fromisoformat(done_until))
+            parts["emitted"] = merged.filter(closing)
+            paths["emitted"] = table.log.new_folder(bid, "emitted")
+            info = dict(info, max_hour=latest.isoformat(sep=" "), emitted_until=watermark.isoformat(sep=" "))
+        schemas = {name: write_part(df, paths[name]) for name, df in parts.items()}
         table.log.commit(bid, paths, schemas, info)
         batch.unpersist()
 

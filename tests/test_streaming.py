@@ -62,8 +62,12 @@ def test_current_status_stream_orders_by_change_time(spark):
 def test_hourly_counts_stream_counts_late_rows(spark):
     schema = spark.createDataFrame([], SCHEMA).schema
     target, ck = fresh_dir(spark, "t_hour"), fresh_dir(spark, "t_hour_ck")
-    run_in_two_parts(spark, lambda src: jobs.hourly_counts_stream(spark, src, schema, target, ck))
+    run_in_two_parts(spark, lambda src: jobs.hourly_counts_stream(spark, src, schema, target, ck, lateness_hours=0))
     got = Counter({(r["hour_start"], r["status"]): r["changes"] for r in VersionedTable(spark, target).current().collect()})
+    emitted = [(r["hour_start"], r["status"]) for r in AppendTable(spark, target).read("emitted").collect()]
+    # the first file moves the watermark to 2024-03-01 16:00, so the 15:00 hour is emitted once;
+    # the late CLOSE row for 2024-02-28 arrives behind the watermark: counted in the table, not emitted
+    assert emitted == [(dt.datetime(2024, 3, 1, 15), "APPR")]
     assert got == Counter({
         (dt.datetime(2024, 3, 1, 15), "APPR"): 1,
         (dt.datetime(2024, 3, 1, 16), "INPRG"): 1,
