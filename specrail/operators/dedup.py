@@ -1,10 +1,13 @@
 """Choosing one row per key: first delivery, latest version, ambiguity.
 
 Both choices run as a single aggregation per key (one shuffle, combined on the
-map side), not as a window that gathers every row of a key into one task. For
-each key the aggregation keeps the best row twice, once breaking ties by the
-smallest and once by the largest remaining values; when the two are equal, all
-rows at the best ordering value are identical and the key is unambiguous.
+map side), not as a window that gathers every row of a key into one task, so a
+key holding a large share of the rows is reduced before the shuffle. For each
+key the aggregation keeps the best row with the largest row digest, and the
+smallest digest among rows at the same ordering value; when the two digests are
+equal, all rows at the best ordering value are identical and the key is
+unambiguous. Only one copy of the row travels through the shuffle. Digests are
+SHA-256 of a null-safe, length-prefixed encoding of the row.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from specrail.functions.checksum import row_checksum
 from specrail.functions.times import wall_clock_micros
 
 
@@ -44,8 +48,9 @@ def _best(df: DataFrame, keys: Sequence[str], order: str, latest: bool) -> DataF
     num = order_number(df, order)
     primary = num if latest else -num
     row = F.struct(*[F.col(f"`{c}`") for c in rest])
-    hi = F.max(F.struct(primary.alias("o"), row.alias("r")))
-    lo = F.min(F.struct((-primary).alias("o"), row.alias("r")))
+    digest = row_checksum(*rest)
+    hi = F.max(F.struct(primary.alias("o"), digest.alias("h"), row.alias("r")))
+    lo = F.min(F.struct((-primary).alias("o"), digest.alias("h")))
     return df.groupBy(*keys).agg(hi.alias("_hi"), lo.alias("_lo"))
 
 
@@ -60,7 +65,7 @@ def pick_one_per_key(
     the same arguments, computed once for several uses.
     """
     agg = aggregated if aggregated is not None else _best(df, keys, order, latest)
-    same = F.col("_hi.r").eqNullSafe(F.col("_lo.r"))
+    same = F.col("_hi.h") == F.col("_lo.h")
     chosen = agg.filter(same).select(*keys, "_hi.r.*").select(*[F.col(f"`{c}`") for c in df.columns])
     ambiguous = agg.filter(~same).select(*keys)
     return chosen, ambiguous
