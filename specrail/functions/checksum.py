@@ -10,15 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 
-def _encode(name: str) -> Column:
-    text = F.col(name).cast("string")
+def _encode(name: str, schema: StructType | None) -> Column:
+    col = F.col(f"`{name}`")
+    if schema is not None and isinstance(schema[name].dataType, TimestampType):
+        # instants as microseconds: their text form depends on the session zone and repeats in autumn
+        col = F.unix_micros(col)
+    text = col.cast("string")
     return F.when(text.isNull(), F.lit("N")).otherwise(
         F.concat(F.lit("V"), F.length(text).cast("string"), F.lit(":"), text)
     )
 
 
-def row_checksum(*names: str) -> Column:
-    """SHA-256 of the encoded values of ``names``, as hex text."""
-    return F.sha2(F.concat(*[_encode(n) for n in names]), 256)
+def row_checksum(*names: str, schema: StructType | None = None) -> Column:
+    """SHA-256 of the encoded values of ``names``, as hex text.
+
+    Pass the frame's ``schema`` so that ``TIMESTAMP`` values are encoded as
+    instants rather than as session-zone text.
+    """
+    return F.sha2(F.concat(*[_encode(n, schema) for n in names]), 256)

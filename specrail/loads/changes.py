@@ -24,7 +24,7 @@ def label_changes(
     previous appearance (a window per key, ordered by batch) gives the same
     labels as loading batch by batch, in one pass.
     """
-    summed = chosen.withColumn("_sum", row_checksum(*columns))
+    summed = chosen.withColumn("_sum", row_checksum(*columns, schema=chosen.schema))
     prev = F.lag("_sum").over(Window.partitionBy(*keys).orderBy(batch))
     first = F.row_number().over(Window.partitionBy(*keys).orderBy(batch)) == 1
     return summed.withColumn(
@@ -57,13 +57,13 @@ def incremental_checksum_load(
         todo = todo[:max_batches]
     for batch in todo:
         with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
-            incoming = chosen.withColumn("_sum", row_checksum(*columns))
+            incoming = chosen.withColumn("_sum", row_checksum(*columns, schema=chosen.schema))
             stored = table.read()
             if stored is None:
                 selected = incoming
             else:
                 latest = stored.groupBy(*keys).agg(
-                    F.max(F.struct(F.col(stamp).alias("s"), row_checksum(*columns).alias("c"))).alias("_l")
+                    F.max(F.struct(F.col(stamp).alias("s"), row_checksum(*columns, schema=stored.schema).alias("c"))).alias("_l")
                 ).select(*keys, F.col("_l.c").alias("_stored"))
                 selected = incoming.join(latest, list(keys), "left").filter(
                     F.col("_stored").isNull() | (F.col("_stored") != F.col("_sum"))

@@ -174,3 +174,17 @@ def test_wall_clock_micros_ignore_the_session_zone(spark, session_zone):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert r[1] - r[0] == 3_600_250_000
     assert r[0] == 1710037800000000 and r[2] == -1_000_000
+
+
+def test_checksum_tells_repeated_autumn_hour_instants_apart(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 05:30 and 06:30 UTC both read 01:30 in New York on 2024-11-03
+        df = spark.sql(
+            "SELECT timestamp_micros(1730611800000000) AS t UNION ALL SELECT timestamp_micros(1730615400000000)"
+        )
+        sums = {r[0] for r in df.select(row_checksum("t", schema=df.schema)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert len(sums) == 2
