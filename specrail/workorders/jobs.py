@@ -62,3 +62,9 @@ CONTROL_TABLE_LOAD_SQL = """
 SELECT s_no, grammar_name, notebook_name, CAST(row_number() OVER (ORDER BY s_no) AS INTEGER) AS run_order
 FROM job_control WHERE is_active = 'Y'
 """
+
+SPEC_DRIVEN_JOB_SQL = """
+SELECT 'labor_cost' AS target, count(*) AS rows_written FROM labor_txn
+UNION ALL
+SELECT 'unknown_staff', count(*) FROM labor_txn l LEFT JOIN employees e ON l.emp_id = e.emp_id WHERE e.name IS NULL
+"""

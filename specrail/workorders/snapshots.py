@@ -238,3 +238,41 @@ WHERE est_labor_hrs IS NOT NULL AND NOT {sql.is_number('est_labor_hrs')}
 UNION ALL
 SELECT wonum, siteid, extract_date, changedate, 'bad_reportdate' FROM d WHERE {sql.parse('reportdate')} IS NULL
 """
+
+_WALK = f"""
+WITH RECURSIVE state AS ({CURRENT_STATE_SQL}),
+nodes AS (
+  SELECT s.wonum, s.siteid, s.actual_cost,
+         CASE WHEN s.parent IS NOT NULL AND EXISTS (
+           SELECT 1 FROM state t WHERE t.wonum = s.parent AND t.siteid = s.siteid) THEN s.parent END AS p
+  FROM state s),
+walk(wonum, siteid, cur, depth) AS (
+  SELECT wonum, siteid, wonum, 0 FROM nodes
+  UNION ALL
+  SELECT w.wonum, w.siteid, n.p, w.depth + 1
+  FROM walk w JOIN nodes n ON n.wonum = w.cur AND n.siteid = w.siteid
+  WHERE n.p IS NOT NULL AND w.depth < (SELECT count(*) FROM nodes)),
+cycle AS (SELECT DISTINCT wonum, siteid FROM walk WHERE depth > 0 AND cur = wonum)
+"""
+
+TOP_PARENTS_SQL = _WALK + """
+SELECT n.wonum, n.siteid, r.cur AS root_wonum, CAST(r.depth AS INTEGER) AS depth
+FROM nodes n
+LEFT JOIN (SELECT w.* FROM walk w JOIN nodes m ON m.wonum = w.cur AND m.siteid = w.siteid WHERE m.p IS NULL) r
+  USING (wonum, siteid)
+"""
+
+SUBTREE_COSTS_SQL = _WALK + """
+, below AS (
+  SELECT w.cur AS wonum, w.siteid, count(DISTINCT w.wonum) AS descendants,
+         sum(coalesce(n.actual_cost, 0)) AS cost
+  FROM (SELECT DISTINCT wonum, siteid, cur FROM walk WHERE depth > 0) w
+  JOIN nodes n ON n.wonum = w.wonum AND n.siteid = w.siteid
+  GROUP BY ALL)
+SELECT n.wonum, n.siteid,
+       CASE WHEN c.wonum IS NULL THEN coalesce(b.descendants, 0) END AS descendants,
+       CASE WHEN c.wonum IS NULL THEN coalesce(n.actual_cost, 0) + coalesce(b.cost, 0) END AS subtree_cost
+FROM nodes n
+LEFT JOIN below b USING (wonum, siteid)
+LEFT JOIN cycle c USING (wonum, siteid)
+"""

@@ -50,6 +50,9 @@ CASES = [
     (staff.employee_department_load, staff.EMPLOYEE_DEPARTMENT_LOAD_SQL),
     (jobs.site_partitioned_load, jobs.SITE_PARTITIONED_LOAD_SQL),
     (jobs.control_table_load, jobs.CONTROL_TABLE_LOAD_SQL),
+    (jobs.spec_driven_job, jobs.SPEC_DRIVEN_JOB_SQL),
+    (snapshots.top_parents, snapshots.TOP_PARENTS_SQL),
+    (snapshots.subtree_costs, snapshots.SUBTREE_COSTS_SQL),
     (single_steps.parquet_scan, single_steps.PARQUET_SCAN_SQL),
     (single_steps.source_projection, single_steps.SOURCE_PROJECTION_SQL),
     (single_steps.target_projection, single_steps.TARGET_PROJECTION_SQL),
