@@ -135,3 +135,24 @@ def test_landing_by_site_twice_gives_the_same_rows(spark, odd_tables):
     first = Counter(tuple(r) for r in status_feed.land_by_site(spark, odd_tables, out).collect())
     second = Counter(tuple(r) for r in status_feed.land_by_site(spark, odd_tables, out).collect())
     assert first == second and sum(first.values()) == status_feed.feed(spark, odd_tables).count()
+
+
+def test_lag_quantile_ranks_are_within_one_percent(spark, small_tables):
+    import bisect
+
+    from pyspark.sql import functions as F
+
+    lags = status_feed.arrival_lags(spark, small_tables).select(
+        "site_code", (F.col("lag_us") / F.lit(1_000_000.0)).alias("lag")
+    )
+    by_site = {}
+    for r in lags.collect():
+        by_site.setdefault(r["site_code"], []).append(r["lag"])
+    for r in status_feed.arrival_lag_quantiles(spark, small_tables).collect():
+        values = sorted(by_site[r["site_code"]])
+        assert r["rows"] == len(values)
+        for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            lo = bisect.bisect_left(values, r[name])
+            hi = bisect.bisect_right(values, r[name])
+            target = q * len(values)
+            assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
