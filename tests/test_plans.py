@@ -131,3 +131,15 @@ def test_mapping_conforms_a_feed(spark):
     out = conform(feed, mapping)
     assert out.columns == ["CHANGEDATE_LOCAL", "MEMO_SHORT", "SPARE_1", "AMOUNT", "ORG CODE"]
     assert [tuple(r) for r in out.collect()] == [("01-01-2024", " memo te", None, 112.0, "O1")]
+
+
+def test_shipped_descriptions_validate():
+    import glob
+
+    from specrail.plans.job import load_spec
+    from specrail.workorders.tables import SPEC_ROOT
+
+    paths = glob.glob(os.path.join(SPEC_ROOT, "**", "*.json"), recursive=True)
+    assert len(paths) >= 6
+    for path in paths:
+        validate_spec(load_spec(path))

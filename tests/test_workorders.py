@@ -103,9 +103,11 @@ def test_hierarchy_jobs_agree(spark, small_tables):
     assert sum(costs[k]["descendants"] + 1 for k in roots) == sum(1 for r in tops.values() if r["root_wonum"] is not None)
 
 
-def test_approximate_jobs_are_close(spark, small_tables):
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_approximate_jobs_are_close(spark, request, tables):
     from pyspark.sql import functions as F
 
+    small_tables = request.getfixturevalue(tables)
     feed = status_feed.feed(spark, small_tables)
     exact = dict(
         feed.groupBy(F.upper(F.trim("siteid")).alias("s")).agg(F.countDistinct("wonum")).collect()
