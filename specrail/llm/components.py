@@ -19,7 +19,8 @@ def _to_smallest(links: DataFrame, downwards: bool) -> DataFrame:
         around = links
     else:
         around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = around.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("m", "a"))
+    # Written first, so that the join shuffles both sides and Spark can split a node with many neighbours.
+    smallest = stored(around.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("m", "a")), "smallest")
     near = around.join(smallest, "a")
     if downwards:
         moved = near.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(smallest.select("a", F.col("m").alias("b")))

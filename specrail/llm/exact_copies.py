@@ -59,10 +59,12 @@ def exact_copies(
         "exact-copies",
     )
 
-    groups = (
+    # Written first, so that the join below shuffles both sides and Spark can split a large group.
+    groups = stored(
         rows.where("repeats")
         .groupBy("text_sha256")
-        .agg(F.min(F.struct((-F.col("chars")).alias("chars"), "id"))["id"].alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.min(F.struct((-F.col("chars")).alias("chars"), "id"))["id"].alias("keep_id"), F.count("*").alias("group_size")),
+        "copy-groups",
     )
     single = rows.where("not repeats").withColumn("keep_id", F.col("id")).withColumn("group_size", F.lit(1).cast("long"))
     grouped = rows.where("repeats").join(groups, "text_sha256")
