@@ -106,9 +106,10 @@ def _word_vectors(texts: list[str]) -> tuple[dict[str, int], np.ndarray]:
     for step in range(1, CONTEXT + 1):
         pairs = np.concatenate([np.zeros(0, np.int64), *(_pairs(u, step, len(known)) for u in found)])
         pairs, counts = np.unique(pairs, return_counts=True)
-        weights = np.log1p(counts)[:, None].astype(np.float32)
-        np.add.at(vectors, pairs // len(known), weights * index[pairs % len(known)])
-        np.add.at(vectors, pairs % len(known), weights * np.roll(index, step, 1)[pairs // len(known)])
+        for i in range(0, len(pairs), 1 << 15):
+            part, weights = pairs[i : i + (1 << 15)], np.log1p(counts[i : i + (1 << 15), None]).astype(np.float32)
+            np.add.at(vectors, part // len(known), weights * index[part % len(known)])
+            np.add.at(vectors, part % len(known), weights * np.roll(index[part // len(known)], step, 1))
     return known, vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-6)
 
 
