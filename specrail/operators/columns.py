@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -80,7 +81,7 @@ def expression_column(df: DataFrame, target: str, expression: str) -> DataFrame:
     return df.withColumn(target, F.expr(expression))
 
 
-_NUMERIC_TYPES = ("tinyint", "smallint", "int", "integer", "bigint", "long", "float", "double", "decimal")
+_NUMERIC_TYPES = re.compile(r"(byte|tinyint|short|smallint|int|integer|long|bigint|float|real|double|dec|decimal|numeric)\s*(\(.*\))?")
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -95,7 +96,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     out = {}
     for name, target in types.items():
         src = F.col(f"`{name}`")
-        numeric_target = target.strip().lower().startswith(_NUMERIC_TYPES)
+        numeric_target = bool(_NUMERIC_TYPES.fullmatch(target.strip().lower()))
         if isinstance(df.schema[name].dataType, StringType) and numeric_target:
             text = F.trim(src)
             out[name] = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(target))

@@ -49,8 +49,8 @@ def _best(df: DataFrame, keys: Sequence[str], order: str, latest: bool) -> DataF
     primary = num if latest else -num
     row = F.struct(*[F.col(f"`{c}`") for c in rest])
     digest = row_checksum(*rest, schema=df.schema)
-    hi = F.max(F.struct(primary.alias("o"), digest.alias("h"), row.alias("r")))
-    lo = F.min(F.struct((-primary).alias("o"), digest.alias("h")))
+    hi = F.max(F.struct(primary.isNotNull().alias("known"), primary.alias("o"), digest.alias("h"), row.alias("r")))
+    lo = F.min(F.struct(primary.isNull().alias("unknown"), (-primary).alias("o"), digest.alias("h")))
     return df.groupBy(*keys).agg(hi.alias("_hi"), lo.alias("_lo"))
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from specrail.functions.numbers import plain_number
+from specrail.functions.numbers import PLAIN_DECIMAL, plain_number
 
 _COMPARISONS = {
     "=": lambda a, b: a == b,
@@ -35,7 +37,9 @@ def filter_compare(df: DataFrame, column: str, operator: str, value: Any) -> Dat
     if isinstance(dtype, StringType) and isinstance(value, (int, float)) and not isinstance(value, bool):
         left = plain_number(left)
     elif isinstance(dtype, NumericType) and isinstance(value, str):
-        value = F.lit(value).try_cast(dtype)
+        if not re.fullmatch(PLAIN_DECIMAL.replace(r"\z", ""), value.strip()):
+            raise ValueError(f"column {column} holds numbers; {value!r} is not one")
+        value = F.lit(Decimal(value.strip()))
     return df.filter(_COMPARISONS[operator](left, value if not isinstance(value, str) else F.lit(value)))
 
 

@@ -57,8 +57,17 @@ def _pairs(on: KeyPairs) -> list[tuple[str, str]]:
 
 
 def _suffixed(left: DataFrame, right: DataFrame, suffix: str) -> tuple[DataFrame, dict[str, str]]:
-    clash = set(left.columns)
-    names = {c: (f"{c}{suffix}" if c in clash else c) for c in right.columns}
+    """Rename right columns that clash with a left one, whatever the case, to a name not yet in use."""
+    taken = {c.lower() for c in left.columns}
+    free = taken | {c.lower() for c in right.columns if c.lower() not in taken}
+    names = {}
+    for c in right.columns:
+        name = c
+        if c.lower() in taken:
+            while (name := f"{name}{suffix}").lower() in free:
+                pass
+            free.add(name.lower())
+        names[c] = name
     return right.toDF(*[names[c] for c in right.columns]), names
 
 

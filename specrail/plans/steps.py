@@ -74,10 +74,14 @@ def check_step(step: Mapping[str, Any], where: str) -> None:
 
 
 def _arithmetic(df: DataFrame, expression: str, operands: list[str], target: str) -> DataFrame:
-    """Evaluate SQL arithmetic with text operands read as plain numbers, leaving them unchanged."""
-    text_ops = [o for o in operands if o in df.columns and dict(df.dtypes)[o] == "string"]
+    """Evaluate SQL arithmetic with text operands read as plain numbers.
+
+    Operands stay as they were, unless one is the target.
+    """
+    text_ops = [o for o in operands if o in df.columns and dict(df.dtypes)[o] == "string" and o != target]
     saved = {f"__orig_{o}": F.col(f"`{o}`") for o in text_ops}
-    out = df.withColumns(saved).withColumns({o: numbers.plain_number(o) for o in text_ops})
+    as_numbers = [o for o in operands if o in df.columns and dict(df.dtypes)[o] == "string"]
+    out = df.withColumns(saved).withColumns({o: numbers.plain_number(o) for o in as_numbers})
     out = out.withColumn(target, F.expr(expression))
     return out.withColumns({o: F.col(f"`__orig_{o}`") for o in text_ops}).drop(*saved)
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,6 @@ class CommitLog:
         self.root = root.rstrip("/")
         self.path = f"{self.root}/_commits"
         self._cache: list[dict[str, Any]] | None = None
-        spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.path)
 
     def entries(self) -> list[dict[str, Any]]:
         """Committed batches in commit order (a small list: one entry per batch).
@@ -53,6 +53,9 @@ class CommitLog:
         return list(self._cache)
 
     def _read(self) -> list[dict[str, Any]]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).exists(path):
+            return []
         rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
         out = [
             {
@@ -122,14 +125,35 @@ class VersionedTable:
 
 
 class AppendTable:
-    """A table that grows by one committed part per batch."""
+    """A table that grows by one committed part per batch, or starts anew from a compacted one."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.log = CommitLog(spark, root)
 
-    def read(self, part: str = "data") -> DataFrame | None:
+    def _live(self, part: str) -> list[dict[str, Any]]:
+        """The entries that make up ``part``: those from its last compaction on."""
         entries = [e for e in self.log.entries() if part in e["paths"]]
+        compacted = [i for i, e in enumerate(entries) if e["info"].get("compacted")]
+        return entries[compacted[-1] :] if compacted else entries
+
+    def parts(self, part: str = "data") -> int:
+        return len(self._live(part))
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame], part: str = "data") -> None:
+        """Write ``merge`` of all parts as one part, from which the table then starts."""
+        name = f"compacted-{len(self.log.entries())}"
+        path = self.log.new_folder(name, part)
+        schema = write_part(merge(self.read(part)), path)
+        self.log.commit(name, {part: path}, {part: schema}, {"compacted": True})
+
+    def unused_folders(self, part: str = "data") -> list[str]:
+        """Folders that a compaction has replaced; they can be deleted once nobody reads them."""
+        live = {e["seq"] for e in self._live(part)}
+        return [e["paths"][part] for e in self.log.entries() if part in e["paths"] and e["seq"] not in live]
+
+    def read(self, part: str = "data") -> DataFrame | None:
+        entries = self._live(part)
         if not entries:
             return None
         return _read(self.spark, [e["paths"][part] for e in entries], entries[-1]["schemas"][part])

@@ -1,38 +1,37 @@
-"""Stream jobs: first-delivery dedup, current status, type 1 merge, hourly counts, quarantine."""
+"""Stream jobs: first-delivery dedup, current status, type 1 merge, hourly counts, quarantine.
 
-from __future__ import annotations
+Each micro-batch appends what it brings to a stored table, under its own id. What a job answers
+is worked out when the table is read, from all parts together. So the answer does not depend on
+how files were spread over micro-batches, on their order, or on how late a row came, and a
+micro-batch that is delivered again changes nothing. When many parts have gathered they are
+written anew as one, with one row per key.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from specrail.functions.text import normalise_code
-from specrail.functions.times import hour_start, parse_wall_clock, to_utc, wall_clock_micros
-from specrail.loads.batches import batches_by
-from specrail.loads.targets import scd1_load
+from specrail.functions.times import hour_start, parse_wall_clock, to_utc
+from specrail.loads.batches import choose_rows
+from specrail.operators.dedup import best_rows, pick_one_per_key
 from specrail.operators.quality import split_by_reasons, status_feed_checks
-from specrail.operators.dedup import pick_one_per_key
-from specrail.sinks.commits import AppendTable, CommitLog, VersionedTable, read_parts, write_part
-
+from specrail.sinks.commits import AppendTable, write_part
 
-def instant(col: str) -> F.Column:
-    """A wall clock read as UTC, as an instant (``TIMESTAMP``), without the session zone."""
-    return F.timestamp_micros(wall_clock_micros(col))
+KEY, ARRIVAL = ("wostatusid",), "loaded_at"
+CONFLICT = "_conflict"
+#: Parts of a stored table that are read together before they are written anew as one.
+MOST_PARTS = 32
 
 
-def landed_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = 1
-) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder``, oldest first.
-
-    One file per trigger keeps arrival order for jobs that depend on it; jobs
-    whose result does not depend on order take everything available.
-    """
+def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files landing in ``folder``."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -46,92 +45,61 @@ def _run(writer, checkpoint: str) -> dict:
     return {"progress": query.recentProgress}
 
 
-def _epoch_id(epoch: int) -> str:
-    return f"epoch-{epoch:010d}"
+def _batch_id(checkpoint: str, epoch: int) -> str:
+    """Names a micro-batch by its number and its stream, as each checkpoint counts from 0."""
+    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{epoch:010d}"
+
+
+def _append(
+    source: DataFrame,
+    target: str,
+    checkpoint: str,
+    stored: Callable[[DataFrame], DataFrame],
+    merged: Callable[[DataFrame], DataFrame],
+    after: Callable[[AppendTable, str], None] | None = None,
+) -> dict:
+    """Append ``stored(batch)`` of each micro-batch; ``merged`` makes many parts one."""
+    table = AppendTable(source.sparkSession, target)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        bid = _batch_id(checkpoint, epoch)
+        if bid not in table.log.done():
+            path = table.log.new_folder(bid)
+            table.log.commit(bid, {"data": path}, {"data": write_part(stored(batch), path)})
+        if after:
+            after(table, bid)
+        if table.parts() > MOST_PARTS:
+            table.compact(merged)
+
+    return _run(source.writeStream.foreachBatch(handle), checkpoint)
 
 
 # First delivery per status change.
 
 
-class FirstDeliveries:
-    """Cross-micro-batch memory of the keys already delivered.
+def _deliveries(batch: DataFrame) -> DataFrame:
+    """Each key's earliest delivery, marked where different rows arrived at that same time."""
+    best = best_rows(batch.withColumn(CONFLICT, F.lit(False)) if CONFLICT not in batch.columns else batch, KEY, ARRIVAL, latest=False)
+    rows = best.select(*KEY, "_hi.r.*", (F.col("_hi.h") != F.col("_lo.h")).alias("_differ"))
+    rows = rows.withColumn(CONFLICT, F.col(CONFLICT) | F.col("_differ"))
+    return rows.select(*[c for c in batch.columns if c != CONFLICT], CONFLICT)
 
-    Each micro-batch picks, per key, its earliest-arriving row (keys whose
-    earliest rows differ are left out, as in the batch job); keys seen in an
-    earlier micro-batch are then dropped. The keys of the micro-batch are
-    written under the stream's checkpoint folder and committed as a ``seen``
-    part in the same commit-log entry as the job's own output, so the memory
-    and the output never disagree after a stop. Only parts whose
-    arrivals lie within ``horizon_days`` of the micro-batch are read, which
-    bounds the lookup; a re-delivery later than that would pass again.
-    """
 
-    def __init__(
-        self,
-        checkpoint: str,
-        key: Sequence[str] = ("wostatusid",),
-        arrival: str = "loaded_at",
-        horizon_days: int = 400,
-    ):
-        self.checkpoint = checkpoint.rstrip("/")
-        self.key = list(key)
-        self.arrival = arrival
-        self.horizon_days = horizon_days
-
-    def folder(self, batch_id: str) -> str:
-        """A fresh folder under the checkpoint for one micro-batch's seen keys."""
-        return f"{self.checkpoint}/seen_keys/{batch_id}-{uuid.uuid4().hex[:12]}"
-
-    def step(self, batch: DataFrame, log: CommitLog) -> tuple[DataFrame, DataFrame, dict]:
-        """(new first deliveries, seen part to commit, info to commit) for one micro-batch."""
-        spark = batch.sparkSession
-        span = batch.agg(F.min(self.arrival).alias("lo"), F.max(self.arrival).alias("hi")).first()
-        chosen, ambiguous = pick_one_per_key(batch, self.key, self.arrival, latest=False)
-        seen_now = chosen.select(*self.key).unionByName(ambiguous).distinct()
-        info = {"lo": span["lo"].isoformat() if span["lo"] else None, "hi": span["hi"].isoformat() if span["hi"] else None}
-        earlier = []
-        if span["lo"] is not None:
-            floor = span["lo"] - dt.timedelta(days=self.horizon_days)
-            for e in log.entries():
-                hi = e["info"].get("hi")
-                if "seen" in e["paths"] and hi is not None and dt.datetime.fromisoformat(hi) >= floor:
-                    earlier.append(e)
-        if earlier:
-            schema = earlier[-1]["schemas"]["seen"]
-            seen_before = read_parts(spark, [e["paths"]["seen"] for e in earlier], schema)
-            chosen = chosen.join(seen_before, self.key, "left_anti")
-        return chosen, seen_now, info
+def first_deliveries(spark: SparkSession, target: str) -> DataFrame | None:
+    """The first delivery of each status change in a table that a feed stream keeps."""
+    stored = AppendTable(spark, target).read("data")
+    return None if stored is None else _deliveries(stored).where(~F.col(CONFLICT)).drop(CONFLICT)
 
 
 def dedup_stream(
-    spark: SparkSession,
-    source: str,
-    schema: StructType,
-    target: str,
-    checkpoint: str,
-    key: Sequence[str] = ("wostatusid",),
-    arrival: str = "loaded_at",
-    horizon_days: int = 400,
+    spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> dict:
-    """Keep the first delivery of each key from a stream that arrives in ``arrival`` order.
+    """Keep the first delivery of each status change; read it with :func:`first_deliveries`.
 
-    The result is the ``data`` parts of ``target``'s commit log.
+    What is stored is bounded by the number of status changes, not of deliveries.
     """
-    table = AppendTable(spark, target)
-    memory = FirstDeliveries(checkpoint, key, arrival, horizon_days)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        bid = _epoch_id(epoch)
-        if bid in table.log.done():
-            return
-        batch = batch.persist()
-        new, seen, info = memory.step(batch, table.log)
-        paths = {"data": table.log.new_folder(bid), "seen": memory.folder(bid)}
-        schemas = {"data": write_part(new, paths["data"]), "seen": write_part(seen, paths["seen"])}
-        table.log.commit(bid, paths, schemas, info)
-        batch.unpersist()
-
-    return _run(landed_stream(spark, source, schema).writeStream.foreachBatch(handle), checkpoint)
+    landed = landed_stream(spark, source, schema, files_per_trigger)
+    return _append(landed, target, checkpoint, _deliveries, _deliveries)
 
 
 # Current status per work order.
@@ -147,86 +115,52 @@ def _usable_changes(df: DataFrame) -> DataFrame:
     ).filter(F.col("status").isNotNull() & F.col("changed_at").isNotNull())
 
 
-def _latest(df: DataFrame) -> DataFrame:
+def current_status(spark: SparkSession, target: str) -> DataFrame | None:
+    """The latest status per (wonum, site_code) in a table that a feed stream keeps."""
+    first = first_deliveries(spark, target)
+    if first is None:
+        return None
     best = F.max(F.struct("changed_at", "wostatusid", "status")).alias("b")
-    return df.groupBy("wonum", "site_code").agg(best).select(
-        "wonum", "site_code", "b.status", "b.changed_at", "b.wostatusid"
-    )
-
-
-def upsert_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge incoming best rows: a key's stored row is replaced only by a later change
-    (or an equal time with a larger id)."""
-    if current is None:
-        return incoming
-    keys = ["wonum", "site_code"]
-    kept = current.join(incoming.select(*keys), keys, "left_anti").select(*current.columns)
-    touched = current.join(incoming.select(*keys), keys, "left_semi").select(*current.columns).unionByName(incoming)
-    return kept.unionByName(_latest(touched))
-
-
-def current_status_stream(
-    spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str, horizon_days: int = 400
-) -> dict:
-    """Maintain the current status per (wonum, site_code) as status changes stream in.
-
-    Re-deliveries are dropped first (``FirstDeliveries``); a late change then
-    replaces the stored status only if it is later, or equal with a larger id.
-    """
-    table = VersionedTable(spark, target)
-    memory = FirstDeliveries(checkpoint, horizon_days=horizon_days)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        bid = _epoch_id(epoch)
-        if bid in table.log.done():
-            return
-        batch = batch.persist()
-        new, seen, info = memory.step(batch, table.log)
-        merged = upsert_latest(table.current(), _latest(_usable_changes(new)))
-        paths = {"data": table.log.new_folder(bid), "seen": memory.folder(bid)}
-        schemas = {"data": write_part(merged, paths["data"]), "seen": write_part(seen, paths["seen"])}
-        table.log.commit(bid, paths, schemas, info)
-        batch.unpersist()
-
-    return _run(landed_stream(spark, source, schema).writeStream.foreachBatch(merge), checkpoint)
+    return _usable_changes(first).groupBy("wonum", "site_code").agg(best).select("wonum", "site_code", "b.status", "b.changed_at", "b.wostatusid")
 
 
 # Type 1 merge of whole extracts.
 
 
 def snapshot_scd1_stream(
-    spark: SparkSession,
-    source: str,
-    schema: StructType,
-    target: str,
-    checkpoint: str,
-    keys: Sequence[str] = ("wonum", "siteid"),
-    batch_column: str = "extract_date",
-    order: str = "changedate",
+    spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> dict:
-    """Merge each extract into the type 1 target as it lands, in extract order.
+    """Take in extracts as their files land, however many each has; read the result with :func:`merged_extracts`."""
+    landed = landed_stream(spark, source, schema, files_per_trigger)
+    return _append(landed, target, checkpoint, lambda rows: rows, lambda rows: rows.distinct())
 
-    Each extract is committed under its own date, so a replayed micro-batch
-    finds it done and skips it.
-    """
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        scd1_load(spark, batches_by(batch, batch_column), target, keys, order)
-        batch.unpersist()
+def merged_extracts(
+    spark: SparkSession, target: str, keys: Sequence[str] = ("wonum", "siteid"), extract: str = "extract_date", order: str = "changedate"
+) -> tuple[DataFrame, DataFrame] | None:
+    """The type 1 target, and the rows of each extract kept out of it with their reason.
 
-    return _run(landed_stream(spark, source, schema).writeStream.foreachBatch(merge), checkpoint)
+    Every extract's choice is made over all its files; then the latest extract that has a key wins.
+    """
+    stored = AppendTable(spark, target).read("data")
+    if stored is None:
+        return None
+    chosen, quarantine = choose_rows(stored, [extract, *keys], order)
+    current, _ = pick_one_per_key(chosen, keys, extract)
+    return current, quarantine
 
 
 # Hourly counts.
 
 
-def add_counts(current: DataFrame | None, incoming: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """Stored counts plus a micro-batch's counts, per key."""
-    if current is None:
-        return incoming
-    both = current.unionByName(incoming)
-    return both.groupBy(*keys).agg(F.sum(count).cast("long").alias(count))
+def hourly_counts(spark: SparkSession, target: str, zone: str = "America/New_York") -> DataFrame | None:
+    """Changes per UTC hour and status over all first deliveries so far."""
+    first = first_deliveries(spark, target)
+    if first is None:
+        return None
+    event = to_utc(parse_wall_clock("changedate"), zone)
+    hours = first.select(hour_start(event).alias("hour_start"), normalise_code("status").alias("status"))
+    return hours.dropna().groupBy("hour_start", "status").agg(F.count(F.lit(1)).alias("changes"))
 
 
 def hourly_counts_stream(
@@ -236,64 +170,35 @@ def hourly_counts_stream(
     target: str,
     checkpoint: str,
     zone: str = "America/New_York",
-    horizon_days: int = 400,
     lateness_hours: int = 45 * 24,
+    files_per_trigger: int | None = None,
 ) -> dict:
-    """Changes per UTC hour and status, kept in a table that every micro-batch adds to.
-
-    Re-deliveries are dropped first (``FirstDeliveries``). Each micro-batch is
-    then counted on its own and its counts are added to the stored ones under
-    the micro-batch id, so a row counts in its hour however late it arrives,
-    and a replayed micro-batch is not added twice. The table
-    holds one row per hour and status, so rewriting it per micro-batch stays
-    cheap.
-
-    Hours are also emitted once, to the ``emitted`` part, when the event-time
-    watermark (the latest hour seen minus ``lateness_hours``) passes them. A
-    row later than that is still added to the table, never dropped.
+    """Keep the feed for :func:`hourly_counts`, and emit counts as hours close.
+
+    An hour is emitted to the ``emitted`` part when the watermark (the latest hour seen less
+    ``lateness_hours``) has passed its end. If a later row changes its count, the hour is emitted
+    again with the right one; an hour first seen behind the watermark is emitted then.
     """
-    table = VersionedTable(spark, target)
-    memory = FirstDeliveries(checkpoint, horizon_days=horizon_days)
     keys = ["hour_start", "status"]
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        bid = _epoch_id(epoch)
-        if bid in table.log.done():
-            return
-        batch = batch.persist()
-        new, seen, info = memory.step(batch, table.log)
-        event = to_utc(parse_wall_clock("changedate"), zone)
-        counts = (
-            new.filter(F.col("status").isNotNull())
-            .select(hour_start(event).alias("hour_start"), normalise_code("status").alias("status"))
-            .filter(F.col("hour_start").isNotNull())
-            .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("changes"))
-        )
-        merged = add_counts(table.current(), counts, keys, "changes")
-        before = table.info()
+    def emit(table: AppendTable, bid: str) -> None:
+        name = f"emitted-{bid}"
+        counts = hourly_counts(spark, target, zone)
         latest = counts.agg(F.max("hour_start")).first()[0]
-        seen_hour = before.get("max_hour")
-        if seen_hour is not None:
-            seen_hour = dt.datetime.fromisoformat(seen_hour)
-            latest = seen_hour if latest is None else max(latest, seen_hour)
-        paths = {"data": table.log.new_folder(bid), "seen": memory.folder(bid)}
-        parts = {"data": merged, "seen": seen}
-        if latest is not None:
-            watermark = latest - dt.timedelta(hours=lateness_hours)
-            done_until = before.get("emitted_until")
-            closing = F.col("hour_start") < F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz")
-            if done_until is not None:
-                closing = closing & (F.col("hour_start") >= F.lit(done_until).cast("timestamp_ntz"))
-                watermark = max(watermark, dt.datetime.fromisoformat(done_until))
-            parts["emitted"] = merged.filter(closing)
-            paths["emitted"] = table.log.new_folder(bid, "emitted")
-            info = dict(info, max_hour=latest.isoformat(sep=" "), emitted_until=watermark.isoformat(sep=" "))
-        schemas = {name: write_part(df, paths[name]) for name, df in parts.items()}
-        table.log.commit(bid, paths, schemas, info)
-        batch.unpersist()
-
-    return _run(landed_stream(spark, source, schema).writeStream.foreachBatch(merge), checkpoint)
+        if name in table.log.done() or latest is None:
+            return
+        watermark = (latest - dt.timedelta(hours=lateness_hours)).isoformat(sep=" ")
+        closed = counts.where(F.col("hour_start") + F.expr("interval 1 hour") <= F.lit(watermark).cast("timestamp_ntz"))
+        before = table.read("emitted")
+        if before is not None:
+            last = before.groupBy(*keys).agg(F.max(F.struct("emission", "changes"))["changes"].alias("was"))
+            closed = closed.join(last, keys, "full").withColumn("changes", F.coalesce("changes", F.lit(0).cast("long")))
+            closed = closed.where(~F.col("changes").eqNullSafe(F.col("was"))).drop("was")
+        path = table.log.new_folder(name, "emitted")
+        rows = closed.withColumn("emission", F.lit(len(table.log.entries())).cast("long"))
+        table.log.commit(name, {"emitted": path}, {"emitted": write_part(rows, path)})
+
+    return _append(landed_stream(spark, source, schema, files_per_trigger), target, checkpoint, _deliveries, _deliveries, emit)
 
 
 # Row-level quarantine.
@@ -307,7 +212,7 @@ def quarantine_stream(spark: SparkSession, source: str, schema: StructType, targ
     table = AppendTable(spark, target)
 
     def route(batch: DataFrame, epoch: int) -> None:
-        bid = _epoch_id(epoch)
+        bid = _batch_id(checkpoint, epoch)
         if bid in table.log.done():
             return
         quarantine, valid = split_by_reasons(status_feed_checks(batch, with_redelivery=False))
@@ -315,4 +220,4 @@ def quarantine_stream(spark: SparkSession, source: str, schema: StructType, targ
         schemas = {"quarantine": write_part(quarantine, paths["quarantine"]), "valid": write_part(valid, paths["valid"])}
         table.log.commit(bid, paths, schemas)
 
-    return _run(landed_stream(spark, source, schema, None).writeStream.foreachBatch(route), checkpoint)
+    return _run(landed_stream(spark, source, schema).writeStream.foreachBatch(route), checkpoint)

@@ -21,12 +21,9 @@ def site_partitioned_load(spark: SparkSession, root: str) -> DataFrame:
     run_job(spark, spec, root, out)
     target = spec["targets"]["sites_std"]
     written = table(spark, root, "sites")
-    schema = StructType(
-        [f for f in written.schema.fields if f.name in ("state", "city")]
-    )
-    back = spark.read.parquet(f"{out}/sites_std")
-    for field in schema.fields:
-        back = back.withColumn(field.name, back[field.name].cast("string"))
+    types = spark.read.parquet(f"{out}/sites_std").schema
+    schema = StructType([written.schema[f.name] if f.name in ("state", "city") else f for f in types])
+    back = spark.read.schema(schema).parquet(f"{out}/sites_std")
     return back.select(*target["columns"])
 
 

@@ -87,7 +87,7 @@ def dynamic_partition_overwrite(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(feed.schema).parquet(out).select(*feed.columns)
 
 
-def record_sized_sink(spark: SparkSession, root: str, cap: int = 500) -> DataFrame:
+def record_sized_sink(spark: SparkSession, root: str, cap: int = 1_000_000) -> DataFrame:
     """Write labour transactions by craft with at most ``cap`` rows per file; rows per craft and cap check."""
     out = fresh_dir(spark, "record_sized_sink")
     write_target(_labor(spark, root), "parquet", out, partition_by=["craft"], max_records_per_file=cap)

@@ -189,3 +189,20 @@ def test_row_counts_and_preview(spark):
 def test_partition_copy(spark):
     df = spark.createDataFrame([("NY", "x")], "state string, v string")
     assert partition_column_copy(df, ["state"]).columns == ["state", "v", "col_state"]
+
+
+def test_a_known_ordering_value_beats_a_missing_one(spark):
+    from specrail.operators.dedup import pick_one_per_key
+
+    df = spark.createDataFrame([(1, 5, "a"), (1, None, "b"), (2, None, "c"), (2, None, "d"), (3, None, "e")], "k int, o int, v string")
+    for latest in (True, False):
+        chosen, ambiguous = pick_one_per_key(df, ["k"], "o", latest)
+        assert sorted(r.v for r in chosen.collect()) == ["a", "e"] and [r.k for r in ambiguous.collect()] == [2]
+
+
+def test_text_is_cast_by_the_whole_type_name(spark):
+    from specrail.operators.columns import cast_columns
+
+    df = spark.createDataFrame([("7\n", "1.5", "3 days")], "a string, b string, c string")
+    assert [str(x) for x in cast_columns(df, {"a": "int", "b": "numeric(5,2)"}).first()][:2] == ["None", "1.50"]
+    assert cast_columns(df, {"c": "interval day"}).dtypes[2][1].startswith("interval")

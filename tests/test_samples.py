@@ -1,121 +1,89 @@
-"""Small invented inputs shaped like the project's sample feeds, with hand-worked results."""
+"""Whole small jobs on invented depots, weighings and crews, with results worked out by hand."""
 
 import datetime as dt
-import glob
-import os
 
 import pytest
 
 from specrail.operators.filters import filter_compare, filter_compound
 from specrail.operators.joins import join_frames
-from specrail.plans.job import run_job
+from specrail.plans.job import apply_steps, run_job
 from specrail.session import fresh_dir
 
-# Made-up site rows: three states with two cities each.
-SITES = [
-    (1, "North", "Ashby", 10, 60, "Adam Jonas", "07-08-1999 00:00:00"),
-    (2, "North", "Brill", 20, 5, "Beth Carrow", "01-01-2000 12:30:00"),
-    (3, "South", "Corby", 7, 7, "Cyd Fenwick-Moore", "03-11-2024 01:30:00"),
-    (4, "South", "Dunmow", 1, 2, "Dee", "not recorded"),
-    (5, "West", "Epping", 50, 20, "Alfred Pennyworth", "10-10-2000 00:00:00"),
-    (6, "West", "Frome", 3, 9, "Flo Grant", "10-03-2024 02:30:00"),
+# Depots made up for this test.
+DEPOTS = [
+    ("K1", "Fens", "007", 12, 4, "Ines Okoro", "15-02-2021 08:00:00"),
+    ("K2", "Fens", "12b", 0, 31, "Tomasz W.", "04-07-2022 20:15:00"),
+    ("K3", "Moor", "12b", 5, 5, "Li", "31-04-2022 09:00:00"),
 ]
 
-SAMPLE_JOB = {
-    "name": "sample_partitioned",
-    "sources": {"s": {"table": "sample"}},
+DEPOT_JOB = {
+    "name": "depots",
+    "sources": {"d": {"table": "depots"}},
     "steps": [
-        {"frame": "s", "op": "add", "columns": ["A", "B"], "target": "add"},
-        {"frame": "s", "op": "subtract", "columns": ["A", "B"], "target": "sub"},
-        {"frame": "s", "op": "arithmetic", "expression": "A + B * A", "operands": ["A", "B"], "target": "hyb"},
-        {"frame": "s", "op": "substring", "source": "C", "position": 2, "length": 5, "target": "part"},
-        {"frame": "s", "op": "lpad", "source": "C", "length": 10, "pad": "x", "target": "padded"},
-        {"frame": "s", "op": "parse_timestamp", "source": "D", "target": "utc"},
-        {"frame": "s", "op": "to_utc", "source": "utc", "zone": "America/New_York"},
+        {"frame": "d", "op": "add", "columns": ["crates", "pallets"], "target": "units"},
+        {"frame": "d", "op": "subtract", "columns": ["crates", "pallets"], "target": "surplus"},
+        {"frame": "d", "op": "arithmetic", "expression": "crates * 2 - pallets", "operands": ["crates", "pallets"], "target": "load"},
+        {"frame": "d", "op": "substring", "source": "keeper", "position": 3, "length": 4, "target": "mid"},
+        {"frame": "d", "op": "lpad", "source": "keeper", "length": 6, "pad": ".", "target": "badge"},
+        {"frame": "d", "op": "parse_timestamp", "source": "opened", "target": "opened_utc"},
+        {"frame": "d", "op": "to_utc", "source": "opened_utc", "zone": "America/New_York"},
     ],
-    "targets": {
-        "out": {"frame": "s", "format": "parquet", "path": "out", "partition": {"columns": ["State", "City"]}}
-    },
+    "targets": {"out": {"frame": "d", "format": "parquet", "path": "out", "partition": {"columns": ["area", "gate"]}}},
 }
 
 
-def test_partitioned_sample_job(spark):
-    root = fresh_dir(spark, "t_sample_in")
-    schema = "Id int, State string, City string, A int, B int, C string, D string"
-    spark.createDataFrame(SITES, schema).write.parquet(f"{root}/sample.parquet")
-    out = fresh_dir(spark, "t_sample_out")
-    assert run_job(spark, SAMPLE_JOB, root, out) == {"out": 6}
-    folders = glob.glob(os.path.join(out.replace("file:", ""), "out", "State=*", "City=*"))
-    assert len(folders) == 6
-    rows = {r["Id"]: r for r in spark.read.parquet(f"{out}/out").collect()}
-    one, five = rows[1], rows[5]
-    assert (one["add"], one["sub"], one["hyb"], one["part"], one["padded"]) == (70, -50, 610, "dam J", "Adam Jonas")
-    assert (five["add"], five["sub"], five["hyb"], five["part"], five["padded"]) == (70, 30, 1050, "lfred", "Alfred Pen")
-    assert one["utc"] == dt.datetime(1999, 8, 7, 4) and five["utc"] == dt.datetime(2000, 10, 10, 4)
-    assert rows[3]["utc"] == dt.datetime(2024, 11, 3, 5, 30) and rows[4]["utc"] is None
-    assert rows[6]["utc"] == dt.datetime(2024, 3, 10, 7, 30)
-    assert one["col_State"] == "North" and one["State"] == "North"
-
-
-# Made-up scalar rows: text and numbers, a zero divisor on the third row, four scores of exactly 20.
-SCALARS = [
-    ("fox", 490632, 9, "25-09-2022 23:17:02", 21, "happy"),
-    ("ox", 7, 1, "01-01-2023 10:00:00", 20, "sad"),
-    ("cat", 15, 0, "bad", 20, "happy"),
-    ("hen", 3, 3, "01-01-2023 10:00:00", 35, "happy"),
-    ("emu", 3, 3, "01-01-2023 10:00:00", 70, "sad"),
-    ("yak", 3, 3, "01-01-2023 10:00:00", 20, "happy"),
-    ("gnu", 3, 3, "01-01-2023 10:00:00", 40, "happy"),
-    ("elk", 3, 3, "01-01-2023 10:00:00", 50, "sad"),
-    ("ape", 3, 3, "01-01-2023 10:00:00", 20, "sad"),
-    ("bee", 3, 3, "01-01-2023 10:00:00", 60, "happy"),
-]
+def test_partitioned_job(spark):
+    root, out = fresh_dir(spark, "t_depots"), fresh_dir(spark, "t_depots_out")
+    schema = "depot string, area string, gate string, crates int, pallets int, keeper string, opened string"
+    spark.createDataFrame(DEPOTS, schema).write.parquet(f"{root}/depots.parquet")
+    assert run_job(spark, DEPOT_JOB, root, out) == {"out": 3}
+    rows = {r.depot: r for r in spark.read.parquet(f"{out}/out").collect()}
+    derived = {k: (r["units"], r["surplus"], r["load"], r["mid"], r["badge"], r["opened_utc"]) for k, r in rows.items()}
+    assert derived == {
+        "K1": (16, 8, 20, "es O", "Ines O", dt.datetime(2021, 2, 15, 13)),
+        "K2": (31, -31, -31, "masz", "Tomasz", dt.datetime(2022, 7, 5, 0, 15)),
+        "K3": (10, 0, 5, "", "....Li", None),
+    }
+    assert rows["K1"]["col_gate"] == "007"
 
 
-def test_scalar_and_filter_sample(spark):
-    from specrail.plans.job import apply_steps
-
-    df = spark.createDataFrame(SCALARS, "A string, X long, Y int, D string, G int, I string")
-    steps = [
-        {"frame": "t", "op": "add", "columns": ["X", "Y"], "target": "sum"},
-        {"frame": "t", "op": "subtract", "columns": ["X", "Y"], "target": "diff"},
-        {"frame": "t", "op": "arithmetic", "expression": "X + Y * X", "operands": ["X", "Y"], "target": "hyb"},
-        {"frame": "t", "op": "divide", "columns": ["X", "Y"], "target": "ratio"},
-        {"frame": "t", "op": "parse_timestamp", "source": "D", "target": "utc"},
-        {"frame": "t", "op": "to_utc", "source": "utc", "zone": "America/New_York"},
-    ]
-    rows = apply_steps({"t": df}, steps, {})["t"].collect()
-    assert (rows[0]["sum"], rows[0]["diff"], rows[0]["hyb"]) == (490641, 490623, 4906320)
-    assert rows[0]["utc"] == dt.datetime(2022, 9, 26, 3, 17, 2)
-    assert rows[2]["ratio"] is None
-    assert filter_compare(df, "G", ">", 20).count() == 6
-    assert filter_compound(df, "G > 20 AND I = 'I'").count() == 0
-    assert filter_compound(df, "G > 20 AND I = 'happy'").count() == 4
-
-
-# Made-up staff and departments: two staff with unknown gender and the -1 salary sentinel,
-# department 50 unknown, department 30 without staff, a salary column on both sides.
-STAFF = [
-    (1, "Ann", 2001, 10, "F", 3000),
-    (2, "Bob", 2002, 20, "M", 4000),
-    (3, "Cat", 2003, 40, "F", 2800),
-    (4, "Dan", 2004, 10, None, -1),
-    (5, "Eve", 2005, 20, None, -1),
-    (6, "Fay", 2006, 50, "F", 3000),
-]
-DEPARTMENTS = [("Reliability", 10, 3000), ("Planning", 20, 4000), ("Field", 40, 2800), ("Stores", 30, 3500)]
+# Weighings made up for this test, as text the way a feed delivers them.
+WEIGHINGS = [("8", 2), (" 2.5 ", 4), ("7\n", 6), ("1,5", 8), (None, 10)]
+
+
+def test_arithmetic_may_replace_its_own_operand(spark):
+    df = spark.createDataFrame(WEIGHINGS, "gross string, n int")
+    step = {"frame": "t", "op": "arithmetic", "expression": "gross * 2", "operands": ["gross", "n"], "target": "gross"}
+    assert [r.gross for r in apply_steps({"t": df}, [step], {})["t"].collect()] == [16.0, 5.0, None, None, None]
+    kept = apply_steps({"t": df}, [dict(step, target="twice")], {})["t"].collect()
+    assert [(r.gross, r.twice) for r in kept[:3]] == [("8", 16.0), (" 2.5 ", 5.0), ("7\n", None)]
+
+
+def test_a_text_literal_is_compared_as_the_number_it_is(spark):
+    df = spark.createDataFrame(WEIGHINGS, "gross string, n int")
+    assert [r.n for r in filter_compare(df, "n", ">", "4.5").collect()] == [6, 8, 10]
+    assert filter_compound(df, "n > 4 AND gross IS NOT NULL").count() == 2
+    with pytest.raises(ValueError, match="is not one"):
+        filter_compare(df, "n", ">", "many")
+
+
+# Crews and yards made up for this test: yard 9 is unknown, yard 3 has no crew.
+CREWS = [("red", 1, 40), ("blue", 1, 55), ("grey", 2, 40), ("pink", 9, 70), ("lime", None, 55)]
+YARDS = [(1, "north", 40), (2, "quay", 45), (3, "hill", 60)]
 
 
 @pytest.mark.parametrize(
     "on,expected",
     [
-        ([("Emp_dept_id", "Dept_Id"), ("Salary", "Salary")], {"inner": 3, "full": 7, "left": 6, "right": 4, "semi": 3, "anti": 3}),
-        ([("Emp_dept_id", "Dept_Id")], {"inner": 5, "full": 7, "left": 6, "right": 6, "semi": 5, "anti": 1}),
+        ([("yard", "yard_id")], {"inner": 3, "left": 5, "right": 4, "full": 6, "semi": 3, "anti": 2}),
+        ([("yard", "yard_id"), ("Rate", "rate")], {"inner": 1, "left": 5, "right": 3, "full": 7, "semi": 1, "anti": 4}),
     ],
 )
-def test_join_pair_counts(spark, on, expected):
-    left = spark.createDataFrame(STAFF, "Emp_id int, Name string, Year_Joined int, Emp_dept_id int, Gender string, Salary int")
-    right = spark.createDataFrame(DEPARTMENTS, "Dept_Name string, Dept_Id int, Salary int")
-    got = {how: join_frames(left, right, on, how).count() for how in expected}
-    assert got == expected
-    assert "Salary_right" in join_frames(left, right, on, "left").columns
+def test_join_counts(spark, on, expected):
+    crews = spark.createDataFrame(CREWS, "crew string, yard int, Rate int")
+    yards = spark.createDataFrame(YARDS, "yard_id int, name string, rate int")
+    assert {how: join_frames(crews, yards, on, how).count() for how in expected} == expected
+    once = join_frames(crews, yards, on, "left")
+    twice = join_frames(once, yards.withColumnRenamed("name", "label"), [("yard", "yard_id")], "left")
+    assert once.columns[-1] == "rate_right" and len({c.lower() for c in twice.columns}) == len(twice.columns)
+    twice.write.parquet(fresh_dir(spark, "t_joined_twice"))
