@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specrail.operators.dedup import best_rows, pick_one_per_key
@@ -27,12 +29,45 @@ def batches_by(df: DataFrame, column: str) -> list[Batch]:
     """One batch per distinct value of ``column``, in ascending order.
 
     Only the distinct batch values reach the driver (one per extract or day);
-    each batch is a filter that Spark pushes down to the scan.
+    each batch is a filter that Spark pushes down to the scan. A row without a
+    batch value belongs to no batch, so it is an error.
     """
-    values = sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+    values = [r[0] for r in df.select(column).distinct().collect()]
+    if None in values:
+        raise ValueError(f"rows without {column} belong to no batch")
+    values.sort()
     return [Batch(str(v), v, df.filter(F.col(column) == F.lit(v))) for v in values]
 
 
+def no_null_key(keys: Sequence[str]) -> Column:
+    """True for rows that have a value in every key column."""
+    return reduce(and_, [F.col(f"`{k}`").isNotNull() for k in keys])
+
+
+def _split(rows: DataFrame, keys: Sequence[str], order: str, best: DataFrame) -> tuple[DataFrame, DataFrame]:
+    keyed = rows.filter(no_null_key(keys))
+    chosen, _ = pick_one_per_key(keyed, keys, order, latest=True, aggregated=best)
+    tied = best.filter(F.col("_hi.h") != F.col("_lo.h")).select(*keys, F.col(f"_hi.r.{order}").alias("_latest"))
+    differing = keyed.join(tied, list(keys)).filter(F.col(order).eqNullSafe(F.col("_latest"))).select(*rows.columns)
+    quarantine = (
+        rows.filter(~no_null_key(keys)).withColumn("reason", F.lit("null_key"))
+        .unionByName(differing.withColumn("reason", F.lit("ambiguous_duplicate")))
+        .distinct()
+    )
+    return chosen, quarantine
+
+
+def choose_rows(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataFrame, DataFrame]:
+    """The row to load per key, and the rows to quarantine.
+
+    Exact repeats count once. Rows with a null key column are quarantined as
+    ``null_key``. Of different rows sharing a key the one with the latest
+    ``order`` wins; if different rows share that latest ``order`` too, the key
+    is not loaded and those rows are quarantined as ``ambiguous_duplicate``.
+    """
+    return _split(rows, keys, order, best_rows(rows.filter(no_null_key(keys)), keys, order))
+
+
 @contextmanager
 def chosen_rows(rows: DataFrame, keys: Sequence[str], order: str) -> Iterator[tuple[DataFrame, DataFrame]]:
     """``choose_rows`` with the per-key aggregation kept for the duration of the block.
@@ -40,39 +75,8 @@ def chosen_rows(rows: DataFrame, keys: Sequence[str], order: str) -> Iterator[tu
     A batch writes its chosen rows and its quarantine; both come from the
     same aggregation, which is computed once and released afterwards.
     """
-    has_key = None
-    for k in keys:
-        t = F.col(k).isNotNull()
-        has_key = t if has_key is None else has_key & t
-    keyed = rows.filter(has_key)
-    agg = best_rows(keyed, keys, order, latest=True).persist(StorageLevel.MEMORY_AND_DISK)
+    best = best_rows(rows.filter(no_null_key(keys)), keys, order).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        chosen, ambiguous = pick_one_per_key(keyed, keys, order, latest=True, aggregated=agg)
-        quarantine = rows.filter(~has_key).withColumn("reason", F.lit("null_key")).unionByName(
-            keyed.join(ambiguous, list(keys), "left_semi").withColumn("reason", F.lit("ambiguous_duplicate"))
-        )
-        yield chosen, quarantine
+        yield _split(rows, keys, order, best)
     finally:
-        agg.unpersist()
-
-
-def choose_rows(
-    rows: DataFrame, keys: Sequence[str], order: str
-) -> tuple[DataFrame, DataFrame]:
-    """The row to load per key, and the rows to quarantine.
-
-    Rows with a null key column are quarantined as ``null_key``. Exact repeats
-    count once; of different rows sharing a key the one with the latest
-    ``order`` wins; a key with two different rows at its latest ``order`` is
-    quarantined, all its rows, as ``ambiguous_duplicate``.
-    """
-    has_key = None
-    for k in keys:
-        t = F.col(k).isNotNull()
-        has_key = t if has_key is None else has_key & t
-    keyed = rows.filter(has_key)
-    chosen, ambiguous = pick_one_per_key(keyed, keys, order, latest=True)
-    quarantine = rows.filter(~has_key).withColumn("reason", F.lit("null_key")).unionByName(
-        keyed.join(ambiguous, list(keys), "left_semi").withColumn("reason", F.lit("ambiguous_duplicate"))
-    )
-    return chosen, quarantine
+        best.unpersist()

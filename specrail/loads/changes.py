@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specrail.functions.checksum import row_checksum
-from specrail.loads.batches import Batch, chosen_rows
+from specrail.loads.batches import Batch, chosen_rows, no_null_key
+from specrail.operators.filters import filter_compound
 from specrail.sinks.commits import AppendTable, write_part
 
+CHECKSUM = "row_checksum"
+
 
 def label_changes(
     chosen: DataFrame, keys: Sequence[str], batch: str, columns: Sequence[str], label: str = "change_type"
@@ -45,9 +48,9 @@ def incremental_checksum_load(
 ) -> AppendTable:
     """Append each batch's new and changed rows, stamped with the batch value.
 
-    Before each batch the target's latest stored row per key is read back and
-    its checksum compared with the incoming row's. Stored rows are never
-    rewritten. A batch already committed is skipped, and re-sending the same
+    Each row is stored with its checksum (column ``row_checksum``), so before a
+    batch only keys, stamps and checksums of the target are read back. Stored
+    rows are never rewritten. A batch already committed is skipped, and re-sending the same
     rows as a new batch appends nothing, because they are unchanged.
     """
     table = AppendTable(spark, root)
@@ -57,34 +60,18 @@ def incremental_checksum_load(
         todo = todo[:max_batches]
     for batch in todo:
         with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
-            incoming = chosen.withColumn("_sum", row_checksum(*columns, schema=chosen.schema))
+            rows = chosen.withColumn(CHECKSUM, row_checksum(*columns, schema=chosen.schema))
             stored = table.read()
-            if stored is None:
-                selected = incoming
-            else:
-                latest = stored.groupBy(*keys).agg(
-                    F.max(F.struct(F.col(stamp).alias("s"), row_checksum(*columns, schema=stored.schema).alias("c"))).alias("_l")
-                ).select(*keys, F.col("_l.c").alias("_stored"))
-                selected = incoming.join(latest, list(keys), "left").filter(
-                    F.col("_stored").isNull() | (F.col("_stored") != F.col("_sum"))
-                )
-            rows = selected.select(*chosen.columns).withColumn(stamp, F.lit(batch.value))
+            if stored is not None:
+                latest = stored.groupBy(*keys).agg(F.max_by(CHECKSUM, stamp).alias("_stored"))
+                rows = rows.join(latest, list(keys), "left").filter(~F.col(CHECKSUM).eqNullSafe(F.col("_stored")))
+            rows = rows.select(*chosen.columns, F.lit(batch.value).alias(stamp), CHECKSUM)
             paths = {"data": table.log.new_folder(batch.id), "quarantine": table.log.new_folder(batch.id, "quarantine")}
             schemas = {"data": write_part(rows, paths["data"]), "quarantine": write_part(quarantine, paths["quarantine"])}
             table.log.commit(batch.id, paths, schemas)
     return table
 
 
-def select_by_condition(df: DataFrame, condition: str, params: Mapping[str, Any]) -> DataFrame:
-    """Rows matching a SQL condition whose run parameters are bound, never pasted into the text.
-
-    The condition names parameters as ``:name``, for example
-    ``extract_date = :business_date``.
-    """
-    spark = df.sparkSession
-    return spark.sql(f"SELECT * FROM {{src}} WHERE {condition}", args=dict(params), src=df)
-
-
 def incremental_condition_load(
     spark: SparkSession,
     rows: DataFrame,
@@ -104,11 +91,8 @@ def incremental_condition_load(
     table = AppendTable(spark, root)
     if batch_id in table.log.done():
         return table
-    picked = select_by_condition(rows, condition, params).distinct()
-    has_key = None
-    for k in keys:
-        t = F.col(k).isNotNull()
-        has_key = t if has_key is None else has_key & t
+    picked = filter_compound(rows, condition, params).distinct()
+    has_key = no_null_key(keys)
     loaded = picked.filter(has_key).withColumn(stamp, F.lit(stamp_value))
     quarantine = picked.filter(~has_key).withColumn("reason", F.lit("null_key"))
     paths = {"data": table.log.new_folder(batch_id), "quarantine": table.log.new_folder(batch_id, "quarantine")}

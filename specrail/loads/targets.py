@@ -8,9 +8,11 @@ folder) and carries on. Every batch also commits its quarantined rows.
 * ``full_load``: each batch replaces the whole target.
 * ``scd1_load``: incoming rows replace their key; other keys stay.
 * ``scd2_load``: a changed key closes its open version and opens a new one.
-  Closed versions never change again, so they are appended; only the open
-  versions are rewritten per batch.
 * ``surrogate_key_load``: a key map that only ever gains keys.
+
+All but the full load write only what a batch brings: which row of a key counts,
+and when a version ends, is worked out when the table is read. Tables of many
+parts are written anew as one from time to time.
 """
 
 from __future__ import annotations
@@ -18,12 +20,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from specrail.loads.batches import Batch, chosen_rows
+from specrail.loads.batches import Batch, chosen_rows, no_null_key
 from specrail.loads.keys import number_keys
-from specrail.sinks.commits import AppendTable, VersionedTable, write_part
+from specrail.sinks.commits import MOST_PARTS, AppendTable, KeyedTable, VersionedTable, write_part
 
 
 def _pending(table, batches: Sequence[Batch], max_batches: int | None) -> list[Batch]:
@@ -58,14 +61,6 @@ def full_load(
     return table
 
 
-def scd1_merge(current: DataFrame | None, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Incoming rows replace the stored row of their key; other stored rows stay."""
-    if current is None:
-        return incoming
-    kept = current.join(incoming.select(*keys), list(keys), "left_anti").select(*current.columns)
-    return kept.unionByName(incoming)
-
-
 def scd1_load(
     spark: SparkSession,
     batches: Sequence[Batch],
@@ -73,20 +68,19 @@ def scd1_load(
     keys: Sequence[str],
     order: str,
     max_batches: int | None = None,
-) -> VersionedTable:
-    """Type 1 upsert of each batch's chosen rows; the new version is committed only once complete."""
-    table = VersionedTable(spark, root)
+) -> KeyedTable:
+    """Type 1 upsert: each batch appends its chosen rows, which count from its commit on."""
+    table = KeyedTable(spark, root, keys)
     for batch in _pending(table, batches, max_batches):
         with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
-            merged = scd1_merge(table.current(), chosen, keys)
-            _commit(table, batch, {"data": merged, "quarantine": quarantine})
+            _commit(table, batch, {"data": table.numbered(chosen), "quarantine": quarantine})
+        if table.parts() > MOST_PARTS:
+            table.compact(table.newest)
     return table
 
 
-def _midnight(value) -> dt.datetime:
-    if isinstance(value, dt.datetime):
-        return value.replace(hour=0, minute=0, second=0, microsecond=0)
-    return dt.datetime(value.year, value.month, value.day)
+def _midnight(value: dt.date) -> Column:
+    return F.lit(dt.date(value.year, value.month, value.day)).cast("timestamp_ntz")
 
 
 def scd2_load(
@@ -98,74 +92,86 @@ def scd2_load(
     tracked: Sequence[str],
     carried: Sequence[str] = (),
     max_batches: int | None = None,
-) -> tuple[VersionedTable, AppendTable]:
-    """Type 2 history: (open versions, closed versions).
-
-    A version opens for a key with no open version, or whose open version
-    differs in a ``tracked`` column (nulls compare equal); the old one closes.
-    ``valid_from`` is midnight of the batch value, never the clock; ``valid_to``
-    is the next version's ``valid_from``. ``carried`` columns (such as the
-    source change time) come from the opening row but do not open versions.
-    Each version gets a surrogate key ``sk`` once. Open versions, the closed
-    versions of a batch and its quarantine are committed together.
+    surrogate: str = "sk",
+) -> AppendTable:
+    """Type 2 history, read with :func:`scd2_history`.
+
+    A version opens for a key that has none, or whose latest version differs in
+    a ``tracked`` column (nulls compare equal). ``valid_from`` is midnight of the
+    batch value, never the clock. ``carried`` columns (such as the source change
+    time) come from the opening row but do not open versions. Each version gets
+    a ``surrogate`` key once.
     """
-    open_t = VersionedTable(spark, root)
-    closed_t = AppendTable(spark, root)
+    table = AppendTable(spark, root)
     cols = [*keys, *tracked, *carried]
-    for batch in _pending(open_t, batches, max_batches):
+    for batch in _pending(table, batches, max_batches):
         with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
-            _scd2_batch(spark, open_t, batch, chosen, quarantine, keys, tracked, cols)
-    return open_t, closed_t
-
-
-def _scd2_batch(spark, open_t, batch, chosen, quarantine, keys, tracked, cols) -> None:
-    """Close changed versions, open new ones and commit them with the batch's quarantine."""
-    start = F.lit(_midnight(batch.value).date()).cast("timestamp_ntz")
-    incoming = chosen.select(*cols)
-    current = open_t.current()
-    max_sk = int(open_t.info().get("max_sk", 0))
-    if current is None:
-        opened = incoming
-        closing = None
-        staying = None
-    else:
-        cur = current.select(*[F.col(c).alias(f"_o_{c}") if c not in keys else F.col(c) for c in current.columns])
-        same = F.struct(*[F.col(c) for c in tracked]).eqNullSafe(F.struct(*[F.col(f"_o_{c}") for c in tracked]))
-        joined = incoming.join(cur, list(keys), "left")
-        opened = joined.filter(F.col("_o_sk").isNull() | ~same).select(*cols)
-        changed_keys = joined.filter(F.col("_o_sk").isNotNull() & ~same).select(*keys)
-        closing = (
-            current.join(changed_keys, list(keys), "left_semi")
-            .select(*current.columns)
-            .withColumn("valid_to", start)
-            .withColumn("is_current", F.lit(False))
-        )
-        staying = current.join(changed_keys, list(keys), "left_anti").select(*current.columns)
-    opened = opened.cache()
-    numbered, new_max = number_keys(opened, keys, max_sk)
-    fresh = numbered.select(
-        "sk",
-        *cols,
-        start.alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        F.lit(True).alias("is_current"),
-    )
-    new_open = fresh if staying is None else staying.unionByName(fresh)
-    info = {"max_sk": new_max}
-    parts = {"data": new_open, "quarantine": quarantine}
-    if closing is not None:
-        parts["closed"] = closing
-    _commit(open_t, batch, parts, info=info)
-    opened.unpersist()
+            opened, stored = chosen.select(*cols), table.read()
+            if stored is not None:
+                latest = F.max_by(F.struct(*tracked), F.struct("valid_from", surrogate)).alias("_latest")
+                same = F.struct(*tracked).eqNullSafe(F.col("_latest"))
+                opened = opened.join(stored.groupBy(*keys).agg(latest), list(keys), "left").filter(~same).select(*cols)
+            opened = opened.persist(StorageLevel.MEMORY_AND_DISK)
+            numbered, last = number_keys(opened, keys, int(table.info().get("max_sk", 0)), surrogate)
+            versions = numbered.select(surrogate, *cols, _midnight(batch.value).alias("valid_from"))
+            _commit(table, batch, {"data": versions, "quarantine": quarantine}, info={"max_sk": last})
+            opened.unpersist()
+        if table.parts() > MOST_PARTS:
+            table.compact(lambda versions: versions)
+    return table
+
 
+def scd2_history(table: AppendTable, keys: Sequence[str], surrogate: str = "sk") -> DataFrame | None:
+    """Every version with ``valid_to``, the start of its key's next one (null while open), and ``is_current``.
 
-def scd2_history(open_t: VersionedTable, closed_t: AppendTable) -> DataFrame | None:
-    """All versions: the closed ones and the open ones."""
-    current = open_t.current()
-    closed = closed_t.read("closed")
-    if closed is None or current is None:
-        return current
-    return closed.unionByName(current)
+    A key has at most one version per batch, which bounds what the window gathers.
+    """
+    stored = table.read()
+    if stored is None:
+        return None
+    following = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from", surrogate))
+    return stored.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def withdraw_batch(
+    table: AppendTable,
+    value: dt.date,
+    chosen: DataFrame,
+    batch: str,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    carried: Sequence[str] = (),
+    surrogate: str = "sk",
+) -> None:
+    """Take the batch ``value`` out of a type 2 history, as if it had never come.
+
+    ``chosen`` holds the loaded row of each key in each batch, with the batch value in column
+    ``batch``. Only keys that the withdrawn batch holds are worked out anew. Versions that start
+    when they did keep their surrogate key, others get an unused one. The corrected history
+    replaces the old one when it is complete.
+    """
+    cols = [*keys, *tracked, *carried]
+    touched = chosen.filter(F.col(batch) == F.lit(value)).select(*keys)
+    others = chosen.filter(F.col(batch) != F.lit(value)).join(touched, list(keys), "left_semi")
+    before = F.lag(F.struct(*tracked)).over(Window.partitionBy(*keys).orderBy(batch))
+    opened = (
+        others.withColumn("_before", before)
+        .filter(~F.struct(*tracked).eqNullSafe(F.col("_before")))
+        .select(*cols, F.col(batch).cast("timestamp_ntz").alias("valid_from"))
+    )
+    stored = table.read()
+    known = stored.select(surrogate, *keys, "valid_from")
+    placed = opened.join(known, [*keys, "valid_from"], "left").persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = placed.filter(F.col(surrogate).isNull()).drop(surrogate)
+    numbered, last = number_keys(fresh, [*keys, "valid_from"], int(table.info().get("max_sk", 0)), surrogate)
+    corrected = (
+        stored.join(touched, list(keys), "left_anti")
+        .unionByName(placed.filter(F.col(surrogate).isNotNull()))
+        .unionByName(numbered)
+        .select(*stored.columns)
+    )
+    table.replace(corrected, f"without-{value}-{len(table.log.entries())}", {"max_sk": last})
+    placed.unpersist()
 
 
 def surrogate_key_load(
@@ -183,11 +189,7 @@ def surrogate_key_load(
     """
     table = AppendTable(spark, root)
     for batch in _pending(table, batches, max_batches):
-        has_key = None
-        for k in keys:
-            t = F.col(k).isNotNull()
-            has_key = t if has_key is None else has_key & t
-        seen = batch.rows.filter(has_key).select(*keys).distinct()
+        seen = batch.rows.filter(no_null_key(keys)).select(*keys).distinct()
         known = table.read()
         new = seen if known is None else seen.join(known.select(*keys), list(keys), "left_anti")
         max_sk = int(table.info().get("max_sk", 0))

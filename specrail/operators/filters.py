@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from decimal import Decimal
 from typing import Any
 
@@ -43,11 +44,35 @@ def filter_compare(df: DataFrame, column: str, operator: str, value: Any) -> Dat
     return df.filter(_COMPARISONS[operator](left, value if not isinstance(value, str) else F.lit(value)))
 
 
-def filter_compound(df: DataFrame, expression: str) -> DataFrame:
-    """Keep rows matching a Spark SQL predicate, such as ``score > 20 AND approved = 'Y'``."""
-    return df.filter(F.expr(expression))
+_PARAMETER = re.compile(r"'\$\$(\w+)\$\$'|\$\$(\w+)\$\$|(?<![:\w]):([A-Za-z_]\w*)")
 
 
-def filter_sql(df: DataFrame, column: str, fragment: str) -> DataFrame:
+def filter_compound(df: DataFrame, expression: str, params: Mapping[str, Any] | None = None) -> DataFrame:
+    """Keep rows matching a Spark SQL predicate, such as ``score > 20 AND approved = 'Y'``.
+
+    With ``params`` the predicate may name run parameters, as ``$$NAME$$`` or ``:NAME``. Their
+    values are bound, never pasted into the text.
+    """
+    if not params:
+        return df.filter(F.expr(expression))
+    used = {}
+
+    def marker(match: re.Match) -> str:
+        name = next(filter(None, match.groups()))
+        if name not in params:
+            if match.group(0).startswith(":"):
+                return match.group(0)
+            raise ValueError(f"run parameter {name!r} is not set")
+        used[name] = params[name]
+        return f":{name}"
+
+    condition = _PARAMETER.sub(marker, expression)
+    if not used:
+        return df.filter(F.expr(expression))
+    condition = condition.replace("{", "{{").replace("}", "}}")
+    return df.sparkSession.sql(f"SELECT * FROM {{rows}} WHERE {condition}", args=used, rows=df)
+
+
+def filter_sql(df: DataFrame, column: str, fragment: str, params: Mapping[str, Any] | None = None) -> DataFrame:
     """Keep rows matching ``<column> <fragment>``, such as ``status`` + ``= 'APPR'`` or ``IN (...)``."""
-    return df.filter(F.expr(f"`{column}` {fragment}"))
+    return filter_compound(df, f"`{column}` {fragment}", params)

@@ -8,8 +8,10 @@ pointer names it, which yields subtree totals without listing
 ancestor-descendant pairs. Every round is checkpointed to keep the plan short.
 
 Nodes whose links never reach a root lie on a cycle or lead into one: they get
-no root. After ``2**j >= n`` links every such chain sits inside its cycle, so
-the nodes named by the remaining pointers are exactly the cycle members.
+no root. When a round settles no node and the pointers still name as many nodes
+as before, only such chains are left and each pointer sits inside its cycle: the
+nodes they name are exactly the cycle members, and the search ends. Settled nodes
+have no pointer and take no part in the joins on pointers.
 """
 
 from __future__ import annotations
@@ -22,6 +24,13 @@ from pyspark.sql import functions as F
 from specrail.session import shared_root
 
 
+def _open_links(state: DataFrame, scope: Sequence[str]) -> tuple[int, int]:
+    """How many nodes still have a pointer, and how many nodes those pointers name."""
+    named = state.filter(F.col("a").isNotNull()).groupBy("a", *scope).count()
+    row = named.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    return row[0], row[1]
+
+
 def resolve_hierarchy(
     nodes: DataFrame, node: str, parent: str, scope: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
@@ -42,8 +51,12 @@ def resolve_hierarchy(
     base = nodes.select(
         F.col(node).alias("n"), *scope, F.col(parent).alias("p"), w.alias("g")
     )
-    known = base.select(F.col("n").alias("p"), *scope).distinct()
-    linked = base.join(known.withColumn("_ok", F.lit(True)), ["p", *scope], "left")
+    known = base.select(F.col("n").alias("p"), *scope).withColumn("_ok", F.lit(True))
+    linked = (
+        base.filter(F.col("p").isNotNull())
+        .join(known, ["p", *scope], "left")
+        .unionByName(base.filter(F.col("p").isNull()), allowMissingColumns=True)
+    )
     state = linked.select(
         "n",
         *scope,
@@ -53,10 +66,10 @@ def resolve_hierarchy(
         "g",
         F.lit(1).cast("long").alias("h"),
     ).checkpoint()
-    total = state.count()
     step = 1
-    remaining = state.filter(F.col("a").isNotNull()).count()
-    while remaining > 0 and step < total:
+    before, now = None, _open_links(state, scope)
+    while now[0] > 0 and now != before:
+        moving = state.filter(F.col("a").isNotNull())
         up = state.select(
             F.col("n").alias("a"),
             *scope,
@@ -64,28 +77,23 @@ def resolve_hierarchy(
             F.col("top").alias("top2"),
             F.col("tdist").alias("tdist2"),
         )
-        gathered = (
-            state.filter(F.col("a").isNotNull())
-            .groupBy(F.col("a").alias("n"), *scope)
-            .agg(F.sum("g").alias("dg"), F.sum("h").alias("dh"))
+        moved = moving.join(up, ["a", *scope]).select(
+            "n", *scope, F.col("a2").alias("a"), F.col("top2").alias("top"),
+            (F.col("tdist2") + F.lit(step)).alias("tdist"), "g", "h",
         )
-        jumped = state.join(up, ["a", *scope], "left")
-        moved = F.col("a").isNotNull()
+        gathered = moving.groupBy(F.col("a").alias("n"), *scope).agg(F.sum("g").alias("dg"), F.sum("h").alias("dh"))
         state = (
-            jumped.join(gathered, ["n", *scope], "left")
+            moved.unionByName(state.filter(F.col("a").isNull()))
+            .join(gathered, ["n", *scope], "left")
             .select(
-                "n",
-                *scope,
-                F.when(moved, F.col("a2")).alias("a"),
-                F.when(moved, F.col("top2")).otherwise(F.col("top")).alias("top"),
-                F.when(moved, F.col("tdist2") + F.lit(step)).otherwise(F.col("tdist")).alias("tdist"),
+                "n", *scope, "a", "top", "tdist",
                 (F.col("g") + F.coalesce(F.col("dg"), F.lit(0.0))).alias("g"),
                 (F.col("h") + F.coalesce(F.col("dh"), F.lit(0))).alias("h"),
             )
             .checkpoint()
         )
         step *= 2
-        remaining = state.filter(F.col("a").isNotNull()).count()
+        before, now = now, _open_links(state, scope)
     cycle = (
         state.filter(F.col("a").isNotNull())
         .select(F.col("a").alias("n"), *scope)

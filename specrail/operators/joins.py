@@ -8,16 +8,13 @@ equality pair so Spark can use a hash or sort-merge join rather than a nested
 loop.
 
 ``join_with_hot_keys`` handles a large side in which a few keys hold a big share
-of the rows: those keys' rows are joined against a broadcast of only the
-matching small-side rows (their number is checked), and the rest shuffle as
-usual, so no single task receives a hot key's rows.
+of the rows: it deals those keys' rows over several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,28 +96,11 @@ def join_frames(
     return left.join(renamed, on=cond, how=kind)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01, limit: int = 1000) -> DataFrame:
-    """Non-null keys holding more than ``min_share`` of the rows, at most ``limit`` of them.
-
-    The count is a map-side-combined aggregation over the key columns only,
-    kept for the two small actions that use it (the total, and the top keys);
-    the result has at most ``limit`` rows, so it is safe to broadcast.
-    """
-    counts = (
-        df.select(*keys).groupBy(*keys).count().persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        total = counts.agg(F.sum("count")).first()[0] or 0
-        threshold = max(1, int(total * min_share))
-        has_keys = None
-        for k in keys:
-            t = F.col(f"`{k}`").isNotNull()
-            has_keys = t if has_keys is None else has_keys & t
-        top = counts.filter(has_keys & (F.col("count") > threshold)).orderBy(F.desc("count")).limit(limit)
-        rows = top.drop("count").collect()
-    finally:
-        counts.unpersist()
-    return df.sparkSession.createDataFrame(rows, schema=df.select(*keys).schema)
+def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01) -> DataFrame:
+    """Non-null keys holding more than ``min_share`` of the rows: fewer than ``1 / min_share`` of them."""
+    named = df.select(*keys).dropna()
+    counts = named.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.filter(F.col("_rows") > F.lit(max(1.0, df.count() * min_share))).select(*keys)
 
 
 def join_with_hot_keys(
@@ -130,50 +110,29 @@ def join_with_hot_keys(
     how: str = "left",
     suffix: str = "_right",
     min_share: float = 0.01,
-    max_hot_keys: int = 1000,
-    max_broadcast_rows: int = 1_000_000,
+    slices: int = 64,
 ) -> DataFrame:
     """Inner or left join of a large, possibly skewed side with a smaller side.
 
-    Rows of hot keys are joined against a broadcast of the small side's rows for
-    those keys only; rows with null keys skip the join (they cannot match); all
-    other rows take the normal shuffled join. If the small side holds more than
-    ``max_broadcast_rows`` rows for the hot keys, the hot rows fall back to the
-    shuffled join, where adaptive execution splits skewed partitions.
+    The rows of a hot key, and those without a key, are dealt over ``slices`` by a hash of the row.
+    The other side's rows of hot keys are repeated once per slice, so that a single join on key and
+    slice finds every pair and no task receives all rows of a key.
     """
     kind = join_type(how)
     if kind not in ("inner", "left"):
         raise ValueError("join_with_hot_keys supports inner and left joins")
     pairs = _pairs(on)
-    lkeys = [lk for lk, _ in pairs]
-    rkeys = [rk for _, rk in pairs]
-    hot = hot_keys(big, lkeys, min_share, max_hot_keys)
-    has_keys = None
+    lkeys, rkeys = [lk for lk, _ in pairs], [rk for _, rk in pairs]
+    hot = hot_keys(big, lkeys, min_share).withColumn("_hot", F.lit(True))
+    no_key = F.lit(False)
     for k in lkeys:
-        term = F.col(f"`{k}`").isNotNull()
-        has_keys = term if has_keys is None else has_keys & term
-    keyed = big.filter(has_keys)
-    hot_b = F.broadcast(hot)
-    big_hot = keyed.join(hot_b, lkeys, "left_semi").select(*big.columns)
-    big_cold = keyed.join(hot_b, lkeys, "left_anti").select(*big.columns)
-    hot_r = hot.toDF(*rkeys)
-    small_hot = small.join(F.broadcast(hot_r), rkeys, "left_semi").select(*small.columns)
-    parts = [join_frames(big_cold, small, pairs, kind, suffix=suffix)]
-    if hot.isEmpty():
-        pass
-    elif small_hot.count() <= max_broadcast_rows:
-        parts.append(join_frames(big_hot, F.broadcast(small_hot), pairs, kind, suffix=suffix))
-    else:
-        parts.append(join_frames(big_hot, small, pairs, kind, suffix=suffix))
-    if kind == "left":
-        empty_right = join_frames(big.limit(0), small, pairs, kind, suffix=suffix)
-        right_cols = empty_right.columns[len(big.columns):]
-        types = {f.name: f.dataType for f in empty_right.schema.fields}
-        unmatched = big.filter(~has_keys).select(
-            "*", *[F.lit(None).cast(types[c]).alias(c) for c in right_cols]
-        )
-        parts.append(unmatched)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        no_key = no_key | F.col(f"`{k}`").isNull()
+    dealt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(slices)).cast("int")
+    sliced = big.join(F.broadcast(hot), lkeys, "left").select(
+        *big.columns, F.when(F.col("_hot") | no_key, dealt).otherwise(0).alias("_slice")
+    )
+    every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(slices - 1))).otherwise(F.array(F.lit(0)))
+    repeated = small.join(F.broadcast(hot.toDF(*rkeys, "_hot")), rkeys, "left").select(
+        *small.columns, F.explode(every).alias("_part")
+    )
+    return join_frames(sliced, repeated, [*pairs, ("_slice", "_part")], kind, suffix=suffix).drop("_slice", "_part")

@@ -6,6 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from specrail.functions.times import parse_wall_clock
 
 
 def approx_distinct_by(
@@ -58,6 +61,35 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def column_profile(df: DataFrame, name: str) -> DataFrame:
+    """One row per column: rows, nulls, estimated distinct values, and how many texts are numbers or times.
+
+    The table is read once. ``number_texts`` counts texts that are wholly a plain number, ``time_texts``
+    those in the house layout that name a real date; both are null for columns of other types.
+    """
+    columns = []
+    for field in df.schema:
+        value, text = F.col(f"`{field.name}`"), F.lit(None).cast("long")
+        numbers = times = text
+        if isinstance(field.dataType, StringType):
+            numbers = F.count(F.when(value.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), True))
+            times = F.count(parse_wall_clock(F.when(value.rlike(r"\A[0-9: -]{19}\z"), value)))
+        # a sketch leaves out empty texts, so each value gets a letter in front
+        sketch = F.theta_sketch_agg(F.concat(F.lit("v"), value.cast("string")), 14)
+        columns.append(
+            F.struct(
+                F.lit(name.lower()).alias("table_name"),
+                F.lit(field.name.lower()).alias("column_name"),
+                F.count(F.lit(1)).alias("rows"),
+                F.count(F.when(value.isNull(), True)).alias("nulls"),
+                F.coalesce(F.theta_sketch_estimate(sketch).cast("long"), F.lit(0).cast("long")).alias("distinct_values"),
+                numbers.alias("number_texts"),
+                times.alias("time_texts"),
+            )
+        )
+    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def preview(df: DataFrame, order: Sequence[str] = (), n: int = 20) -> DataFrame:
     """A repeatable first page: ``n`` rows ordered by ``order`` and then every other column, nulls first."""
     keys = list(order) + [c for c in df.columns if c not in order]

@@ -14,9 +14,10 @@ A description is a dict (or a JSON file) with three parts::
 Steps run by ascending ``order``; steps without one run last, in list order,
 and later steps see earlier results. A ``join`` step binds its ``result``
 name, which later steps may use; any other step may also name a ``result`` to
-branch a new frame off its input instead of changing it. Sources name a ``table`` (a Parquet table
-under the input root) or a ``path``; relative target paths land under the
-output root. The whole description is checked before anything is read or
+branch a new frame off its input instead of changing it. Sources name a ``table`` (``<table>.parquet``
+or ``<table>.csv`` under the input root, or a database table) or a ``path``; relative target paths land
+under the output root. A target with a ``load`` block is loaded batch by batch (see ``plans.loads``).
+Filters may name run parameters as ``$$NAME$$``. The whole description is checked before anything is read or
 written, and every problem names the job and the step.
 """
 
@@ -32,11 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specrail.operators.columns import partition_column_copy, select_columns
 from specrail.operators.joins import join_frames, join_type
+from specrail.plans.loads import check_load, run_load
 from specrail.plans.steps import apply_step, check_step
 from specrail.sinks.writers import write_mode, write_target
 from specrail.sources.readers import read_source
 
-_SOURCE_FORMATS = {"parquet", "csv", "delimited", "text", "jdbc", "mysql"}
+_DATABASES = {"jdbc", "mysql"}
+_SOURCE_FORMATS = {"parquet", "csv", "delimited", "text"} | _DATABASES
 
 
 def load_spec(path: str) -> dict[str, Any]:
@@ -96,6 +99,8 @@ def validate_spec(spec: Mapping[str, Any]) -> None:
         write_mode(tgt.get("mode", "replace"))
         if "path" not in tgt:
             raise ValueError(f"job {name}: target {tname} has no path")
+        if "load" in tgt:
+            check_load(tgt["load"], f"job {name}: target {tname}")
 
 
 def _resolve(root: str, path: str) -> str:
@@ -104,14 +109,21 @@ def _resolve(root: str, path: str) -> str:
     return f"{root.rstrip('/')}/{path}"
 
 
+def _source_path(src: Mapping[str, Any], input_root: str) -> str:
+    """Where a source lies: a database table's own name, else a file or folder."""
+    kind = str(src.get("format", "parquet")).lower()
+    if kind in _DATABASES:
+        return src.get("table") or src["path"]
+    if "table" in src:
+        return f"{input_root.rstrip('/')}/{src['table']}.{'parquet' if kind == 'parquet' else 'csv'}"
+    return _resolve(input_root, src["path"])
+
+
 def read_sources(spark: SparkSession, spec: Mapping[str, Any], input_root: str) -> dict[str, DataFrame]:
     """Read every source of a description, projected to its listed columns."""
     frames = {}
     for sname, src in spec["sources"].items():
-        if "table" in src:
-            path = f"{input_root.rstrip('/')}/{src['table']}.parquet"
-        else:
-            path = _resolve(input_root, src["path"])
+        path = _source_path(src, input_root)
         frames[sname] = read_source(
             spark,
             src.get("format", "parquet"),
@@ -194,10 +206,15 @@ def run_job(
         for tname, tgt in spec["targets"].items():
             df = prepare_target(frames[tgt["frame"]], tgt)
             part = tgt.get("partition") or {}
+            kind = str(tgt.get("format", "parquet")).lower()
+            path = tgt["path"] if kind in _DATABASES else _resolve(output_root, tgt["path"])
+            if "load" in tgt:
+                written[tname] = run_load(spark, df, tgt["load"], path, params)
+                continue
             written[tname] = write_target(
                 df,
-                tgt.get("format", "parquet"),
-                _resolve(output_root, tgt["path"]),
+                kind,
+                path,
                 mode=tgt.get("mode", "replace"),
                 partition_by=list(part.get("columns") or []),
                 partition_overwrite=part.get("overwrite", "dynamic"),

@@ -115,9 +115,9 @@ def apply_step(df: DataFrame, step: Mapping[str, Any], params: Mapping[str, Any]
         return cols.temporary_columns(df, step["intermediates"], step["outputs"])
     if op == "filter":
         if "expression" in step:
-            return filters.filter_compound(df, step["expression"])
+            return filters.filter_compound(df, step["expression"], params)
         if "sql" in step:
-            return filters.filter_sql(df, step["column"], step["sql"])
+            return filters.filter_sql(df, step["column"], step["sql"], params)
         return filters.filter_compare(df, step["column"], step["operator"], step["value"])
     if op in _FOLDS:
         operands = [numbers.as_number(df, c) for c in step["columns"]]

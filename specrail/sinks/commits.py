@@ -7,8 +7,9 @@ instead of touching an old one. A batch whose entry exists is done and is
 skipped on restart, which makes every load idempotent per batch.
 
 ``VersionedTable`` keeps whole versions (the newest entry is the table);
-``AppendTable`` keeps appended parts (the table is all entries together).
-Nothing is ever deleted by these classes.
+``AppendTable`` keeps appended parts (the table is all entries together);
+``KeyedTable`` appends too, and the newest row of each key counts.
+Nothing is ever deleted by these classes: ``unused_folders`` lists what they no longer read.
 """
 
 from __future__ import annotations
@@ -16,12 +17,20 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from specrail.sinks.writers import lay_out
+
+#: Parts of a table that are read together before they are written anew as one.
+MOST_PARTS = 32
+#: Number of the load that stored a row of a ``KeyedTable``.
+LOAD_NUMBER = "_load"
+
 LOG_SCHEMA = StructType(
     [
         StructField("seq", LongType(), False),
@@ -119,9 +128,9 @@ class VersionedTable:
                 return _read(self.spark, e["paths"][part], e["schemas"][part])
         return None
 
-    def info(self) -> dict[str, Any]:
-        entries = self.log.entries()
-        return entries[-1]["info"] if entries else {}
+    def unused_folders(self, part: str = "data") -> list[str]:
+        """Folders of older versions; they can be deleted once nobody reads them."""
+        return [e["paths"][part] for e in self.log.entries() if part in e["paths"]][:-1]
 
 
 class AppendTable:
@@ -142,10 +151,13 @@ class AppendTable:
 
     def compact(self, merge: Callable[[DataFrame], DataFrame], part: str = "data") -> None:
         """Write ``merge`` of all parts as one part, from which the table then starts."""
-        name = f"compacted-{len(self.log.entries())}"
-        path = self.log.new_folder(name, part)
-        schema = write_part(merge(self.read(part)), path)
-        self.log.commit(name, {part: path}, {part: schema}, {"compacted": True})
+        self.replace(merge(self.read(part)), f"compacted-{len(self.log.entries())}", part=part)
+
+    def replace(self, rows: DataFrame, batch: str, info: dict[str, Any] | None = None, part: str = "data") -> None:
+        """Write ``rows`` in full, then let the table start from them."""
+        path = self.log.new_folder(batch, part)
+        schema = write_part(rows, path)
+        self.log.commit(batch, {part: path}, {part: schema}, {**self.info(), **(info or {}), "compacted": True})
 
     def unused_folders(self, part: str = "data") -> list[str]:
         """Folders that a compaction has replaced; they can be deleted once nobody reads them."""
@@ -163,9 +175,31 @@ class AppendTable:
         return entries[-1]["info"] if entries else {}
 
 
+class KeyedTable(AppendTable):
+    """A table of one row per key to which each load appends only the rows that it brings."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        super().__init__(spark, root)
+        self.keys = list(keys)
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` marked as brought by the next load."""
+        return rows.withColumn(LOAD_NUMBER, F.lit(len(self.log.entries()) + 1).cast("long"))
+
+    def newest(self, stored: DataFrame) -> DataFrame:
+        """The row that the last load of each key brought."""
+        rest = [c for c in stored.columns if c not in self.keys]
+        last = F.max_by(F.struct(*[F.col(f"`{c}`") for c in rest]), LOAD_NUMBER).alias("_row")
+        return stored.groupBy(*self.keys).agg(last).select(*self.keys, "_row.*").select(*stored.columns)
+
+    def current(self) -> DataFrame | None:
+        stored = self.read()
+        return None if stored is None else self.newest(stored).drop(LOAD_NUMBER)
+
+
 def write_part(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write one part of a batch into its fresh folder and return the schema to commit with it."""
-    writer = df.write.mode("errorifexists")
+    writer = lay_out(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

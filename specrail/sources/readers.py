@@ -3,15 +3,20 @@
 CSV and other delimited text is read the way feeds land: a header, no schema
 and no type inference, so every column is text; values keep their surrounding
 spaces and tabs, and an empty field reads as null. Quoted values may hold the
-delimiter, quotes (doubled) and line breaks.
+delimiter and quotes (doubled). Large files are read by many tasks. Where values
+may hold line breaks, pass ``LINE_BREAKS`` as options: each file is then read
+by one task, so write such feeds with a cap on the rows of a file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from specrail.operators.columns import select_columns
 
@@ -23,10 +28,11 @@ TEXT_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
 }
 
+LINE_BREAKS = {"multiLine": "true"}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<root>/<name>.parquet``."""
@@ -42,6 +48,27 @@ def read_csv(
     return spark.read.options(**opts).csv(path)
 
 
+def read_csv_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """Folders of delimited text whose columns differ in number or order, as one frame of ``schema``.
+
+    Each folder's columns are matched by the names in its own header. A column that a folder lacks is
+    null there, one that ``schema`` lacks is left out, and text that does not convert becomes null.
+    """
+    parts = []
+    for folder in folders:
+        landed = read_csv(spark, folder, options=LINE_BREAKS)
+        names = {c.lower() for c in landed.columns}
+        parts.append(
+            landed.select(
+                *[
+                    (F.col(f"`{f.name}`") if f.name.lower() in names else F.lit(None)).try_cast(f.dataType).alias(f.name)
+                    for f in schema
+                ]
+            )
+        )
+    return reduce(DataFrame.unionAll, parts)
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,

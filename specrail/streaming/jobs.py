@@ -22,12 +22,10 @@ from specrail.functions.times import hour_start, parse_wall_clock, to_utc
 from specrail.loads.batches import choose_rows
 from specrail.operators.dedup import best_rows, pick_one_per_key
 from specrail.operators.quality import split_by_reasons, status_feed_checks
-from specrail.sinks.commits import AppendTable, write_part
+from specrail.sinks.commits import MOST_PARTS, AppendTable, write_part
 
 KEY, ARRIVAL = ("wostatusid",), "loaded_at"
 CONFLICT = "_conflict"
-#: Parts of a stored table that are read together before they are written anew as one.
-MOST_PARTS = 32
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from specrail.plans.job import load_spec, prepare_target, run_job
 from specrail.plans.mapping import apply_mapping
 from specrail.session import fresh_dir
 from specrail.sinks.writers import write_target
-from specrail.sources.readers import read_csv, read_source
+from specrail.sources.readers import LINE_BREAKS, read_csv, read_source
 from specrail.workorders import sqltext as sql
 from specrail.workorders.tables import FEED_ZONE, SPEC_ROOT, table
 
@@ -65,7 +65,7 @@ def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write the site register as CSV with a header; read it back as text."""
     out = fresh_dir(spark, "csv_sink")
     write_target(table(spark, root, "sites"), "csv", out)
-    return read_csv(spark, out)
+    return read_csv(spark, out, options=LINE_BREAKS)
 
 
 def partitioned_sink(spark: SparkSession, root: str) -> DataFrame:

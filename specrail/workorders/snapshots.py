@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from specrail.functions.times import WALL_CLOCK_FORMAT, format_timestamp
 from specrail.loads.batches import batches_by, choose_rows
-from specrail.loads.changes import incremental_checksum_load, incremental_condition_load, label_changes
-from specrail.loads.targets import full_load, scd1_load, scd2_history, scd2_load, surrogate_key_load
+from specrail.loads.changes import CHECKSUM, incremental_checksum_load, incremental_condition_load, label_changes
+from specrail.loads.targets import full_load, scd1_load, scd2_history, scd2_load, surrogate_key_load, withdraw_batch
 from specrail.operators.dedup import pick_one_per_key
 from specrail.operators.hierarchy import resolve_hierarchy
 from specrail.operators.quality import snapshot_checks, split_by_reasons
 from specrail.session import fresh_dir
+from specrail.sinks.commits import AppendTable
 from specrail.sinks.writers import write_target
 from specrail.workorders import sqltext as sql
 from specrail.workorders.tables import WO_KEY, table
@@ -84,10 +85,19 @@ TRACKED = (
 
 def scd2_result(spark: SparkSession, root: str) -> DataFrame:
     """Type 2 history of every extract: one row per version with validity and a surrogate key."""
-    open_t, closed_t = scd2_load(
-        spark, _batches(spark, root), fresh_dir(spark, "wo_scd2"), WO_KEY, ORDER, TRACKED, carried=("changedate",)
-    )
-    return scd2_history(open_t, closed_t)
+    return scd2_history(_history_table(spark, root), WO_KEY)
+
+
+def _history_table(spark: SparkSession, root: str) -> AppendTable:
+    return scd2_load(spark, _batches(spark, root), fresh_dir(spark, "wo_scd2"), WO_KEY, ORDER, TRACKED, carried=[ORDER])
+
+
+def history_without_extract(spark: SparkSession, root: str, extract_date: str = "2024-12-03") -> DataFrame:
+    """The type 2 history of every extract after one of them, found faulty, was taken out again."""
+    table_ = _history_table(spark, root)
+    chosen, _ = choose_rows(snapshot(spark, root), [*WO_KEY, BATCH], ORDER)
+    withdraw_batch(table_, dt.date.fromisoformat(extract_date), chosen, BATCH, WO_KEY, TRACKED, carried=[ORDER])
+    return scd2_history(table_, WO_KEY)
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +122,7 @@ def incremental_by_checksum(spark: SparkSession, root: str) -> DataFrame:
     target = incremental_checksum_load(
         spark, _batches(spark, root), fresh_dir(spark, "wo_incremental"), WO_KEY, ORDER, CHECKSUM_COLUMNS
     )
-    return target.read()
+    return target.read().drop(CHECKSUM)
 
 
 # Rows of the business-date extract that changed on the previous calendar day.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +15,21 @@ from specrail.functions.times import wall_clock_micros
 from specrail.operators.columns import bulk_rename, drop_columns
 from specrail.operators.dedup import first_delivery
 from specrail.operators.joins import join_with_hot_keys
-from specrail.operators.profile import approx_distinct_by, preview, quantiles_by, row_counts
+from specrail.operators.profile import approx_distinct_by, column_profile, preview, quantiles_by, row_counts
 from specrail.operators.quality import split_by_reasons, status_feed_checks
 from specrail.plans.job import load_spec, run_job
 from specrail.session import fresh_dir
 from specrail.sinks.writers import write_target
-from specrail.sources.readers import read_csv
+from specrail.sources.readers import LINE_BREAKS, read_csv
 from specrail.workorders.snapshots import latest_extract_rows
 from specrail.workorders import sqltext as sql
 from specrail.workorders.tables import SPEC_ROOT, TABLES, change_instant_utc, change_time, site_code, table
 
 
+#: Rows per text file where values may hold line breaks, as one task then reads a whole file.
+TEXT_FILE_ROWS = 200_000
+
+
 def feed(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "wo_status_feed")
 
@@ -218,8 +223,7 @@ def enriched_feed(spark: SparkSession, root: str) -> DataFrame:
     """Every status change with its work order's attributes from the latest extract.
 
     The feed side is skewed (a standing work order holds a large share of the
-    changes), so hot work orders are joined against a broadcast of their few
-    extract rows and the rest shuffle as usual.
+    changes), so the changes of hot work orders are dealt over many tasks.
     """
     wo = latest_extract_rows(spark, root).select(
         F.col("wonum").alias("wo_wonum"), F.col("siteid").alias("wo_siteid"), "worktype", "assetnum", "location", "customer_bkey"
@@ -243,8 +247,8 @@ def eight_files(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the feed as CSV with a header, values kept exactly, and read it back as text."""
     out = fresh_dir(spark, "status_feed_csv")
-    write_target(feed(spark, root), "csv", out, mode="replace")
-    return read_csv(spark, out)
+    write_target(feed(spark, root), "csv", out, mode="replace", max_records_per_file=TEXT_FILE_ROWS)
+    return read_csv(spark, out, options=LINE_BREAKS)
 
 
 def replace_then_append(spark: SparkSession, root: str, org: str = "ORG_A") -> DataFrame:
@@ -266,6 +270,11 @@ def table_sizes(spark: SparkSession, root: str) -> DataFrame:
     return row_counts({name: table(spark, root, name) for name in TABLES})
 
 
+def column_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """A profile of every column of the ingestion tables, for choosing types, keys and filters of a new job."""
+    return reduce(DataFrame.unionByName, [column_profile(table(spark, root, name), name) for name in TABLES])
+
+
 # DuckDB statements of what the jobs above return (used by the tests).
 
 FEED_WITHOUT_NOTES_SQL = (

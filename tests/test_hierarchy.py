@@ -1,5 +1,6 @@
 import random
 
+from specrail.operators import hierarchy
 from specrail.operators.hierarchy import resolve_hierarchy
 
 
@@ -83,3 +84,16 @@ def test_long_chain_needs_log_rounds(spark):
     out = {r["wonum"]: r for r in resolve_hierarchy(df, "wonum", "parent", ["siteid"], "cost").collect()}
     assert out["199"]["depth"] == 199 and out["199"]["root"] == "0"
     assert out["0"]["descendants"] == 199 and out["0"]["subtree_weight"] == 200.0
+
+
+def test_a_cycle_adds_few_rounds(spark, monkeypatch):
+    rounds = []
+    count = hierarchy._open_links
+    monkeypatch.setattr(hierarchy, "_open_links", lambda *a: rounds.append(1) or count(*a))
+    nodes = [("S", str(i), str(i // 40) if i >= 40 else None, 1.0) for i in range(800)]
+    check(spark, nodes)
+    shallow = len(rounds)
+    rounds.clear()
+    nodes[799] = ("S", "799", "799", 1.0)
+    check(spark, nodes)
+    assert len(rounds) <= shallow + 2

@@ -1,6 +1,7 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from specrail.loads.batches import Batch, batches_by
@@ -90,8 +91,8 @@ def test_scd2_laws(spark):
     df = extracts(spark)
     batches = batches_by(df, "extract_date")
     root = fresh_dir(spark, "t_scd2")
-    open_t, closed_t = scd2_load(spark, batches, root, KEYS, "changedate", ["status", "cost"], carried=["changedate"])
-    history = scd2_history(open_t, closed_t)
+    table = scd2_load(spark, batches, root, KEYS, "changedate", ["status", "cost"], carried=["changedate"])
+    history = scd2_history(table, KEYS)
     assert history.columns == [
         "sk", "wonum", "siteid", "status", "cost", "changedate", "valid_from", "valid_to", "is_current"
     ]
@@ -109,8 +110,8 @@ def test_scd2_laws(spark):
     assert [v["status"] for v in sorted(by_key[("1", "A")], key=lambda v: v["valid_from"])] == ["APPR", "INPRG", "APPR"]
     assert [v["valid_from"] for v in by_key[("5", "B")]] == [dt.datetime(2024, 12, 2)]
     again = Batch("again", d(3), batches[-1].rows)
-    open_t, closed_t = scd2_load(spark, [*batches, again], root, KEYS, "changedate", ["status", "cost"], carried=["changedate"])
-    assert len(scd2_history(open_t, closed_t).collect()) == len(hist)
+    table = scd2_load(spark, [*batches, again], root, KEYS, "changedate", ["status", "cost"], carried=["changedate"])
+    assert len(scd2_history(table, KEYS).collect()) == len(hist)
 
 
 def test_surrogate_keys_are_ordered_by_batch_and_stable(spark):
@@ -159,3 +160,20 @@ def test_condition_load_binds_parameters_and_is_idempotent(spark):
         table = incremental_condition_load(spark, df, root, "2024-12-02", cond, {"day": d(2)}, KEYS, stamp_value=d(2))
     got = sorted(r["wonum"] for r in table.read().collect())
     assert got == ["1", "2"]
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark):
+    big = spark.range(5000).selectExpr("string(id) wonum", "'A' siteid", "date'2024-12-01' extract_date", "'X' status",
+                                       "1D cost", "timestamp_ntz'2024-12-01 00:00:00' changedate")
+    small = big.limit(3).selectExpr("wonum", "siteid", "date'2024-12-02' extract_date", "'Y' status", "cost", "changedate")
+    table = scd1_load(spark, [Batch("1", d(1), big), Batch("2", d(2), small)], fresh_dir(spark, "t_small"), KEYS, "changedate")
+    assert [spark.read.parquet(e["paths"]["data"]).count() for e in table.log.entries()] == [5000, 3]
+    before = as_set(table.current(), big.columns)
+    assert sum(before.values()) == 5000 and sum(n for r, n in before.items() if r[3] == "Y") == 3
+    table.compact(table.newest)
+    assert table.parts() == 1 and len(table.unused_folders()) == 2 and as_set(table.current(), big.columns) == before
+
+
+def test_rows_without_a_batch_are_an_error(spark):
+    with pytest.raises(ValueError, match="no batch"):
+        batches_by(extracts(spark).withColumn("extract_date", F.expr("nullif(extract_date, date'2024-12-01')")), "extract_date")

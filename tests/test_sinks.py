@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from specrail.session import fresh_dir
 from specrail.sinks.commits import AppendTable, CommitLog, VersionedTable, write_part
 from specrail.sinks.writers import write_target
-from specrail.sources.readers import read_csv
+from specrail.sources.readers import LINE_BREAKS, read_csv
 
 
 def local(path):
@@ -55,11 +55,11 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v string")
     out = fresh_dir(spark, "t_csv")
     write_target(df, "csv", out)
-    back = dict((int(r["id"]), r["v"]) for r in read_csv(spark, out).collect())
+    back = dict((int(r["id"]), r["v"]) for r in read_csv(spark, out, options=LINE_BREAKS).collect())
     assert back == {i: (v if v else None) for i, v in enumerate(values)}
     out2 = fresh_dir(spark, "t_pipe")
     write_target(df, "delimited", out2, delimiter="|")
-    assert read_csv(spark, out2, "|").count() == len(values)
+    assert read_csv(spark, out2, "|", LINE_BREAKS).count() == len(values)
 
 
 def test_commit_log_hides_uncommitted_folders(spark):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from specrail.workorders import jobs, labor, single_steps, snapshots, staff, status_feed
+from specrail.workorders import jobs, labor, single_steps, snapshots, staff, status_feed, timelines
 from tests.compare import diff
 
 CASES = [
@@ -83,6 +83,9 @@ CASES = [
     (single_steps.to_utc, single_steps.TO_UTC_SQL),
     (single_steps.etl_job, single_steps.ETL_JOB_SQL),
     (single_steps.mapping_table_job, single_steps.MAPPING_TABLE_JOB_SQL),
+    (timelines.status_durations, timelines.STATUS_DURATIONS_SQL),
+    (timelines.status_at_work, timelines.STATUS_AT_WORK_SQL),
+    (timelines.source_reconciliation, timelines.SOURCE_RECONCILIATION_SQL),
 ]
 
 
