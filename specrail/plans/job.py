@@ -156,7 +156,7 @@ def apply_steps(
 
 
 def shared_sources(spec: Mapping[str, Any]) -> set[str]:
-    """Sources from which more than one target is derived (so they are read once and kept)."""
+    """Sources from which targets of different frames are derived (so they are read once and kept)."""
     origin = {name: {name} for name in spec["sources"]}
     for step in order_steps(spec.get("steps", [])):
         if step["op"] == "join":
@@ -166,7 +166,7 @@ def shared_sources(spec: Mapping[str, Any]) -> set[str]:
     mapping = spec.get("mapping")
     if mapping:
         origin[mapping.get("result", mapping["frame"])] = set(origin[mapping["frame"]])
-    uses = Counter(s for t in spec["targets"].values() for s in origin[t["frame"]])
+    uses = Counter(s for frame in {t["frame"] for t in spec["targets"].values()} for s in origin[frame])
     return {s for s, n in uses.items() if n > 1}
 
 
@@ -201,6 +201,9 @@ def run_job(
     frames = apply_steps(sources, spec.get("steps", []), params)
     if spec.get("mapping"):
         frames = apply_mapping(spark, spec["mapping"], frames, input_root)
+    for frame, uses in Counter(t["frame"] for t in spec["targets"].values()).items():
+        if uses > 1 and frame not in shared:
+            shared[frame] = frames[frame] = frames[frame].persist(StorageLevel.MEMORY_AND_DISK)
     written = {}
     try:
         for tname, tgt in spec["targets"].items():
