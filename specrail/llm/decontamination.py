@@ -1,7 +1,8 @@
-"""Benchmark passages in documents: latent semantic search, then word order and answer checks."""
+"""Benchmark passages in documents: latent and rare-word search, then word order and answer checks."""
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -48,6 +49,11 @@ def common_in_order(places: dict[int, int], size: int, words: list[int]) -> int:
     return size - row.bit_count()
 
 
+def span_of(size):
+    """Words of a document in which a passage of ``size`` words is looked for."""
+    return size + size // 4 + 2
+
+
 def latent_space(spark: SparkSession, rows: list[np.ndarray], weights: np.ndarray, rank: int) -> np.ndarray:
     """The main directions of the weighted word counts of passages, by randomised SVD on Spark.
 
@@ -92,6 +98,7 @@ class PassageIndex:
     items: list
     passages: list[np.ndarray]
     answers: list[set[int]]
+    signs: list[tuple[list[int], int]]
     cosine: float
     in_order: float
 
@@ -102,6 +109,13 @@ class PassageIndex:
             for i, w in enumerate(passage.tolist()):
                 places[w] |= 1 << i
             self.places.append(dict(places))
+        of = np.repeat(np.arange(len(self.signs), dtype=np.int32), [len(s) for s, _ in self.signs])
+        words = np.concatenate([s for s, _ in self.signs])
+        self.signed = of[np.argsort(words, kind="stable")]
+        self.n_signed = np.bincount(words, minlength=len(self.number) + 1)
+        self.first_signed = np.cumsum(self.n_signed) - self.n_signed
+        self.needed = np.array([n for _, n in self.signs])
+        self.spans = span_of(np.array([len(p) for p in self.passages]))
 
     def found(self, text: str) -> dict[int, float]:
         """The passages that a text has, with the share of their words that it has in order."""
@@ -133,16 +147,50 @@ class PassageIndex:
                 start = (end + 1) * STEP - WINDOW
                 last, words_here = end, set(ids[max(0, start - WINDOW) : start + 2 * WINDOW].tolist())
             if best.get(passage, 0) < 1 and len(answer & words_here) >= ANSWER * len(answer):
-                share = self._share(ids, start, passage)
+                size = len(self.passages[passage])
+                share = self._share(ids, start - size, start + WINDOW + size, passage)
+                if share >= self.in_order and share > best.get(passage, 0):
+                    best[passage] = share
+        for passage, start, end in self._signed(ids, at):
+            if best.get(passage, 0) < 1:
+                share = self._share(ids, start, end, passage)
                 if share >= self.in_order and share > best.get(passage, 0):
                     best[passage] = share
         return best
 
-    def _share(self, ids: np.ndarray, start: int, passage: int) -> float:
-        """The best match of a passage with a stretch of about its own length around a window."""
+    def _signed(self, ids: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Passages with the stretches where enough of their signs stand close together.
+
+        No stretch that passes the order and answer checks has fewer, so none is missed, however
+        short the passage and however many others there are.
+        """
+        times = self.n_signed[ids[at]]
+        at, times = at[times > 0], times[times > 0]
+        ends = np.cumsum(times)
+        if not len(ends):
+            return
+        place = np.repeat(at, times)
+        passage = self.signed[np.arange(ends[-1]) + np.repeat(self.first_signed[ids[at]] - ends + times, times)]
+        enough = (np.bincount(passage, minlength=len(self.needed)) >= self.needed)[passage]
+        place, passage = place[enough], passage[enough]
+        order = np.argsort(passage, kind="stable")
+        place, passage = place[order], passage[order]
+        last = np.arange(len(place)) + self.needed[passage] - 1
+        inside = np.minimum(last, len(place) - 1)
+        close = (last == inside) & (passage[inside] == passage) & (place[inside] - place < self.spans[passage])
+        place, passage = place[close], passage[close]
+        if not len(place):
+            return
+        span = self.spans[passage]
+        new = np.flatnonzero(np.r_[True, (passage[1:] != passage[:-1]) | (place[1:] - place[:-1] >= span[1:])])
+        until = np.r_[new[1:], len(place)] - 1
+        yield from zip(passage[new].tolist(), (place[new] - span[new]).tolist(), (place[until] + 2 * span[new]).tolist())
+
+    def _share(self, ids: np.ndarray, start: int, end: int, passage: int) -> float:
+        """The best match of a passage with a stretch of about its own length between two places."""
         size, places, answer = len(self.passages[passage]), self.places[passage], self.answers[passage]
-        span, most = size + size // 4 + 2, 0.0
-        near = ids[max(0, start - size) : max(0, start + WINDOW + size)].tolist()
+        span, most = span_of(size), 0.0
+        near = ids[max(0, start) : max(0, end)].tolist()
         for i in range(0, max(1, len(near) - span + 1 + span // 8), max(1, span // 8)):
             part = near[i : i + span]
             if len(answer.intersection(part)) >= ANSWER * len(answer):
@@ -150,6 +198,17 @@ class PassageIndex:
         return most
 
 
+def signs_of(passage: np.ndarray, weights: np.ndarray, answered: bool, in_order: float) -> tuple[list[int], int]:
+    """A passage's rarest words, and how many of them any stretch that repeats it must have.
+
+    A stretch may lack so many of the passage's words; what it has of the signs beyond those is
+    certain. If the rarest words also stand for the answer, their least share is certain too.
+    """
+    missing = int(len(passage) * (1 - in_order) + 1e-9)
+    words = sorted(set(passage.tolist()), key=lambda w: (-weights[w], w))[: RAREST + missing * answered]
+    return words, max(1, len(words) - missing, 0 if answered else math.ceil(ANSWER * len(words)))
+
+
 def passage_index(
     spark: SparkSession, benchmark: list[tuple], cosine: float = COSINE, in_order: float = IN_ORDER, rank: int = RANK
 ) -> PassageIndex | None:
@@ -173,13 +232,12 @@ def passage_index(
     number = {w: i for i, w in enumerate(sorted(spread), 1)}
     weights = np.array([0.0, *(np.log((1 + len(texts)) / spread[w]) for w in sorted(spread))])
     passages = [np.array([number[w] for w in t], np.int32) for t in texts]
-    answers = [
-        {number[w] for w in g} if g else set(sorted(set(p.tolist()), key=lambda w: (-weights[w], w))[:RAREST]) for g, p in zip(given, passages)
-    ]
+    signs = [signs_of(p, weights, bool(g), in_order) for g, p in zip(given, passages)]
+    answers = [{number[w] for w in g} if g else set(s) for g, (s, _) in zip(given, signs)]
     weighted = (weights[:, None] * latent_space(spark, passages, weights, rank)).astype(np.float32)
     latent = np.stack([weighted[p].sum(0) for p in passages])
     latent /= np.linalg.norm(latent, axis=1, keepdims=True).clip(1e-6)
-    return PassageIndex(number, weighted, latent, items, passages, answers, cosine, in_order)
+    return PassageIndex(number, weighted, latent, items, passages, answers, signs, cosine, in_order)
 
 
 def benchmark_matches(
@@ -196,9 +254,10 @@ def benchmark_matches(
     """Find the documents that repeat or paraphrase a benchmark item.
 
     Every whole text is searched in overlapping windows. A window close to an item in the latent
-    space of the benchmark's word weights is compared with it: the longest common subsequence must
-    hold ``in_order`` of the item's words, and the item's answer must be there too (its rarest words
-    where the benchmark has no answers).
+    space of the benchmark's word weights is compared with it, and so is every stretch of about the
+    item's length that has enough of its rarest words: the longest common subsequence must hold
+    ``in_order`` of the item's words, and the item's answer must be there too (its rarest words where
+    the benchmark has no answers).
 
     Returns ``<id_col>``, ``item_id`` and ``overlap`` (that share), one row per document row and item
     found. The benchmark is read in blocks of ``block`` items, each sent to all tasks and searched for

@@ -130,6 +130,17 @@ def test_benchmark_items_in_documents(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_matches(*frames, block=40).collect()} >= {x for x in wanted if x[0] % 8}
 
 
+def test_short_items_of_a_large_benchmark(spark):
+    draw = random.Random(6)
+    words = ["".join(draw.choice("bcdfglmnprst") + draw.choice("aeiou") for _ in range(draw.choice([1, 2, 2, 3]))) for _ in range(3000)]
+    prose = lambda n: " ".join(draw.choice(words[:60] if draw.random() < 0.5 else words) for _ in range(n))
+    items = [(i, prose(draw.randrange(8, 20))) for i in range(3000)]
+    docs = [(i, f"{prose(draw.choice([0, 150]))} {items[i * 10][1]} {prose(150)}") for i in range(300)]
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_matches(*frames).where("overlap = 1").collect()}
+    assert found >= {(i, i * 10) for i in range(300)}
+
+
 def test_an_answer_that_is_missing_clears_a_document(spark):
     docs = spark.createDataFrame([(1, "what is the capital of the old country it is paris"), (2, "what is the capital of the old country nobody knows")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "what is the capital of the old country", "paris"), (2, "how far is the moon from here", "very far")], "item_id long, text string, answer string")
