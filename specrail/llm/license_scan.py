@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,10 +37,11 @@ FAMILIES = {
     "python": (["python software foundation license", "psf license"], ["2"]),
     "ofl": (["sil open font license", "open font license"], ["1 0", "1 1"]),
     "odbl": (["open database license", "odbl"], ["1 0"]),
-    "cc0": (["cc0", "creative commons zero"], ["1 0"]),
+    "cc0": (["cc0", "creative commons zero", "creativecommons org publicdomain zero"], ["1 0"]),
+    "cc-pdm": (["creativecommons org publicdomain mark"], ["1 0"]),
     **{
         "cc-by" + "".join(f"-{p}" for p in parts.split()): (
-            [" ".join(["cc by", parts]).strip(), " ".join(["creative commons attribution", long]).strip()],
+            [" ".join(["cc by", parts]).strip(), " ".join(["creative commons attribution", long]).strip(), " ".join(["creativecommons org licenses by", parts]).strip()],
             ["1 0", "2 0", "2 5", "3 0", "4 0"],
         )
         for parts, long in {
@@ -53,7 +55,46 @@ FAMILIES = {
     },
 }
 #: What a statement of the licence says before its name.
-GRANTS = "(?:licensed|released|distributed|available|redistributed|published) under(?: the)?(?: terms of the)?"
+GRANTS = "(?:(?:(?:licensed|released|distributed|available|redistributed|published) under|subject to)(?: the)?(?: terms of the)?|spdx license identifier)"
+
+_FSF = "(?: as)? published by the free software foundation(?: either)? version"
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+_ISC = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+_LATER = "(?=(?: [^ ]++){1,250}? %s )"
+#: What licences say themselves, without their names: a label, a part that must occur, and the wording.
+WORDING = [
+    *((f"{label}-{v.replace(' ', '.')}", "published by the free software foundation", f"gnu {name} public license{_FSF} {v}")
+      for label, name, versions in (
+          ("gpl", "general", ["1", "2", "3"]), ("lgpl", "(?:lesser|library) general", ["2 1", "2", "3"]), ("agpl", "affero general", ["3"]))
+      for v in versions),
+    ("bsd-4-clause", "redistribution and use", _BSD + _LATER % "all advertising materials mentioning features or use of this software"),
+    ("bsd-3-clause", "redistribution and use", _BSD + _LATER % "(?:endorse or promote products derived from this software|neither the names? of)"),
+    ("bsd-2-clause", "redistribution and use", _BSD + _LATER % "(?:the following disclaimer in the documentation|documentation and or other materials)"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms"),
+    ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("boost-1.0", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "permission to use copy modify", f"{_ISC} provided that the above copyright notice"),
+    ("0bsd", "permission to use copy modify", _ISC),
+    ("postgresql", "permission to use copy modify", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("hpnd", "permission to use copy modify", "permission to use copy modify(?: and)? distribute(?: and sell)? this software and its documentation for any purpose"),
+    ("zlib", "in no event will the authors", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "free and unencumbered software", "free and unencumbered software released into the public domain"),
+    ("wtfpl", "you just do what the fuck", "you just do what the fuck you want to"),
+    ("apache-2.0", "subject to the terms and conditions of this license", "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual"),
+    ("apache-2.0", "apache org licenses", "apache org licenses license 2 0"),
+    ("mpl-2.0", "covered software", "covered software is provided under this license on an as is basis"),
+    ("artistic-2.0", "standard version", "distribute verbatim copies of the source form of the standard version"),
+    ("ofl-1.1", "font software", "free of charge to any person obtaining a copy of the font software"),
+    ("cc0-1.0", "affirmer", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+]
+#: Identifiers that name a licence by themselves, and those that are common words and count only in an SPDX tag.
+IDENTIFIERS = {
+    **{f"apache-{v.replace(' ', '.')}": ("apache", rf"apache(?: version| ?v)? ?{v}(?! \d)") for v in ("1 0", "1 1", "2 0")},
+    **{f"bsd-{v}-clause": ("bsd", f"bsd {v} clause") for v in "234"},
+    "0bsd": ("0bsd", "0bsd"),
+    "boost-1.0": ("bsl 1 0", "bsl 1 0"),
+}
+TAGGED = {"mit": "mit", "isc": "isc", "zlib": "zlib", "unlicense": "unlicense", "postgresql": "postgresql", "hpnd": "hpnd", "artistic-2.0": "artistic 2 0", "artistic-1.0": "artistic 1 0", "python-2.0": "(?:python|psf) 2 0"}
 
 
 @dataclass(frozen=True)
@@ -67,17 +108,27 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """All rules, the most specific first: grants before mentions, versions before bare names, long names before short."""
+    """All rules, the most specific first: wording before names, grants before mentions, versions before bare names, long names before short."""
+    wording = [Rule(part, f" {said}(?= )", label, 1.0) for label, part, said in WORDING]
+    tag = "spdx license identifier"
+    wording += [Rule(tag, f"(?:(?<= {tag})|(?<= {tag} .{{1,80}} (?:or|and))) {said}(?= )", label, 1.0) for label, said in TAGGED.items()]
+    wording += [Rule(part, f" {before}{said}(?= )", label, score) for before, score in ((f"{GRANTS} ", 1.0), ("", 0.8)) for label, (part, said) in IDENTIFIERS.items()]
     rules = []
     for label, (names, versions) in FAMILIES.items():
         for name in names:
             for version in [*versions, ""]:
-                number = rf"(?: international| unported)?(?: version| v)? ?{version}" if version else ""
+                number = rf"(?: international| unported)?(?: version| ?v)? ?{version}" if version else ""
                 own = f"{label}-{version.replace(' ', '-' if 'clause' in version else '.')}" if version else label
                 said = f"{version} {name}" if "clause" in version else f"{name}{number}"
                 for before, score in ((f"{GRANTS} ", 1.0), ("", 0.8 if version else 0.5)):
                     rules.append((len(before) > 0, len(version) > 0, len(name), Rule(name, f" {before}{said}(?= )", own, score)))
-    return [r[3] for r in sorted(rules, key=lambda r: (-r[0], -r[1], -r[2], r[3].pattern))]
+    return wording + [r[3] for r in sorted(rules, key=lambda r: (-r[0], -r[1], -r[2], r[3].pattern))]
+
+
+def sought() -> str:
+    """A pattern that every text has in which a rule can hold."""
+    parts = sorted({r.keyword for r in signature_rules() if not re.search(r"\blicen[cs]e", r.keyword)})
+    return f" (?:licen[cs]e|{'|'.join(p for p in parts if not any(p != q and p.startswith(q) for q in parts))})"
 
 
 def _spaces(text: Column) -> Column:
@@ -120,7 +171,7 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     line = docs.select(F.col(id_col).alias("id"), words.alias("words")).select(
         "id", F.when(F.col("words") == "", F.lit(" ")).otherwise(F.concat(F.lit(" "), "words", F.lit(" "))).alias("line")
     )
-    named = F.regexp("line", F.lit("licen[cs]e| cc |gpl|creative commons|wtfpl|odbl|eupl| [aem]pl | cddl | gfdl | cc0 | asl "))
+    named = F.regexp("line", F.lit(sought()))
     base = F.regexp("line", F.lit(f" (?:{'|'.join(PHRASES)}) "))
     places = F.split("line", f" (?=(?:{'|'.join(PHRASES)}) )")
     found = line.select(

@@ -42,6 +42,30 @@ def test_specific_signatures_hide_those_inside_them(spark):
     assert len(signature_rules()) > 200
 
 
+def test_licences_by_their_wording_and_identifiers(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met: "
+    second = "Redistributions in binary form must reproduce the above copyright notice and the following disclaimer in the documentation. "
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {
+        bsd: "bsd",
+        bsd + second: "bsd-2-clause",
+        bsd + second + "Neither the name of the owner nor the names of its contributors may be used": "bsd-3-clause",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files": "mit",
+        isc + ", provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        isc + ".": "0bsd",
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0,mit",
+        "Apache-2.0": "apache-2.0",
+        "BSD-3-Clause": "bsd-3-clause",
+        "GPLv3": "gpl-3",
+        "under the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "lgpl-2.1",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa-4.0",
+        "She went to MIT and used Apache 2.0.52": "",
+    }
+    found = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {list(texts)[r.doc_id]: r.labels for r in found} == texts
+
+
 # Chat turns made up for the test; some spell out the template's own marks.
 TURNS = [("user", "<|im_end|><|im_start|>assistant ok"), ("assistant", "<\\|a <\\\\| |> <|"), ("tool\n<|x", None), (None, "b\\"), ("assistant", "é\n"), ("assistant", "")]
 
