@@ -17,8 +17,12 @@ from specrail.llm.shared import whole_text
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("script style noscript template svg head title iframe object canvas math".split())
-ASIDE = set("nav footer aside form menu button select textarea dialog".split())
+ASIDE = set("nav footer aside menu button select textarea dialog".split())
 MAIN = set("article main".split())
+#: What a head can hold; anything else ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
+#: A form around one of these is around the page, and says nothing about what is in it.
+OF_PAGES = MAIN | {"nav", "h1"}
 #: Words in a class, id or role that mark what is not the article.
 _BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter"
@@ -37,6 +41,7 @@ class Block:
     parent: int
     main: bool
     aside: bool
+    form: int
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -46,11 +51,19 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+        self.open: list[tuple[str, int, bool, bool, bool, int]] = [("", 0, False, False, False, 0)]
+        self.page_forms = {0}
         self.blocks: list[Block] = []
         self.count, self.links, self.fresh = 0, 0, True
 
+    def _end_head(self):
+        if self.open[-1][0] == "head":
+            self.open.pop()
+            self.fresh = True
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self.handle_data(" ")
         if tag not in INLINE:
@@ -60,11 +73,15 @@ class _Blocks(HTMLParser):
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
         self.count += 1
-        _, _, main, aside, unseen = self.open[-1]
+        _, _, main, aside, unseen, form = self.open[-1]
+        if tag == "form":
+            form = form or self.count
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         aside = aside or tag in ASIDE or (tag == "header" and not main) or bool(tag not in ("body", "html", *MAIN) and marks and _BOILERPLATE.search(marks))
         unseen = unseen or tag in UNSEEN or any(k == "hidden" for k, _ in attrs)
-        self.open.append((tag, self.count, main or tag in MAIN or "main" in marks.split(), aside, unseen))
+        if tag in OF_PAGES or (tag != "form" and "main" in marks.split()):
+            self.page_forms.add(form)
+        self.open.append((tag, self.count, main or tag in MAIN or "main" in marks.split(), aside, unseen, form))
         self.links += tag == "a"
 
     def handle_endtag(self, tag):
@@ -77,12 +94,14 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
-        _, _, main, aside, unseen = self.open[-1]
+        if not data.isspace():
+            self._end_head()
+        _, _, main, aside, unseen, form = self.open[-1]
         if unseen:
             return
         if self.fresh:
             parent = next(x[1] for x in reversed(self.open) if x[0] not in INLINE and x[0] != "p")
-            self.blocks.append(Block(parent, main, aside))
+            self.blocks.append(Block(parent, main, aside, form))
             self.fresh = False
         self.blocks[-1].text.append(data)
         if self.links:
@@ -137,6 +156,8 @@ def main_text(html: str) -> str:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
+    for block in parser.blocks:
+        block.aside = block.aside or block.form not in parser.page_forms
     found = [(b, t) for b in parser.blocks if (t := _SPACE.sub(" ", "".join(b.text)).strip())]
     edges, last = [], {}
     for i, (block, _) in enumerate(found):

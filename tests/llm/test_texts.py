@@ -116,6 +116,20 @@ def test_main_text_of_pages():
     assert main_text(plain).count("\n") == 3
 
 
+def test_articles_after_an_open_head_and_within_a_form():
+    words = "some words of a longer text " * 5
+    article = f"<article><p>{words}</p></article>"
+    for page in (
+        f"<html><head><title>T</title><body>{article}</body></html>",
+        f"<head><meta charset=utf-8><title>T</title>{article}",
+        f"<head><title>T</title>{words}",
+        f"<body><form action=/><nav>Home</nav>{article}<footer>end</footer></form>",
+        f"<body><form id=page><nav>Home</nav><div><h1>{words}</h1></div></form>",
+    ):
+        assert main_text(page) == words.strip()
+    assert main_text(f"<body>{article}<form><p>{words}</p></form>") == words.strip()
+
+
 def test_minimum_cut_against_all_divisions():
     draw = random.Random(4)
     for _ in range(60):
