@@ -13,6 +13,7 @@ from specrail.llm.decontamination import benchmark_matches
 from specrail.llm.exact_copies import exact_copies
 from specrail.llm.html_text import extracted_text
 from specrail.llm.license_scan import license_scan
+from specrail.llm.manifest import folded, merkle_manifest, siblings
 from specrail.llm.near_copies import near_copies
 from specrail.llm.packing import pack_documents
 from specrail.llm.shared import labelled_sample
@@ -113,3 +114,11 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     score = quality.quality_score(fitted_quality(spark, folder))
     scored = table(spark, folder, "documents").select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def checked_leaves(leaves: DataFrame) -> DataFrame:
+    """Check rows as they are ``found`` now against the manifest of what they were: ``leaf``."""
+    made = merkle_manifest(leaves).withColumn("folded_root", folded(F.col("found"), F.col("witness")))
+    proof = F.sha2(siblings(F.col("witness")), 256).alias("proof_sha256")
+    same = (F.col("folded_root") == F.col("root")).alias("verified")
+    return made.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", same)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specrail.session import fresh_dir
@@ -22,6 +24,29 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def placed(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Give each row its ``position`` in its group, from 0 in the given order, and the group's ``size``.
+
+    Rows are dealt by ranges of the order, so only the number of rows of each group in each range
+    has to be added up. Equal rows are told apart by a running number and spread like others.
+    """
+    keys = [group, *order, "tie"]
+    ranges = rows.withColumn("tie", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered = stored(ranges.drop("tie").withColumn("at", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright("at", 33)
+    runs = ordered.groupBy(group, part.alias("part")).agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(
+        F.col(group).alias("of"),
+        F.col("part").alias("in"),
+        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"),
+        F.sum("n").over(whole).alias("size"),
+    )
+    found = ordered.join(stored(runs, "runs"), F.col(group).eqNullSafe(F.col("of")) & (part == F.col("in")))
+    return found.select(*rows.columns, (F.col("at") + F.col("shift")).alias("position"), "size")
+
+
 def whole_text(column: str) -> Column:
     """A text column in which null counts as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
