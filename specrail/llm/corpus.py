@@ -13,6 +13,7 @@ from specrail.llm.decontamination import benchmark_matches
 from specrail.llm.exact_copies import exact_copies
 from specrail.llm.html_text import extracted_text
 from specrail.llm.license_scan import license_scan
+from specrail.llm.likelihood import text_likelihood
 from specrail.llm.manifest import folded, merkle_manifest, siblings
 from specrail.llm.near_copies import near_copies
 from specrail.llm.packing import pack_documents
@@ -122,3 +123,10 @@ def checked_leaves(leaves: DataFrame) -> DataFrame:
     proof = F.sha2(siblings(F.col("witness")), 256).alias("proof_sha256")
     same = (F.col("folded_root") == F.col("root")).alias("verified")
     return made.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", same)
+
+
+def likelihood_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is by what the others teach; one in seven is not learnt from."""
+    learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
+    scored = text_likelihood(table(spark, folder, "documents"), learn)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
