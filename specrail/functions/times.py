@@ -66,6 +66,11 @@ def wall_clock_micros(c: str | Column) -> Column:
     )
 
 
+def seconds_of(c: str | Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a wall-clock timestamp."""
+    return F.floor(wall_clock_micros(c) / F.lit(1_000_000)).cast("long")
+
+
 def hour_start(c: str | Column) -> Column:
     """The start of the hour holding a wall-clock timestamp, as ``TIMESTAMP_NTZ``."""
     col = _col(c)

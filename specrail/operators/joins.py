@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specrail.operators.profile import frequent_keys
+
 _HOW = {
     "inner": "inner",
     "left": "left",
@@ -96,13 +98,6 @@ def join_frames(
     return left.join(renamed, on=cond, how=kind)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01) -> DataFrame:
-    """Non-null keys holding more than ``min_share`` of the rows: fewer than ``1 / min_share`` of them."""
-    named = df.select(*keys).dropna()
-    counts = named.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.filter(F.col("_rows") > F.lit(max(1.0, df.count() * min_share))).select(*keys)
-
-
 def join_with_hot_keys(
     big: DataFrame,
     small: DataFrame,
@@ -123,7 +118,7 @@ def join_with_hot_keys(
         raise ValueError("join_with_hot_keys supports inner and left joins")
     pairs = _pairs(on)
     lkeys, rkeys = [lk for lk, _ in pairs], [rk for _, rk in pairs]
-    hot = hot_keys(big, lkeys, min_share).withColumn("_hot", F.lit(True))
+    hot = frequent_keys(big, lkeys, min_share).select(*lkeys).withColumn("_hot", F.lit(True))
     no_key = F.lit(False)
     for k in lkeys:
         no_key = no_key | F.col(f"`{k}`").isNull()

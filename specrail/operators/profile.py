@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -61,6 +61,61 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def frequent_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01) -> DataFrame:
+    """Non-null keys that hold more than ``min_share`` of all rows, with their exact ``rows`` and ``share``.
+
+    A first pass keeps a small sketch of the most frequent keys, which can be merged in any order and
+    misses none above the share; a second one counts those few. There are fewer than ``1 / min_share`` of them.
+    """
+    named = df.select(*keys).dropna()
+    hashed = F.xxhash64(*[F.col(f"`{k}`") for k in keys])
+    most = int(4 / min_share)
+    tracked = 1 << max(10, (32 * most).bit_length())
+    sketch = F.expr(f"approx_top_k(_hash, {most}, {tracked})").alias("top")
+    total = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    top = named.select(hashed.alias("_hash")).agg(sketch).first()["top"]
+    likely = [r["item"] for r in top or [] if r["count"] > total * min_share / 2]
+    counted = named.filter(hashed.isin(likely)).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    share = F.col("rows") / F.lit(max(1, total))
+    return counted.filter(F.col("rows") > F.lit(total * min_share)).withColumn("share", share)
+
+
+#: A date (three numbers joined by the same mark), then a space or T, then a time.
+DATE_AND_TIME = r"\A(\d{1,4})([-/.])(\d{1,2})\2(\d{1,4})([ T])(\d{1,2}):([0-5]\d)(:[0-5]\d)?\z"
+
+
+def time_layouts(value: Column) -> Column:
+    """The layouts, such as ``d/M/yyyy H:mm``, in which a text is a real date and time; a day order may be open."""
+    first, mark, middle, last, joint, hour, _, seconds = [F.regexp_extract(value, DATE_AND_TIME, i) for i in range(1, 9)]
+    time = F.concat(joint, F.lit("H:mm"), F.when(seconds != "", ":ss").otherwise(""))
+    found = []
+    for order, year, month, day in (("d M yyyy", last, middle, first), ("M d yyyy", last, first, middle), ("yyyy M d", first, middle, last)):
+        fits = (F.length(year) == 4) & (F.length(day) <= 2) & (F.length(month) <= 2) & (year != "0000") & (hour.cast("int") < 24)
+        real = F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"), F.lit(0), F.lit(0), F.lit(0)).isNotNull()
+        found.append(F.when(fits & real, F.concat(F.replace(F.lit(order), F.lit(" "), mark), time)))
+    return F.when(value.rlike(DATE_AND_TIME), F.array_compact(F.array(*found)))
+
+
+def time_layout_shares(df: DataFrame, name: str) -> DataFrame:
+    """For each text column and time layout found in it: its ``rows`` and their ``share`` of the non-null ones.
+
+    The table is read once; tasks add up their own rows first.
+    """
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+    columns = F.array(*[F.struct(F.lit(c.lower()).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in texts])
+    values = df.select(F.inline(columns)).filter(F.col("value").isNotNull())
+    # The empty layout stands for every value, so that one aggregation counts both.
+    layouts = F.concat(F.array(F.lit("")), F.coalesce(time_layouts(F.col("value")), F.array().cast("array<string>")))
+    counts = values.select("column_name", F.explode(layouts).alias("layout")).groupBy("column_name", "layout").agg(F.count(F.lit(1)).alias("rows"))
+    by_column = counts.groupBy("column_name").agg(
+        F.sum(F.when(F.col("layout") == "", F.col("rows"))).alias("all"),
+        F.collect_list(F.when(F.col("layout") != "", F.struct("layout", "rows"))).alias("found"),
+    )
+    return by_column.select(F.lit(name.lower()).alias("table_name"), "column_name", "all", F.inline("found")).select(
+        "table_name", "column_name", "layout", "rows", (F.col("rows") / F.col("all")).alias("share")
+    )
+
+
 def column_profile(df: DataFrame, name: str) -> DataFrame:
     """One row per column: rows, nulls, estimated distinct values, and how many texts are numbers or times.
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specrail.functions.times import WALL_CLOCK_FORMAT, format_timestamp
-from specrail.loads.batches import batches_by, choose_rows
+from specrail.loads.batches import batches_by, choose_rows, no_null_key
 from specrail.loads.changes import CHECKSUM, incremental_checksum_load, incremental_condition_load, label_changes
 from specrail.loads.targets import full_load, scd1_load, scd2_history, scd2_load, surrogate_key_load, withdraw_batch
 from specrail.operators.dedup import pick_one_per_key
+from specrail.operators.differences import batch_differences
 from specrail.operators.hierarchy import resolve_hierarchy
 from specrail.operators.quality import snapshot_checks, split_by_reasons
 from specrail.session import fresh_dir
@@ -61,6 +62,14 @@ def current_state(wo: DataFrame) -> DataFrame:
     return last
 
 
+def extract_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Work orders that were added, removed or changed from each extract to the next, and in which columns."""
+    wo = snapshot(spark, root)
+    dates = sorted(r[0] for r in wo.select(BATCH).distinct().collect())
+    chosen, _ = pick_one_per_key(wo.filter(no_null_key(WO_KEY)), [*WO_KEY, BATCH], ORDER)
+    return batch_differences(chosen, WO_KEY, BATCH, dates)
+
+
 def _batches(spark: SparkSession, root: str):
     return batches_by(snapshot(spark, root), BATCH)
 
@@ -286,3 +295,21 @@ FROM nodes n
 LEFT JOIN below b USING (wonum, siteid)
 LEFT JOIN cycle c USING (wonum, siteid)
 """
+
+_COMPARED = (
+    "description", "status", "worktype", "wopriority", "parent", "assetnum", "location", "customer_bkey",
+    "est_labor_hrs", "est_mat_cost", "actual_cost", "reportdate", "changedate", "is_active",
+)
+
+EXTRACT_DIFFERENCES_SQL = f"""
+WITH c AS (SELECT * FROM {sql.chosen_snapshot()}),
+     d AS (SELECT day, lag(day) OVER (ORDER BY day) AS before FROM (SELECT DISTINCT extract_date AS day FROM wo_snapshot)),
+     a AS (SELECT d.day, c.* FROM d JOIN c ON c.extract_date = d.day WHERE before IS NOT NULL),
+     b AS (SELECT d.day, c.* FROM d JOIN c ON c.extract_date = d.before),
+     f AS (SELECT coalesce(a.day, b.day) AS extract_date, coalesce(a.wonum, b.wonum) AS wonum, coalesce(a.siteid, b.siteid) AS siteid,
+                  CASE WHEN b.day IS NULL THEN 'added' WHEN a.day IS NULL THEN 'removed' ELSE 'changed' END AS change,
+                  CASE WHEN a.day IS NOT NULL AND b.day IS NOT NULL THEN concat_ws(',',
+                  {", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _COMPARED)}) END AS changed_columns
+           FROM a FULL JOIN b ON a.day = b.day AND a.wonum = b.wonum AND a.siteid = b.siteid)
+SELECT * FROM f WHERE changed_columns IS NULL OR changed_columns != ''
+"""

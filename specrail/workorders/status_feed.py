@@ -6,7 +6,7 @@ import os
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -15,10 +15,19 @@ from specrail.functions.times import wall_clock_micros
 from specrail.operators.columns import bulk_rename, drop_columns
 from specrail.operators.dedup import first_delivery
 from specrail.operators.joins import join_with_hot_keys
-from specrail.operators.profile import approx_distinct_by, column_profile, preview, quantiles_by, row_counts
+from specrail.operators.profile import (
+    approx_distinct_by,
+    column_profile,
+    frequent_keys,
+    preview,
+    quantiles_by,
+    row_counts,
+    time_layout_shares,
+)
 from specrail.operators.quality import split_by_reasons, status_feed_checks
 from specrail.plans.job import load_spec, run_job
 from specrail.session import fresh_dir
+from specrail.sinks.clustered import read_with_file_number, write_clustered
 from specrail.sinks.writers import write_target
 from specrail.sources.readers import LINE_BREAKS, read_csv
 from specrail.workorders.snapshots import latest_extract_rows
@@ -265,6 +274,38 @@ def first_page(spark: SparkSession, root: str) -> DataFrame:
     return preview(feed(spark, root), ["wostatusid", "loaded_at"], 20)
 
 
+def clustered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the feed so that a work order or an arrival time lies in few files; each row with its file's number."""
+    path = fresh_dir(spark, "clustered_feed")
+    write_clustered(feed(spark, root), path, "wonum", "loaded_at")
+    return read_with_file_number(spark, path).select("wostatusid", "wonum", "loaded_at", "file")
+
+
+def site_samples(spark: SparkSession, root: str, rows: int = 100, seed: str = "S1") -> DataFrame:
+    """A repeatable sample of each site's status changes: those with the smallest hashes of seed and id.
+
+    Tasks keep only their own smallest draws of a site before the shuffle.
+    """
+    draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("wostatusid").cast("string")), 256)
+    drawn = deduplicated_feed(spark, root).select(site_code().alias("site_code"), draw.alias("draw"), "*")
+    place = F.row_number().over(Window.partitionBy("site_code").orderBy("draw"))
+    return drawn.withColumn("_place", place).filter(F.col("_place") <= rows).drop("_place")
+
+
+def heavy_work_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The work orders that hold more than 1 % of a table's rows, for each table with work orders."""
+    found = [
+        frequent_keys(table(spark, root, name), ["wonum"]).select(F.lit(name).alias("table_name"), "wonum", "rows", "share")
+        for name in ("wo_status_feed", "wo_snapshot", "labor_txn")
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def time_layouts_of_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The time layouts found in each text column, to choose a parsing pattern by."""
+    return reduce(DataFrame.unionByName, [time_layout_shares(table(spark, root, name), name) for name in TABLES])
+
+
 def table_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Rows in every ingestion table."""
     return row_counts({name: table(spark, root, name) for name in TABLES})
@@ -400,3 +441,14 @@ WITH u AS (SELECT upper(trim(status)) AS status, {sql.local_to('UTC', sql.parse(
            FROM {sql.dedup_feed()} WHERE status IS NOT NULL)
 SELECT date_trunc('hour', t) AS hour_start, status, count(*) AS changes FROM u WHERE t IS NOT NULL GROUP BY ALL
 """
+
+SITE_SAMPLES_SQL = f"""
+SELECT upper(trim(siteid)) AS site_code, sha256('S1:' || wostatusid) AS draw, * FROM {sql.dedup_feed()}
+QUALIFY row_number() OVER (PARTITION BY site_code ORDER BY draw) <= 100
+"""
+
+HEAVY_WORK_ORDERS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, wonum, count(*) AS rows, count(*) / (SELECT count(*) FROM {t}) AS share
+FROM {t} GROUP BY wonum HAVING wonum IS NOT NULL AND count(*) * 100 > (SELECT count(*) FROM {t})"""
+    for t in ("wo_status_feed", "wo_snapshot", "labor_txn")
+)

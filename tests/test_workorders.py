@@ -86,6 +86,12 @@ CASES = [
     (timelines.status_durations, timelines.STATUS_DURATIONS_SQL),
     (timelines.status_at_work, timelines.STATUS_AT_WORK_SQL),
     (timelines.source_reconciliation, timelines.SOURCE_RECONCILIATION_SQL),
+    (timelines.site_changes_during_work, timelines.SITE_CHANGES_DURING_WORK_SQL),
+    (timelines.change_bursts, timelines.CHANGE_BURSTS_SQL),
+    (timelines.backlog_by_day, timelines.BACKLOG_BY_DAY_SQL),
+    (snapshots.extract_differences, snapshots.EXTRACT_DIFFERENCES_SQL),
+    (status_feed.site_samples, status_feed.SITE_SAMPLES_SQL),
+    (status_feed.heavy_work_orders, status_feed.HEAVY_WORK_ORDERS_SQL),
 ]
 
 
