@@ -18,7 +18,10 @@ from specrail.operators.dedup import best_rows, pick_one_per_key
 
 @dataclass
 class Batch:
-    """One batch of an input: its id (text), its value in the batch column, its rows."""
+    """One batch of an input: its id, its value in the batch column, its rows.
+
+    Loads compare ids as text to tell which batch is earlier, as fits dates.
+    """
 
     id: str
     value: Any

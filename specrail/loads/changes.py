@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specrail.functions.checksum import row_checksum
-from specrail.loads.batches import Batch, chosen_rows, no_null_key
+from specrail.loads.batches import Batch, choose_rows, chosen_rows, no_null_key
+from specrail.loads.targets import CHECKSUM, changed_rows, data_path, pending, quarantine_path
 from specrail.operators.filters import filter_compound
-from specrail.sinks.commits import AppendTable, write_part
-
-CHECKSUM = "row_checksum"
+from specrail.sinks.batches import BATCH, read_batches, write_batch
 
 
 def label_changes(
@@ -45,57 +44,50 @@ def incremental_checksum_load(
     columns: Sequence[str],
     stamp: str = "load_date",
     max_batches: int | None = None,
-) -> AppendTable:
-    """Append each batch's new and changed rows, stamped with the batch value.
+) -> DataFrame | None:
+    """Append each batch's new and changed rows, stamped with the batch value; returns the target.
 
-    Each row is stored with its checksum (column ``row_checksum``), so before a
-    batch only keys, stamps and checksums of the target are read back. Stored
-    rows are never rewritten. A batch already committed is skipped, and re-sending the same
-    rows as a new batch appends nothing, because they are unchanged.
+    Each row is stored with its checksum, so a batch reads back only keys and checksums. Stored rows
+    are never rewritten. Re-sending the same rows as a new batch appends nothing, because they are unchanged.
     """
-    table = AppendTable(spark, root)
-    done = table.log.done()
-    todo = [b for b in batches if b.id not in done]
-    if max_batches is not None:
-        todo = todo[:max_batches]
-    for batch in todo:
+    path = data_path(root)
+    for batch in pending(spark, batches, path, max_batches):
         with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
-            rows = chosen.withColumn(CHECKSUM, row_checksum(*columns, schema=chosen.schema))
-            stored = table.read()
-            if stored is not None:
-                latest = stored.groupBy(*keys).agg(F.max_by(CHECKSUM, stamp).alias("_stored"))
-                rows = rows.join(latest, list(keys), "left").filter(~F.col(CHECKSUM).eqNullSafe(F.col("_stored")))
-            rows = rows.select(*chosen.columns, F.lit(batch.value).alias(stamp), CHECKSUM)
-            paths = {"data": table.log.new_folder(batch.id), "quarantine": table.log.new_folder(batch.id, "quarantine")}
-            schemas = {"data": write_part(rows, paths["data"]), "quarantine": write_part(quarantine, paths["quarantine"])}
-            table.log.commit(batch.id, paths, schemas)
-    return table
+            rows = changed_rows(chosen, read_batches(spark, path, batch.id), keys, columns)
+            write_batch(quarantine, quarantine_path(root), batch.id)
+            write_batch(rows.select(*chosen.columns, F.lit(batch.value).alias(stamp), CHECKSUM), path, batch.id)
+    return appended_table(spark, root)
+
+
+def appended_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every row that an incremental load has appended."""
+    stored = read_batches(spark, data_path(root))
+    return None if stored is None else stored.drop(BATCH, CHECKSUM)
 
 
 def incremental_condition_load(
     spark: SparkSession,
-    rows: DataFrame,
+    batches: Sequence[Batch],
     root: str,
-    batch_id: str,
     condition: str,
     params: Mapping[str, Any],
     keys: Sequence[str],
+    order: str | None = None,
     stamp: str = "load_date",
-    stamp_value: Any = None,
-) -> AppendTable:
-    """Append the distinct rows a parameterised condition selects, once per batch id.
+) -> DataFrame | None:
+    """Append the distinct rows of each batch that a parameterised condition selects; returns the target.
 
-    Rows with a null key column are quarantined instead of loaded. Running the
-    same batch id again adds nothing.
+    With ``order``, a key's latest selected row is loaded, and none if different rows are the latest. Rows that have
+    a null key column, or lose in this way, are quarantined.
     """
-    table = AppendTable(spark, root)
-    if batch_id in table.log.done():
-        return table
-    picked = filter_compound(rows, condition, params).distinct()
-    has_key = no_null_key(keys)
-    loaded = picked.filter(has_key).withColumn(stamp, F.lit(stamp_value))
-    quarantine = picked.filter(~has_key).withColumn("reason", F.lit("null_key"))
-    paths = {"data": table.log.new_folder(batch_id), "quarantine": table.log.new_folder(batch_id, "quarantine")}
-    schemas = {"data": write_part(loaded, paths["data"]), "quarantine": write_part(quarantine, paths["quarantine"])}
-    table.log.commit(batch_id, paths, schemas)
-    return table
+    path = data_path(root)
+    for batch in pending(spark, batches, path):
+        picked = filter_compound(batch.rows, condition, params).distinct()
+        if order:
+            loaded, quarantine = choose_rows(picked, keys, order)
+        else:
+            loaded = picked.filter(no_null_key(keys))
+            quarantine = picked.filter(~no_null_key(keys)).withColumn("reason", F.lit("null_key"))
+        write_batch(quarantine, quarantine_path(root), batch.id)
+        write_batch(loaded.withColumn(stamp, F.lit(batch.value)), path, batch.id)
+    return appended_table(spark, root)

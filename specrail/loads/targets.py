@@ -1,18 +1,17 @@
 """Batch loads into stored targets.
 
-Each loader takes ordered batches and a target root. A batch already in the
-target's commit log is skipped, so a stopped run can simply be started again: it
-skips the finished batches, redoes the one that was interrupted (in a new
-folder) and carries on. Every batch also commits its quarantined rows.
+Each loader takes batches in the order of their ids and a target root. ``<root>/data`` holds the
+table and ``<root>/quarantine`` the rejected rows, both in one partition per batch. A batch is compared
+with earlier ones only, so loading it again gives the same rows. A batch that is already loaded is
+skipped; a stopped run can simply be started again.
 
 * ``full_load``: each batch replaces the whole target.
 * ``scd1_load``: incoming rows replace their key; other keys stay.
 * ``scd2_load``: a changed key closes its open version and opens a new one.
 * ``surrogate_key_load``: a key map that only ever gains keys.
 
-All but the full load write only what a batch brings: which row of a key counts,
-and when a version ends, is worked out when the table is read. Tables of many
-parts are written anew as one from time to time.
+All but the full load write only what a batch brings: which row of a key counts, and when a version
+ends, is worked out when the table is read.
 """
 
 from __future__ import annotations
@@ -24,24 +23,49 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from specrail.functions.checksum import row_checksum
 from specrail.loads.batches import Batch, chosen_rows, no_null_key
 from specrail.loads.keys import number_keys
-from specrail.sinks.commits import MOST_PARTS, AppendTable, KeyedTable, VersionedTable, write_part
+from specrail.sinks.batches import BATCH, LOADED, WITHDRAWN, loaded_batches, read_batches, write_batch, write_batches
+from specrail.sinks.writers import write_target
 
+#: Checksum of the columns by which a stored row is compared with later ones.
+CHECKSUM = "row_checksum"
+#: Ending of the columns that name the folders of a partitioned full load.
+FOLDER = "_folder"
 
-def _pending(table, batches: Sequence[Batch], max_batches: int | None) -> list[Batch]:
-    done = table.log.done()
-    todo = [b for b in batches if b.id not in done]
-    return todo if max_batches is None else todo[:max_batches]
 
+def data_path(root: str) -> str:
+    return f"{root}/data"
 
-def _commit(table, batch: Batch, parts: dict[str, DataFrame], partition_by=None, info=None) -> None:
-    paths, schemas = {}, {}
-    for name, df in parts.items():
-        path = table.log.new_folder(batch.id, name)
-        schemas[name] = write_part(df, path, tuple((partition_by or {}).get(name, ())))
-        paths[name] = path
-    table.log.commit(batch.id, paths, schemas, info)
+
+def quarantine_path(root: str) -> str:
+    return f"{root}/quarantine"
+
+
+def pending(spark: SparkSession, batches: Sequence[Batch], path: str, most: int | None = None) -> list[Batch]:
+    """The batches that are not yet loaded, at most ``most`` of them."""
+    done = loaded_batches(spark, path)
+    return [b for b in batches if b.id not in done][:most]
+
+
+def latest_checksums(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For the keys of ``rows``, the checksum (``_stored``) that was stored last.
+
+    Only keys, batches and checksums are read. Rows of other keys are dropped before the aggregation; Spark
+    does so without moving the stored rows if ``rows`` is small.
+    """
+    wanted = stored.select(*keys, BATCH, CHECKSUM).join(rows.select(*keys), list(keys), "left_semi")
+    return wanted.groupBy(*keys).agg(F.max_by(CHECKSUM, BATCH).alias("_stored"))
+
+
+def changed_rows(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``rows`` that are new or differ in ``columns`` from the row stored last, with their checksum."""
+    summed = rows.withColumn(CHECKSUM, row_checksum(*columns, schema=rows.schema))
+    if stored is None:
+        return summed
+    known = summed.join(latest_checksums(stored, rows, keys), list(keys), "left")
+    return known.filter(~F.col(CHECKSUM).eqNullSafe(F.col("_stored"))).select(*summed.columns)
 
 
 def full_load(
@@ -52,37 +76,55 @@ def full_load(
     order: str,
     partition_by: Sequence[str] = (),
     max_batches: int | None = None,
-) -> VersionedTable:
-    """Each batch becomes the whole target (stale partitions disappear with the old version)."""
-    table = VersionedTable(spark, root)
-    for batch in _pending(table, batches, max_batches):
+) -> DataFrame | None:
+    """Each batch becomes the whole target; returns the target.
+
+    Folders are named by copies of the ``partition_by`` columns. A folder's name cannot tell an empty text
+    from null, so the values themselves stay in the files.
+    """
+    for batch in pending(spark, batches, quarantine_path(root), max_batches):
         with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
-            _commit(table, batch, {"data": chosen, "quarantine": quarantine}, {"data": tuple(partition_by)})
-    return table
+            placed = chosen.select("*", *[F.col(f"`{c}`").alias(c + FOLDER) for c in partition_by])
+            write_target(placed, "parquet", data_path(root), "replace", [c + FOLDER for c in partition_by], "static")
+            write_batch(quarantine, quarantine_path(root), batch.id)
+    return full_table(spark, root)
+
+
+def full_table(spark: SparkSession, root: str) -> DataFrame:
+    """The target of :func:`full_load` as the last batch left it."""
+    stored = spark.read.parquet(data_path(root))
+    return stored.select(*[f"`{c}`" for c in stored.columns if not c.endswith(FOLDER)])
 
 
 def scd1_load(
-    spark: SparkSession,
-    batches: Sequence[Batch],
-    root: str,
-    keys: Sequence[str],
-    order: str,
-    max_batches: int | None = None,
-) -> KeyedTable:
-    """Type 1 upsert: each batch appends its chosen rows, which count from its commit on."""
-    table = KeyedTable(spark, root, keys)
-    for batch in _pending(table, batches, max_batches):
+    spark: SparkSession, batches: Sequence[Batch], root: str, keys: Sequence[str], order: str, max_batches: int | None = None
+) -> DataFrame | None:
+    """Type 1 upsert: each batch adds its chosen rows, which then count for their keys; returns the target."""
+    for batch in pending(spark, batches, data_path(root), max_batches):
         with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
-            _commit(table, batch, {"data": table.numbered(chosen), "quarantine": quarantine})
-        if table.parts() > MOST_PARTS:
-            table.compact(table.newest)
-    return table
+            write_batch(quarantine, quarantine_path(root), batch.id)
+            write_batch(chosen, data_path(root), batch.id)
+    return scd1_table(spark, root, keys)
+
+
+def scd1_table(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame | None:
+    """One row per key: the one that the last batch with that key brought."""
+    stored = read_batches(spark, data_path(root))
+    if stored is None:
+        return None
+    columns = [c for c in stored.columns if c != BATCH]
+    last = F.max_by(F.struct(*[F.col(f"`{c}`") for c in columns if c not in keys]), BATCH).alias("_row")
+    return stored.groupBy(*keys).agg(last).select(*keys, "_row.*").select(*columns)
 
 
 def _midnight(value: dt.date) -> Column:
     return F.lit(dt.date(value.year, value.month, value.day)).cast("timestamp_ntz")
 
 
+def _last_key(stored: DataFrame | None, surrogate: str) -> int:
+    return 0 if stored is None else int(stored.agg(F.max(surrogate)).first()[0] or 0)
+
+
 def scd2_load(
     spark: SparkSession,
     batches: Sequence[Batch],
@@ -93,8 +135,8 @@ def scd2_load(
     carried: Sequence[str] = (),
     max_batches: int | None = None,
     surrogate: str = "sk",
-) -> AppendTable:
-    """Type 2 history, read with :func:`scd2_history`.
+) -> DataFrame | None:
+    """Type 2 history; returns the table as :func:`scd2_history` reads it.
 
     A version opens for a key that has none, or whose latest version differs in
     a ``tracked`` column (nulls compare equal). ``valid_from`` is midnight of the
@@ -102,39 +144,36 @@ def scd2_load(
     time) come from the opening row but do not open versions. Each version gets
     a ``surrogate`` key once.
     """
-    table = AppendTable(spark, root)
-    cols = [*keys, *tracked, *carried]
-    for batch in _pending(table, batches, max_batches):
+    path = data_path(root)
+    for batch in pending(spark, batches, path, max_batches):
+        earlier = read_batches(spark, path, batch.id)
         with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
-            opened, stored = chosen.select(*cols), table.read()
-            if stored is not None:
-                latest = F.max_by(F.struct(*tracked), F.struct("valid_from", surrogate)).alias("_latest")
-                same = F.struct(*tracked).eqNullSafe(F.col("_latest"))
-                opened = opened.join(stored.groupBy(*keys).agg(latest), list(keys), "left").filter(~same).select(*cols)
+            opened = changed_rows(chosen.select(*keys, *tracked, *carried), earlier, keys, tracked)
             opened = opened.persist(StorageLevel.MEMORY_AND_DISK)
-            numbered, last = number_keys(opened, keys, int(table.info().get("max_sk", 0)), surrogate)
-            versions = numbered.select(surrogate, *cols, _midnight(batch.value).alias("valid_from"))
-            _commit(table, batch, {"data": versions, "quarantine": quarantine}, info={"max_sk": last})
+            numbered, _ = number_keys(opened, keys, _last_key(earlier, surrogate), surrogate)
+            write_batch(quarantine, quarantine_path(root), batch.id)
+            versions = numbered.select(surrogate, *keys, *tracked, *carried, _midnight(batch.value).alias("valid_from"), CHECKSUM)
+            write_batch(versions, path, batch.id)
             opened.unpersist()
-        if table.parts() > MOST_PARTS:
-            table.compact(lambda versions: versions)
-    return table
+    return scd2_history(spark, root, keys, surrogate)
 
 
-def scd2_history(table: AppendTable, keys: Sequence[str], surrogate: str = "sk") -> DataFrame | None:
+def scd2_history(spark: SparkSession, root: str, keys: Sequence[str], surrogate: str = "sk") -> DataFrame | None:
     """Every version with ``valid_to``, the start of its key's next one (null while open), and ``is_current``.
 
     A key has at most one version per batch, which bounds what the window gathers.
     """
-    stored = table.read()
+    stored = read_batches(spark, data_path(root))
     if stored is None:
         return None
     following = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from", surrogate))
-    return stored.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull())
+    versions = stored.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull())
+    return versions.drop(BATCH, CHECKSUM)
 
 
-def withdraw_batch(
-    table: AppendTable,
+def correct_history(
+    spark: SparkSession,
+    root: str,
     value: dt.date,
     chosen: DataFrame,
     batch: str,
@@ -142,35 +181,38 @@ def withdraw_batch(
     tracked: Sequence[str],
     carried: Sequence[str] = (),
     surrogate: str = "sk",
+    touched: DataFrame | None = None,
 ) -> None:
-    """Take the batch ``value`` out of a type 2 history, as if it had never come.
-
-    ``chosen`` holds the loaded row of each key in each batch, with the batch value in column
-    ``batch``. Only keys that the withdrawn batch holds are worked out anew. Versions that start
-    when they did keep their surrogate key, others get an unused one. The corrected history
-    replaces the old one when it is complete.
+    """Work a type 2 history out again from the batch ``value`` on, after that batch was withdrawn or corrected.
+
+    ``chosen`` holds the row to load for each key in each batch that counts, with the batch value (whose text is
+    the batch's id) in column ``batch``. Without rows of ``value`` that batch is withdrawn; it can be delivered again
+    later, with its rows in ``chosen``. ``touched`` holds the keys that the batch had or has now, by default those in
+    ``chosen``. Other keys' versions stay as they are, and batches before ``value`` are not written. Versions that
+    start when they did keep their surrogate key, others get an unused one. All batches change at once, when the
+    corrected ones are complete.
     """
-    cols = [*keys, *tracked, *carried]
-    touched = chosen.filter(F.col(batch) == F.lit(value)).select(*keys)
-    others = chosen.filter(F.col(batch) != F.lit(value)).join(touched, list(keys), "left_semi")
-    before = F.lag(F.struct(*tracked)).over(Window.partitionBy(*keys).orderBy(batch))
+    path, first = data_path(root), str(value)
+    stored = read_batches(spark, path)
+    now = chosen.filter(F.col(batch) == F.lit(value))
+    touched = (now if touched is None else touched).select(*keys).distinct()
+    before = F.lag(CHECKSUM).over(Window.partitionBy(*keys).orderBy(batch))
+    mine = chosen.join(touched, list(keys), "left_semi")
     opened = (
-        others.withColumn("_before", before)
-        .filter(~F.struct(*tracked).eqNullSafe(F.col("_before")))
-        .select(*cols, F.col(batch).cast("timestamp_ntz").alias("valid_from"))
+        mine.withColumn(CHECKSUM, row_checksum(*tracked, schema=chosen.schema))
+        .withColumn("_before", before)
+        .filter(~F.col(CHECKSUM).eqNullSafe(F.col("_before")) & (F.col(batch) >= F.lit(value)))
+        .select(*keys, *tracked, *carried, F.col(batch).cast("timestamp_ntz").alias("valid_from"), CHECKSUM, F.col(batch).cast("string").alias(BATCH))
     )
-    stored = table.read()
-    known = stored.select(surrogate, *keys, "valid_from")
-    placed = opened.join(known, [*keys, "valid_from"], "left").persist(StorageLevel.MEMORY_AND_DISK)
+    placed = opened.join(stored.select(surrogate, *keys, "valid_from"), [*keys, "valid_from"], "left").persist(StorageLevel.MEMORY_AND_DISK)
     fresh = placed.filter(F.col(surrogate).isNull()).drop(surrogate)
-    numbered, last = number_keys(fresh, [*keys, "valid_from"], int(table.info().get("max_sk", 0)), surrogate)
+    numbered, _ = number_keys(fresh, [*keys, "valid_from"], _last_key(stored, surrogate), surrogate)
+    later = stored.filter(F.col(BATCH) >= first)
     corrected = (
-        stored.join(touched, list(keys), "left_anti")
-        .unionByName(placed.filter(F.col(surrogate).isNotNull()))
-        .unionByName(numbered)
-        .select(*stored.columns)
+        later.join(touched, list(keys), "left_anti").unionByName(placed.filter(F.col(surrogate).isNotNull())).unionByName(numbered)
     )
-    table.replace(corrected, f"without-{value}-{len(table.log.entries())}", {"max_sk": last})
+    states = {b: LOADED for b in loaded_batches(spark, path) if b >= first}
+    write_batches(corrected.select(*stored.columns), path, {**states, first: WITHDRAWN if now.isEmpty() else LOADED})
     placed.unpersist()
 
 
@@ -181,23 +223,19 @@ def surrogate_key_load(
     keys: Sequence[str],
     first_seen: str = "first_seen",
     max_batches: int | None = None,
-) -> AppendTable:
-    """A key map: every key ever seen, its first batch value and a stable ``sk``.
+) -> DataFrame | None:
+    """A key map: every key ever seen, its first batch value and a stable ``sk``; returns the map.
 
-    Keys first seen in a later batch get larger keys than all earlier ones;
-    existing entries never change, since the map only grows by appended parts.
+    Keys first seen in a later batch get larger keys than all earlier ones, and existing entries never change.
     """
-    table = AppendTable(spark, root)
-    for batch in _pending(table, batches, max_batches):
+    path = data_path(root)
+    for batch in pending(spark, batches, path, max_batches):
         seen = batch.rows.filter(no_null_key(keys)).select(*keys).distinct()
-        known = table.read()
+        known = read_batches(spark, path, batch.id)
         new = seen if known is None else seen.join(known.select(*keys), list(keys), "left_anti")
-        max_sk = int(table.info().get("max_sk", 0))
-        new = new.cache()
-        numbered, top = number_keys(new, keys, max_sk)
-        numbered = numbered.select(*keys, F.lit(batch.value).alias(first_seen), "sk")
-        path = table.log.new_folder(batch.id)
-        schema = write_part(numbered, path)
-        table.log.commit(batch.id, {"data": path}, {"data": schema}, {"max_sk": top})
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        numbered, _ = number_keys(new, keys, _last_key(known, "sk"))
+        write_batch(numbered.select(*keys, F.lit(batch.value).alias(first_seen), "sk"), path, batch.id)
         new.unpersist()
-    return table
+    stored = read_batches(spark, path)
+    return None if stored is None else stored.drop(BATCH)

@@ -44,29 +44,45 @@ def filter_compare(df: DataFrame, column: str, operator: str, value: Any) -> Dat
     return df.filter(_COMPARISONS[operator](left, value if not isinstance(value, str) else F.lit(value)))
 
 
-_PARAMETER = re.compile(r"'\$\$(\w+)\$\$'|\$\$(\w+)\$\$|(?<![:\w]):([A-Za-z_]\w*)")
+_QUOTED = r"'(?:[^']|'')*'"
+_PARAMETER = re.compile(rf"({_QUOTED})|\$\$(\w+)\$\$|(?<![:\w]):([A-Za-z_]\w*)")
+_NAMED = re.compile(r"\$\$(\w+)\$\$")
 
 
-def filter_compound(df: DataFrame, expression: str, params: Mapping[str, Any] | None = None) -> DataFrame:
-    """Keep rows matching a Spark SQL predicate, such as ``score > 20 AND approved = 'Y'``.
+def bound_parameters(expression: str, params: Mapping[str, Any]) -> tuple[str, dict[str, Any]]:
+    """Replace run parameters in a predicate by markers; return it with the values to bind.
 
-    With ``params`` the predicate may name run parameters, as ``$$NAME$$`` or ``:NAME``. Their
-    values are bound, never pasted into the text.
+    Parameters are written ``$$NAME$$`` or ``:NAME``. Within quoted text, ``$$NAME$$`` stands for the value as
+    text. One without a value is an error.
     """
-    if not params:
-        return df.filter(F.expr(expression))
     used = {}
 
-    def marker(match: re.Match) -> str:
-        name = next(filter(None, match.groups()))
-        if name not in params:
-            if match.group(0).startswith(":"):
-                return match.group(0)
+    def marker(name: str) -> str:
+        if params.get(name) is None:
             raise ValueError(f"run parameter {name!r} is not set")
         used[name] = params[name]
         return f":{name}"
 
-    condition = _PARAMETER.sub(marker, expression)
+    def replaced(match: re.Match) -> str:
+        quoted, name, short = match.groups()
+        if quoted is None:
+            return marker(name) if name else marker(short) if short in params else match.group(0)
+        parts = _NAMED.split(quoted[1:-1])
+        if len(parts) == 3 and not parts[0] and not parts[2]:
+            return marker(parts[1])
+        texts = [f"string({marker(part)})" if i % 2 else f"'{part}'" for i, part in enumerate(parts)]
+        return texts[0] if len(texts) == 1 else f"concat({', '.join(texts)})"
+
+    return _PARAMETER.sub(replaced, expression), used
+
+
+def filter_compound(df: DataFrame, expression: str, params: Mapping[str, Any] | None = None) -> DataFrame:
+    """Keep rows matching a Spark SQL predicate, such as ``score > 20 AND approved = 'Y'``.
+
+    With ``params`` the predicate may name run parameters, see :func:`bound_parameters`. Their values are
+    bound, never pasted into the text.
+    """
+    condition, used = bound_parameters(expression, params) if params else (expression, {})
     if not used:
         return df.filter(F.expr(expression))
     condition = condition.replace("{", "{{").replace("}", "}}")

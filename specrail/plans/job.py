@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specrail.operators.columns import partition_column_copy, select_columns
 from specrail.operators.joins import join_frames, join_type
-from specrail.plans.loads import check_load, run_load
+from specrail.plans.loads import check_load, check_parameters, run_load
 from specrail.plans.steps import apply_step, check_step
 from specrail.sinks.writers import write_mode, write_target
 from specrail.sources.readers import read_source
@@ -136,13 +136,17 @@ def read_sources(spark: SparkSession, spec: Mapping[str, Any], input_root: str)
 
 
 def apply_steps(
-    frames: dict[str, DataFrame], steps: Sequence[Mapping[str, Any]], params: Mapping[str, Any]
+    frames: dict[str, DataFrame],
+    steps: Sequence[Mapping[str, Any]],
+    params: Mapping[str, Any],
+    keep: Mapping[int, list[DataFrame]] | None = None,
 ) -> dict[str, DataFrame]:
-    """Apply steps in run order to the named frames."""
+    """Apply steps in run order to the named frames; results of the steps numbered in ``keep`` are added to it."""
     out = dict(frames)
-    for step in order_steps(steps):
+    for number, step in enumerate(order_steps(steps)):
+        result = step.get("result", step.get("frame"))
         if step["op"] == "join":
-            out[step["result"]] = join_frames(
+            out[result] = join_frames(
                 out[step["left"]],
                 out[step["right"]],
                 [tuple(p) if not isinstance(p, str) else p for p in step.get("on", [])],
@@ -151,23 +155,30 @@ def apply_steps(
                 step.get("suffix", "_right"),
             )
         else:
-            out[step.get("result", step["frame"])] = apply_step(out[step["frame"]], step, params)
+            out[result] = apply_step(out[step["frame"]], step, params)
+        if number in (keep or {}):
+            keep[number].append(out[result])
     return out
 
 
-def shared_sources(spec: Mapping[str, Any]) -> set[str]:
-    """Sources from which targets of different frames are derived (so they are read once and kept)."""
-    origin = {name: {name} for name in spec["sources"]}
+def shared_steps(spec: Mapping[str, Any]) -> set[int]:
+    """Numbers, in run order, of the steps whose result is the last that several targets have in common.
+
+    Sources are not among them: each target reads only the columns and rows it needs from those.
+    """
+    latest: dict[str, int | None] = dict.fromkeys(spec["sources"])
+    inputs: list[list[int | None]] = []
     for step in order_steps(spec.get("steps", [])):
-        if step["op"] == "join":
-            origin[step["result"]] = origin[step["left"]] | origin[step["right"]]
-        else:
-            origin[step.get("result", step["frame"])] = set(origin[step["frame"]])
+        inputs.append([latest[n] for n in ([step["left"], step["right"]] if step["op"] == "join" else [step["frame"]])])
+        latest[step.get("result", step.get("frame"))] = len(inputs) - 1
     mapping = spec.get("mapping")
     if mapping:
-        origin[mapping.get("result", mapping["frame"])] = set(origin[mapping["frame"]])
-    uses = Counter(s for frame in {t["frame"] for t in spec["targets"].values()} for s in origin[frame])
-    return {s for s, n in uses.items() if n > 1}
+        latest[mapping.get("result", mapping["frame"])] = latest[mapping["frame"]]
+    uses = Counter(latest[t["frame"]] for t in spec["targets"].values())
+    for number in reversed(range(len(inputs))):
+        if uses[number]:
+            uses.update(inputs[number])
+    return {n for n, times in uses.items() if n is not None and times > 1}
 
 
 def prepare_target(df: DataFrame, target: Mapping[str, Any]) -> DataFrame:
@@ -188,22 +199,20 @@ def run_job(
 ) -> dict[str, int]:
     """Run a job description; return the rows written per target.
 
-    A frame that feeds several targets is persisted, so the source is read
-    once for all of them.
+    The last frame that several targets have in common is persisted, so the steps up to it run once.
     """
     from specrail.plans.mapping import apply_mapping
 
     validate_spec(spec)
     params = dict(spec.get("params", {}), **(params or {}))
     sources = read_sources(spark, spec, input_root)
-    shared = {s: sources[s].persist(StorageLevel.MEMORY_AND_DISK) for s in shared_sources(spec)}
-    sources.update(shared)
-    frames = apply_steps(sources, spec.get("steps", []), params)
+    kept = {n: [] for n in shared_steps(spec)}
+    frames = apply_steps(sources, spec.get("steps", []), params, kept)
+    shared = [df.persist(StorageLevel.MEMORY_AND_DISK) for found in kept.values() for df in found]
     if spec.get("mapping"):
         frames = apply_mapping(spark, spec["mapping"], frames, input_root)
-    for frame, uses in Counter(t["frame"] for t in spec["targets"].values()).items():
-        if uses > 1 and frame not in shared:
-            shared[frame] = frames[frame] = frames[frame].persist(StorageLevel.MEMORY_AND_DISK)
+    for target in spec["targets"].values():
+        check_parameters(target.get("load", {}), params)
     written = {}
     try:
         for tname, tgt in spec["targets"].items():
@@ -228,6 +237,6 @@ def run_job(
                 options=tgt.get("options"),
             )
     finally:
-        for df in shared.values():
+        for df in shared:
             df.unpersist()
     return written

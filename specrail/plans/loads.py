@@ -5,9 +5,11 @@ A target's ``load`` block says how one run changes the stored table::
     {"type": "SCD2", "keys": ["customer_bkey"], "order": "changedate", "batch": "EXTRACT_DATE",
      "checksum_columns": ["wonum", "siteid", "status"], "surrogate_key": "sur_customer_bkey"}
 
-``type`` is ``FULL`` (replace the table), ``DELTA`` (append new and changed rows), ``SCD1`` (replace
-the row of each key) or ``SCD2`` (keep every version). ``batch`` names the run parameter that holds the
-run's date; a date that is already loaded is skipped. ``order`` decides which row of a key counts.
+``type`` is ``FULL`` (replace the table), ``DELTA`` (append some rows), ``SCD1`` (replace the row of each
+key) or ``SCD2`` (keep every version). ``batch`` names the run parameter that holds the run's date; a date
+that is already loaded is skipped. ``order`` decides which row of a key counts. A ``DELTA`` appends rows
+that are new or differ in ``checksum_columns``, or, with ``"change_type": "condition"``, those that meet
+``change_condition``, a predicate in which ``$$NAME$$`` stands for a run parameter.
 """
 
 from __future__ import annotations
@@ -17,11 +19,22 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from specrail.loads.batches import Batch
-from specrail.loads.changes import CHECKSUM, incremental_checksum_load
-from specrail.loads.targets import full_load, scd1_load, scd2_history, scd2_load
-from specrail.sinks.commits import AppendTable, CommitLog, KeyedTable, VersionedTable
+from specrail.loads.changes import appended_table, incremental_checksum_load, incremental_condition_load
+from specrail.loads.targets import (
+    data_path,
+    full_load,
+    full_table,
+    quarantine_path,
+    scd1_load,
+    scd1_table,
+    scd2_history,
+    scd2_load,
+)
+from specrail.operators.filters import bound_parameters
+from specrail.sinks.batches import BATCH, loaded_batches, read_batches
 
 _NEEDED = {
     "FULL": ("keys", "order", "batch"),
@@ -31,27 +44,42 @@ _NEEDED = {
 }
 
 
+def _by_condition(load: Mapping[str, Any]) -> bool:
+    return str(load.get("change_type", "checksum")).lower() == "condition"
+
+
 def check_load(load: Mapping[str, Any], where: str) -> None:
     """Raise ``ValueError`` naming the target when its load type or settings are wrong."""
     kind = str(load.get("type")).upper()
     if kind not in _NEEDED:
         raise ValueError(f"{where} has unknown load type {load.get('type')!r}")
-    missing = [n for n in _NEEDED[kind] if not load.get(n)]
+    if str(load.get("change_type", "checksum")).lower() not in ("checksum", "condition"):
+        raise ValueError(f"{where} has unknown change type {load['change_type']!r}")
+    needed = ("keys", "order", "batch", "change_condition") if kind == "DELTA" and _by_condition(load) else _NEEDED[kind]
+    missing = [n for n in needed if not load.get(n)]
     if missing:
         raise ValueError(f"{where}: load {kind} lacks {missing}")
 
 
+def check_parameters(load: Mapping[str, Any], params: Mapping[str, Any]) -> None:
+    """Raise ``ValueError`` when a load names a run parameter that has no value."""
+    if load and params.get(load["batch"]) is None:
+        raise ValueError(f"run parameter {load['batch']!r} is not set")
+    bound_parameters(load.get("change_condition", ""), params)
+
+
 def run_load(spark: SparkSession, rows: DataFrame, load: Mapping[str, Any], root: str, params: Mapping[str, Any]) -> int:
     """Load ``rows`` as one batch into the table at ``root``; return the rows that the batch wrote."""
-    if load["batch"] not in params:
-        raise ValueError(f"run parameter {load['batch']!r} is not set")
+    check_parameters(load, params)
     date = params[load["batch"]]
     date = dt.date.fromisoformat(date) if isinstance(date, str) else date
     kind, batches, keys, order = load["type"].upper(), [Batch(str(date), date, rows)], load["keys"], load["order"]
-    if str(date) in CommitLog(spark, root).done():
+    if str(date) in loaded_batches(spark, quarantine_path(root) if kind == "FULL" else data_path(root)):
         return 0
     if kind == "FULL":
-        full_load(spark, batches, root, keys, order, load.get("partition_by", ()))
+        return full_load(spark, batches, root, keys, order, load.get("partition_by", ())).count()
+    if kind == "DELTA" and _by_condition(load):
+        incremental_condition_load(spark, batches, root, load["change_condition"], params, keys, order)
     elif kind == "DELTA":
         incremental_checksum_load(spark, batches, root, keys, order, load["checksum_columns"])
     elif kind == "SCD1":
@@ -59,24 +87,21 @@ def run_load(spark: SparkSession, rows: DataFrame, load: Mapping[str, Any], root
     else:
         surrogate = load.get("surrogate_key", "sk")
         scd2_load(spark, batches, root, keys, order, load["checksum_columns"], [order], surrogate=surrogate)
-    return batch_part(spark, root, str(date)).count()
+    return batch_rows(spark, data_path(root), str(date)).count()
 
 
-def batch_part(spark: SparkSession, root: str, batch: str, part: str = "data") -> DataFrame:
-    """What a batch wrote to the table at ``root``: its ``data`` or its ``quarantine``."""
-    entry = next(e for e in CommitLog(spark, root).entries() if e["batch"] == batch)
-    return spark.read.parquet(entry["paths"][part])
+def batch_rows(spark: SparkSession, path: str, batch: str) -> DataFrame:
+    """What one batch wrote to a table of batches."""
+    return read_batches(spark, path).filter(F.col(BATCH) == batch)
 
 
 def loaded_table(spark: SparkSession, load: Mapping[str, Any], root: str) -> DataFrame | None:
     """The table at ``root`` as it stands after its latest load."""
     kind = load["type"].upper()
     if kind == "FULL":
-        return VersionedTable(spark, root).current()
+        return full_table(spark, root)
     if kind == "SCD1":
-        return KeyedTable(spark, root, load["keys"]).current()
-    table = AppendTable(spark, root)
+        return scd1_table(spark, root, load["keys"])
     if kind == "SCD2":
-        return scd2_history(table, load["keys"], load.get("surrogate_key", "sk"))
-    stored = table.read()
-    return None if stored is None else stored.drop(CHECKSUM)
+        return scd2_history(spark, root, load["keys"], load.get("surrogate_key", "sk"))
+    return appended_table(spark, root)

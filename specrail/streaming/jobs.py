@@ -1,10 +1,9 @@
 """Stream jobs: first-delivery dedup, current status, type 1 merge, hourly counts, quarantine.
 
-Each micro-batch appends what it brings to a stored table, under its own id. What a job answers
-is worked out when the table is read, from all parts together. So the answer does not depend on
-how files were spread over micro-batches, on their order, or on how late a row came, and a
-micro-batch that is delivered again changes nothing. When many parts have gathered they are
-written anew as one, with one row per key.
+Each micro-batch writes one partition of every table that the job keeps, under its own id, and a
+micro-batch that is delivered again replaces its own rows. Derived tables are brought up to date for the keys that
+a micro-batch touches; the others are not read. What a job answers does not depend on how files were spread
+over micro-batches, on their order, or on how late a row came.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ import datetime as dt
 import hashlib
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,10 +22,13 @@ from specrail.functions.times import hour_start, parse_wall_clock, to_utc
 from specrail.loads.batches import choose_rows
 from specrail.operators.dedup import best_rows, pick_one_per_key
 from specrail.operators.quality import split_by_reasons, status_feed_checks
-from specrail.sinks.commits import MOST_PARTS, AppendTable, write_part
+from specrail.sinks.batches import BATCH, loaded_batches, read_batches, write_batch
 
 KEY, ARRIVAL = ("wostatusid",), "loaded_at"
 CONFLICT = "_conflict"
+#: How many micro-batches had been taken in when a row was worked out: of a key's rows, the highest counts.
+TURN = "_turn"
+ORDER_KEY = ["wonum", "site_code"]
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -48,30 +51,25 @@ def _batch_id(checkpoint: str, epoch: int) -> str:
     return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{epoch:010d}"
 
 
-def _append(
-    source: DataFrame,
-    target: str,
-    checkpoint: str,
-    stored: Callable[[DataFrame], DataFrame],
-    merged: Callable[[DataFrame], DataFrame],
-    after: Callable[[AppendTable, str], None] | None = None,
-) -> dict:
-    """Append ``stored(batch)`` of each micro-batch; ``merged`` makes many parts one."""
-    table = AppendTable(source.sparkSession, target)
+def _each_batch(source: DataFrame, checkpoint: str, *steps: Callable[[DataFrame, str], None]) -> dict:
+    """Hand each micro-batch and its id to every step in turn."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        bid = _batch_id(checkpoint, epoch)
-        if bid not in table.log.done():
-            path = table.log.new_folder(bid)
-            table.log.commit(bid, {"data": path}, {"data": write_part(stored(batch), path)})
-        if after:
-            after(table, bid)
-        if table.parts() > MOST_PARTS:
-            table.compact(merged)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        for step in steps:
+            step(batch, _batch_id(checkpoint, epoch))
+        batch.unpersist()
 
     return _run(source.writeStream.foreachBatch(handle), checkpoint)
 
 
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of each key that was worked out last."""
+    rest = [c for c in rows.columns if c not in (*keys, BATCH, TURN)]
+    last = F.max_by(F.struct(*rest), F.struct(TURN, BATCH)).alias("_row")
+    return rows.groupBy(*keys).agg(last).select(*keys, "_row.*")
+
+
 # First delivery per status change.
 
 
@@ -83,21 +81,25 @@ def _deliveries(batch: DataFrame) -> DataFrame:
     return rows.select(*[c for c in batch.columns if c != CONFLICT], CONFLICT)
 
 
+def _first(stored: DataFrame) -> DataFrame:
+    return _deliveries(stored.drop(BATCH)).where(~F.col(CONFLICT)).drop(CONFLICT)
+
+
 def first_deliveries(spark: SparkSession, target: str) -> DataFrame | None:
     """The first delivery of each status change in a table that a feed stream keeps."""
-    stored = AppendTable(spark, target).read("data")
-    return None if stored is None else _deliveries(stored).where(~F.col(CONFLICT)).drop(CONFLICT)
+    stored = read_batches(spark, f"{target}/deliveries")
+    return None if stored is None else _first(stored)
+
+
+def _keep_deliveries(target: str) -> Callable[[DataFrame, str], None]:
+    return lambda batch, bid: write_batch(_deliveries(batch), f"{target}/deliveries", bid)
 
 
 def dedup_stream(
     spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> dict:
-    """Keep the first delivery of each status change; read it with :func:`first_deliveries`.
-
-    What is stored is bounded by the number of status changes, not of deliveries.
-    """
-    landed = landed_stream(spark, source, schema, files_per_trigger)
-    return _append(landed, target, checkpoint, _deliveries, _deliveries)
+    """Keep the first delivery of each status change; read it with :func:`first_deliveries`."""
+    return _each_batch(landed_stream(spark, source, schema, files_per_trigger), checkpoint, _keep_deliveries(target))
 
 
 # Current status per work order.
@@ -113,52 +115,116 @@ def _usable_changes(df: DataFrame) -> DataFrame:
     ).filter(F.col("status").isNotNull() & F.col("changed_at").isNotNull())
 
 
+def _latest(changes: DataFrame) -> DataFrame:
+    best = F.max(F.struct("changed_at", "wostatusid", "status")).alias("change")
+    return changes.groupBy(*ORDER_KEY).agg(best)
+
+
+def current_status_stream(
+    spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str, files_per_trigger: int | None = None
+) -> dict:
+    """Keep the latest status of each work order, read with :func:`current_status`, as changes come in.
+
+    A change replaces the stored one if it is later. Only if the stored change itself no longer counts, because an
+    earlier or a conflicting delivery of it came, is the work order's history read again.
+    """
+    stored_path, path = f"{target}/deliveries", f"{target}/current"
+
+    def upsert(batch: DataFrame, bid: str) -> None:
+        stored = read_batches(spark, stored_path)
+        ids = batch.select(*KEY).distinct()
+        changes = _usable_changes(_first(stored.join(ids, list(KEY), "left_semi"))).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = read_batches(spark, path)
+        updated = _latest(changes)
+        if kept is not None:
+            kept = _newest(kept.where(F.col(BATCH) != bid), ORDER_KEY).where("change is not null")
+            named = kept.select(*ORDER_KEY, "change.*")
+            again = named.join(ids, list(KEY), "left_semi").join(changes, changes.columns, "left_anti").select(*ORDER_KEY).distinct()
+            again = again.persist(StorageLevel.MEMORY_AND_DISK)
+            touched = updated.select(*ORDER_KEY).unionByName(again).distinct()
+            both = updated.unionByName(kept.join(touched, ORDER_KEY, "left_semi")).join(again, ORDER_KEY, "left_anti")
+            updated = both.groupBy(*ORDER_KEY).agg(F.max("change").alias("change"))
+            if not again.isEmpty():
+                placed = stored.withColumn("site_code", normalise_code("siteid")).join(again, ORDER_KEY, "left_semi")
+                history = stored.join(placed.select(*KEY).distinct(), list(KEY), "left_semi")
+                updated = updated.unionByName(again.join(_latest(_usable_changes(_first(history))), ORDER_KEY, "left"))
+        turn = F.lit(len(loaded_batches(spark, stored_path))).alias(TURN)
+        write_batch(updated.select("*", turn), path, bid)
+        changes.unpersist()
+
+    landed = landed_stream(spark, source, schema, files_per_trigger)
+    return _each_batch(landed, checkpoint, _keep_deliveries(target), upsert)
+
+
 def current_status(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest status per (wonum, site_code) in a table that a feed stream keeps."""
-    first = first_deliveries(spark, target)
-    if first is None:
+    """The latest status per (wonum, site_code) in a table that :func:`current_status_stream` keeps."""
+    kept = read_batches(spark, f"{target}/current")
+    if kept is None:
         return None
-    best = F.max(F.struct("changed_at", "wostatusid", "status")).alias("b")
-    return _usable_changes(first).groupBy("wonum", "site_code").agg(best).select("wonum", "site_code", "b.status", "b.changed_at", "b.wostatusid")
+    rows = _newest(kept, ORDER_KEY).where("change is not null")
+    return rows.select(*ORDER_KEY, "change.status", "change.changed_at", "change.wostatusid")
 
 
 # Type 1 merge of whole extracts.
 
 
 def snapshot_scd1_stream(
-    spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    target: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    keys: Sequence[str] = ("wonum", "siteid"),
+    extract: str = "extract_date",
+    order: str = "changedate",
 ) -> dict:
-    """Take in extracts as their files land, however many each has; read the result with :func:`merged_extracts`."""
-    landed = landed_stream(spark, source, schema, files_per_trigger)
-    return _append(landed, target, checkpoint, lambda rows: rows, lambda rows: rows.distinct())
+    """Merge extracts into a type 1 target as their files land; read it with :func:`merged_extracts`.
+
+    Rows that are not loaded go to a quarantine. If an extract comes in several micro-batches, the choice for its keys is
+    made again over all its rows so far.
+    """
+    path, rule = f"{target}/landed", [extract, *keys]
+
+    def merge(batch: DataFrame, bid: str) -> None:
+        write_batch(batch, path, bid)
+        days = [r[0] for r in batch.select(extract).distinct().collect()]
+        of_days = read_batches(spark, path).drop(BATCH).where(F.col(extract).isin(days))
+        touched = batch.select(*rule).distinct()
+        rows = of_days.join(touched.dropna(), rule, "left_semi").unionByName(batch.where(" or ".join(f"`{k}` is null" for k in rule)))
+        chosen, quarantine = choose_rows(rows, rule, order)
+        turn = F.lit(len(loaded_batches(spark, path))).alias(TURN)
+        settled = chosen.select(*rule, F.struct(*[c for c in chosen.columns if c not in rule]).alias("row"))
+        write_batch(quarantine.select("*", turn), f"{target}/quarantine", bid)
+        write_batch(touched.dropna().join(settled, rule, "left").select("*", turn), f"{target}/current", bid)
+
+    return _each_batch(landed_stream(spark, source, schema, files_per_trigger), checkpoint, merge)
 
 
 def merged_extracts(
-    spark: SparkSession, target: str, keys: Sequence[str] = ("wonum", "siteid"), extract: str = "extract_date", order: str = "changedate"
+    spark: SparkSession, target: str, keys: Sequence[str] = ("wonum", "siteid"), extract: str = "extract_date"
 ) -> tuple[DataFrame, DataFrame] | None:
     """The type 1 target, and the rows of each extract kept out of it with their reason.
 
-    Every extract's choice is made over all its files; then the latest extract that has a key wins.
+    Of a key's extracts, the latest one in which it was loaded wins.
     """
-    stored = AppendTable(spark, target).read("data")
-    if stored is None:
+    kept = read_batches(spark, f"{target}/current")
+    if kept is None:
         return None
-    chosen, quarantine = choose_rows(stored, [extract, *keys], order)
-    current, _ = pick_one_per_key(chosen, keys, extract)
-    return current, quarantine
+    rows = _newest(kept, [extract, *keys]).where("row is not null").select(extract, *keys, "row.*")
+    current, _ = pick_one_per_key(rows, keys, extract)
+    return current, read_batches(spark, f"{target}/quarantine").drop(BATCH, TURN).distinct()
 
 
 # Hourly counts.
 
 
-def hourly_counts(spark: SparkSession, target: str, zone: str = "America/New_York") -> DataFrame | None:
+def hourly_counts(spark: SparkSession, target: str) -> DataFrame | None:
     """Changes per UTC hour and status over all first deliveries so far."""
-    first = first_deliveries(spark, target)
-    if first is None:
+    moves = read_batches(spark, f"{target}/hours")
+    if moves is None:
         return None
-    event = to_utc(parse_wall_clock("changedate"), zone)
-    hours = first.select(hour_start(event).alias("hour_start"), normalise_code("status").alias("status"))
-    return hours.dropna().groupBy("hour_start", "status").agg(F.count(F.lit(1)).alias("changes"))
+    return moves.groupBy("hour_start", "status").agg(F.sum("changes").alias("changes")).where("changes > 0")
 
 
 def hourly_counts_stream(
@@ -171,51 +237,66 @@ def hourly_counts_stream(
     lateness_hours: int = 45 * 24,
     files_per_trigger: int | None = None,
 ) -> dict:
-    """Keep the feed for :func:`hourly_counts`, and emit counts as hours close.
+    """Count changes for :func:`hourly_counts`, and emit counts as hours close.
 
-    An hour is emitted to the ``emitted`` part when the watermark (the latest hour seen less
+    A micro-batch adds the changes that it brings and takes back those whose first delivery it corrects, so only
+    earlier deliveries of its own changes are read. An hour is emitted when the watermark (the latest hour seen less
     ``lateness_hours``) has passed its end. If a later row changes its count, the hour is emitted
     again with the right one; an hour first seen behind the watermark is emitted then.
     """
-    keys = ["hour_start", "status"]
+    keys, path = ["hour_start", "status"], f"{target}/emitted"
+
+    def by_hour(deliveries: DataFrame, sign: int) -> DataFrame:
+        event = to_utc(parse_wall_clock("changedate"), zone)
+        hours = _first(deliveries).select(hour_start(event).alias("hour_start"), normalise_code("status").alias("status"))
+        return hours.dropna().withColumn("changes", F.lit(sign))
+
+    def count(batch: DataFrame, bid: str) -> None:
+        stored = read_batches(spark, f"{target}/deliveries").join(batch.select(*KEY).distinct(), list(KEY), "left_semi")
+        moves = by_hour(stored, 1).unionByName(by_hour(stored.where(F.col(BATCH) != bid), -1))
+        moves = moves.groupBy(*keys).agg(F.sum("changes").alias("changes")).where("changes != 0")
+        write_batch(moves, f"{target}/hours", bid)
 
-    def emit(table: AppendTable, bid: str) -> None:
-        name = f"emitted-{bid}"
-        counts = hourly_counts(spark, target, zone)
+    def emit(batch: DataFrame, bid: str) -> None:
+        counts = hourly_counts(spark, target)
         latest = counts.agg(F.max("hour_start")).first()[0]
-        if name in table.log.done() or latest is None:
+        if latest is None:
             return
         watermark = (latest - dt.timedelta(hours=lateness_hours)).isoformat(sep=" ")
         closed = counts.where(F.col("hour_start") + F.expr("interval 1 hour") <= F.lit(watermark).cast("timestamp_ntz"))
-        before = table.read("emitted")
+        before = read_batches(spark, path)
         if before is not None:
-            last = before.groupBy(*keys).agg(F.max(F.struct("emission", "changes"))["changes"].alias("was"))
+            last = before.where(F.col(BATCH) != bid).groupBy(*keys).agg(F.max_by("changes", "emission").alias("was"))
             closed = closed.join(last, keys, "full").withColumn("changes", F.coalesce("changes", F.lit(0).cast("long")))
             closed = closed.where(~F.col("changes").eqNullSafe(F.col("was"))).drop("was")
-        path = table.log.new_folder(name, "emitted")
-        rows = closed.withColumn("emission", F.lit(len(table.log.entries())).cast("long"))
-        table.log.commit(name, {"emitted": path}, {"emitted": write_part(rows, path)})
+        turn = F.lit(len(loaded_batches(spark, f"{target}/hours"))).cast("long")
+        write_batch(closed.withColumn("emission", turn), path, bid)
+
+    landed = landed_stream(spark, source, schema, files_per_trigger)
+    return _each_batch(landed, checkpoint, _keep_deliveries(target), count, emit)
+
 
-    return _append(landed_stream(spark, source, schema, files_per_trigger), target, checkpoint, _deliveries, _deliveries, emit)
+def emitted_counts(spark: SparkSession, target: str) -> DataFrame | None:
+    """Every count that :func:`hourly_counts_stream` has emitted, in the order of ``emission``."""
+    emitted = read_batches(spark, f"{target}/emitted")
+    return None if emitted is None else emitted.drop(BATCH)
 
 
 # Row-level quarantine.
 
 
 def quarantine_stream(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str) -> dict:
-    """Route each micro-batch's invalid rows (with reasons) and valid rows to their own parts.
+    """Route each micro-batch's invalid rows (with reasons) and valid rows to ``quarantine`` and ``valid``."""
 
-    Both parts of a micro-batch are committed together under its id.
-    """
-    table = AppendTable(spark, target)
-
-    def route(batch: DataFrame, epoch: int) -> None:
-        bid = _batch_id(checkpoint, epoch)
-        if bid in table.log.done():
-            return
+    def route(batch: DataFrame, bid: str) -> None:
         quarantine, valid = split_by_reasons(status_feed_checks(batch, with_redelivery=False))
-        paths = {"quarantine": table.log.new_folder(bid, "quarantine"), "valid": table.log.new_folder(bid, "valid")}
-        schemas = {"quarantine": write_part(quarantine, paths["quarantine"]), "valid": write_part(valid, paths["valid"])}
-        table.log.commit(bid, paths, schemas)
+        write_batch(quarantine, f"{target}/quarantine", bid)
+        write_batch(valid, f"{target}/valid", bid)
+
+    return _each_batch(landed_stream(spark, source, schema), checkpoint, route)
+
 
-    return _run(landed_stream(spark, source, schema).writeStream.foreachBatch(route), checkpoint)
+def routed_rows(spark: SparkSession, target: str, part: str) -> DataFrame | None:
+    """The ``quarantine`` or the ``valid`` rows that :func:`quarantine_stream` has written."""
+    rows = read_batches(spark, f"{target}/{part}")
+    return None if rows is None else rows.drop(BATCH)

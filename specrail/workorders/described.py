@@ -8,10 +8,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from specrail.loads.targets import quarantine_path
 from specrail.plans.job import load_spec, run_job
-from specrail.plans.loads import batch_part, loaded_table
+from specrail.plans.loads import batch_rows, loaded_table
 from specrail.session import fresh_dir
 from specrail.workorders.snapshots import BATCH, snapshot
+from specrail.workorders.sqltext import chosen_snapshot
 from specrail.workorders.tables import SPEC_ROOT
 
 
@@ -28,6 +30,15 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
     return loaded_table(spark, target["load"], f"{out}/{target['path']}")
 
 
+def changes_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    """Append, for each extract, the active work orders that changed on the day before it."""
+    spec, out = _description("work_order_changes"), fresh_dir(spark, "work_order_changes")
+    for (day,) in sorted(snapshot(spark, root).select(BATCH).distinct().collect()):
+        run_job(spark, spec, root, out, {"EXTRACT_DATE": day, "BUSINESS_DATE": day - dt.timedelta(days=1)})
+    target = spec["targets"]["work_order_changes"]
+    return loaded_table(spark, target["load"], f"{out}/{target['path']}")
+
+
 def loads_audit(spark: SparkSession, root: str) -> DataFrame:
     """Load each extract into four targets of one description and report what every run did to each."""
     spec, out = _description("work_order_loads"), fresh_dir(spark, "described_loads")
@@ -36,8 +47,13 @@ def loads_audit(spark: SparkSession, root: str) -> DataFrame:
         written = run_job(spark, spec, root, out, {"EXTRACT_DATE": day})
         for name, target in spec["targets"].items():
             path, load = f"{out}/{target['path']}", target["load"]
-            rejected = batch_part(spark, path, str(day), "quarantine").count()
+            rejected = batch_rows(spark, quarantine_path(path), str(day)).count()
             after = loaded_table(spark, load, path).count()
             report.append((day, name, load["type"], read, rejected, written[name], after))
     columns = "extract_date date, target string, load_type string, rows_read long, rows_rejected long, rows_written long, rows_after long"
     return spark.createDataFrame(report, columns)
+
+
+# DuckDB statement of what changes_by_condition returns (used by the tests).
+_ACTIVE_THE_DAY_BEFORE = "is_active = 'Y' AND CAST(changedate AS DATE) = extract_date - 1"
+CHANGES_BY_CONDITION_SQL = f"SELECT *, extract_date AS load_date FROM {chosen_snapshot(_ACTIVE_THE_DAY_BEFORE)}"

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specrail.functions.times import WALL_CLOCK_FORMAT, format_timestamp
-from specrail.loads.batches import batches_by, choose_rows, no_null_key
-from specrail.loads.changes import CHECKSUM, incremental_checksum_load, incremental_condition_load, label_changes
-from specrail.loads.targets import full_load, scd1_load, scd2_history, scd2_load, surrogate_key_load, withdraw_batch
+from specrail.loads.batches import Batch, batches_by, choose_rows, no_null_key
+from specrail.loads.changes import incremental_checksum_load, incremental_condition_load, label_changes
+from specrail.loads.targets import correct_history, full_load, scd1_load, scd2_history, scd2_load, surrogate_key_load
 from specrail.operators.dedup import pick_one_per_key
 from specrail.operators.differences import batch_differences
 from specrail.operators.hierarchy import resolve_hierarchy
 from specrail.operators.quality import snapshot_checks, split_by_reasons
 from specrail.session import fresh_dir
-from specrail.sinks.commits import AppendTable
 from specrail.sinks.writers import write_target
 from specrail.workorders import sqltext as sql
 from specrail.workorders.tables import WO_KEY, table
@@ -76,14 +75,12 @@ def _batches(spark: SparkSession, root: str):
 
 def full_load_result(spark: SparkSession, root: str) -> DataFrame:
     """Load every extract in turn, each replacing the whole target partitioned by work type."""
-    target = full_load(spark, _batches(spark, root), fresh_dir(spark, "wo_full_load"), WO_KEY, ORDER, ["worktype"])
-    return target.current()
+    return full_load(spark, _batches(spark, root), fresh_dir(spark, "wo_full_load"), WO_KEY, ORDER, ["worktype"])
 
 
 def scd1_result(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Type 1 load of every extract in order; the stored target afterwards."""
-    target = scd1_load(spark, _batches(spark, root), target_root or fresh_dir(spark, "wo_scd1"), WO_KEY, ORDER)
-    return target.current()
+    return scd1_load(spark, _batches(spark, root), target_root or fresh_dir(spark, "wo_scd1"), WO_KEY, ORDER)
 
 
 TRACKED = (
@@ -92,29 +89,27 @@ TRACKED = (
 )
 
 
-def scd2_result(spark: SparkSession, root: str) -> DataFrame:
+def scd2_result(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Type 2 history of every extract: one row per version with validity and a surrogate key."""
-    return scd2_history(_history_table(spark, root), WO_KEY)
-
-
-def _history_table(spark: SparkSession, root: str) -> AppendTable:
-    return scd2_load(spark, _batches(spark, root), fresh_dir(spark, "wo_scd2"), WO_KEY, ORDER, TRACKED, carried=[ORDER])
+    target_root = target_root or fresh_dir(spark, "wo_scd2")
+    return scd2_load(spark, _batches(spark, root), target_root, WO_KEY, ORDER, TRACKED, carried=[ORDER])
 
 
 def history_without_extract(spark: SparkSession, root: str, extract_date: str = "2024-12-03") -> DataFrame:
     """The type 2 history of every extract after one of them, found faulty, was taken out again."""
-    table_ = _history_table(spark, root)
+    target_root, day = fresh_dir(spark, "wo_scd2"), dt.date.fromisoformat(extract_date)
+    scd2_result(spark, root, target_root)
     chosen, _ = choose_rows(snapshot(spark, root), [*WO_KEY, BATCH], ORDER)
-    withdraw_batch(table_, dt.date.fromisoformat(extract_date), chosen, BATCH, WO_KEY, TRACKED, carried=[ORDER])
-    return scd2_history(table_, WO_KEY)
+    faulty, others = chosen.filter(F.col(BATCH) == F.lit(day)), chosen.filter(F.col(BATCH) != F.lit(day))
+    correct_history(spark, target_root, day, others, BATCH, WO_KEY, TRACKED, carried=[ORDER], touched=faulty)
+    return scd2_history(spark, target_root, WO_KEY)
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Key map: every work order ever seen, its first extract and a stable surrogate key."""
-    table_ = surrogate_key_load(
+    return surrogate_key_load(
         spark, _batches(spark, root), fresh_dir(spark, "wo_keys"), WO_KEY, first_seen="first_extract_date"
     )
-    return table_.read()
 
 
 def change_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -128,10 +123,9 @@ def change_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_by_checksum(spark: SparkSession, root: str) -> DataFrame:
     """Append-only load of new and changed rows per extract, stamped with the extract date."""
-    target = incremental_checksum_load(
+    return incremental_checksum_load(
         spark, _batches(spark, root), fresh_dir(spark, "wo_incremental"), WO_KEY, ORDER, CHECKSUM_COLUMNS
     )
-    return target.read().drop(CHECKSUM)
 
 
 # Rows of the business-date extract that changed on the previous calendar day.
@@ -141,17 +135,14 @@ CHANGED_DAY_BEFORE = "extract_date = :business_date AND to_date(changedate) = da
 def incremental_by_condition(spark: SparkSession, root: str, business_date: str = "2024-12-04") -> DataFrame:
     """Append the rows a business-date condition selects, with the date bound as a parameter."""
     day = dt.date.fromisoformat(business_date)
-    target = incremental_condition_load(
+    return incremental_condition_load(
         spark,
-        snapshot(spark, root),
+        [Batch(business_date, day, snapshot(spark, root))],
         fresh_dir(spark, "wo_condition"),
-        batch_id=business_date,
         condition=CHANGED_DAY_BEFORE,
         params={"business_date": day},
         keys=WO_KEY,
-        stamp_value=day,
     )
-    return target.read()
 
 
 def quarantine_extracts(spark: SparkSession, root: str) -> DataFrame:

@@ -4,12 +4,23 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from specrail.loads.batches import Batch, batches_by
+from specrail.loads.batches import Batch, batches_by, choose_rows
 from specrail.loads.changes import incremental_checksum_load, incremental_condition_load, label_changes
 from specrail.loads.keys import assign_surrogate_keys
-from specrail.loads.targets import full_load, scd1_load, scd2_history, scd2_load, surrogate_key_load
+from specrail.loads.targets import (
+    correct_history,
+    data_path,
+    full_load,
+    latest_checksums,
+    quarantine_path,
+    scd1_load,
+    scd2_history,
+    scd2_load,
+    surrogate_key_load,
+)
 from specrail.operators.dedup import pick_one_per_key
 from specrail.session import fresh_dir
+from specrail.sinks.batches import loaded_batches, read_batches
 
 KEYS = ("wonum", "siteid")
 SCHEMA = "wonum string, siteid string, extract_date date, status string, cost double, changedate timestamp_ntz"
@@ -54,45 +65,45 @@ def test_scd1_keeps_missing_keys_and_is_idempotent(spark):
     root = fresh_dir(spark, "t_scd1")
     batches = batches_by(df, "extract_date")
     table = scd1_load(spark, batches, root, KEYS, "changedate")
-    got = {(r["wonum"], r["siteid"]): (r["status"], r["extract_date"]) for r in table.current().collect()}
+    got = {(r["wonum"], r["siteid"]): (r["status"], r["extract_date"]) for r in table.collect()}
     assert got == {
         ("1", "A"): ("APPR", d(3)),
         ("2", "A"): ("WAPPR", d(2)),
         ("4", "A"): ("Y", d(2)),
         ("5", "B"): ("COMP", d(3)),
     }
-    before = as_set(table.current(), table.current().columns)
+    before = as_set(table, table.columns)
     again = Batch("again", d(3), batches[-1].rows)
     table = scd1_load(spark, [*batches, again], root, KEYS, "changedate")
-    assert as_set(table.current(), table.current().columns) == before
-    quarantined = as_set(table.log.entries() and spark.read.parquet(table.log.entries()[0]["paths"]["quarantine"]), ["wonum", "reason"])
+    assert as_set(table, table.columns) == before
+    rejected = read_batches(spark, quarantine_path(root)).filter("_batch = '2024-12-01'")
+    quarantined = as_set(rejected, ["wonum", "reason"])
     assert quarantined == Counter({("3", "null_key"): 1, ("4", "ambiguous_duplicate"): 2})
 
 
-def test_restart_skips_done_batches_and_ignores_uncommitted_folders(spark):
+def test_restart_skips_loaded_batches_and_ignores_unfinished_files(spark):
     df = extracts(spark)
     batches = batches_by(df, "extract_date")
-    full = scd1_load(spark, batches, fresh_dir(spark, "t_full"), KEYS, "changedate").current()
+    full = scd1_load(spark, batches, fresh_dir(spark, "t_full"), KEYS, "changedate")
     root = fresh_dir(spark, "t_restart")
     scd1_load(spark, batches, root, KEYS, "changedate", max_batches=1)
-    # an uncommitted folder, as a stopped write leaves it
-    df.limit(1).write.parquet(f"{root}/data/2024-12-02-stopped")
-    resumed = scd1_load(spark, batches, root, KEYS, "changedate").current()
+    # made up for the test: rows where a stopped write leaves them
+    df.limit(1).write.parquet(f"{root}/data/.spark-staging-stopped/_batch=2024-12-02")
+    resumed = scd1_load(spark, batches, root, KEYS, "changedate")
     assert as_set(resumed, resumed.columns) == as_set(full, full.columns)
 
 
 def test_full_load_replaces_everything(spark):
     df = extracts(spark)
     table = full_load(spark, batches_by(df, "extract_date"), fresh_dir(spark, "t_fl"), KEYS, "changedate", ["status"])
-    assert sorted(r["wonum"] for r in table.current().collect()) == ["1", "5"]
+    assert sorted(r["wonum"] for r in table.collect()) == ["1", "5"]
 
 
 def test_scd2_laws(spark):
     df = extracts(spark)
     batches = batches_by(df, "extract_date")
     root = fresh_dir(spark, "t_scd2")
-    table = scd2_load(spark, batches, root, KEYS, "changedate", ["status", "cost"], carried=["changedate"])
-    history = scd2_history(table, KEYS)
+    history = scd2_load(spark, batches, root, KEYS, "changedate", ["status", "cost"], carried=["changedate"])
     assert history.columns == [
         "sk", "wonum", "siteid", "status", "cost", "changedate", "valid_from", "valid_to", "is_current"
     ]
@@ -111,7 +122,7 @@ def test_scd2_laws(spark):
     assert [v["valid_from"] for v in by_key[("5", "B")]] == [dt.datetime(2024, 12, 2)]
     again = Batch("again", d(3), batches[-1].rows)
     table = scd2_load(spark, [*batches, again], root, KEYS, "changedate", ["status", "cost"], carried=["changedate"])
-    assert len(scd2_history(table, KEYS).collect()) == len(hist)
+    assert len(table.collect()) == len(hist)
 
 
 def test_surrogate_keys_are_ordered_by_batch_and_stable(spark):
@@ -121,7 +132,7 @@ def test_surrogate_keys_are_ordered_by_batch_and_stable(spark):
         table = surrogate_key_load(
             spark, batches_by(df.repartition(parts), "extract_date"), fresh_dir(spark, "t_sk"), KEYS, "first_seen"
         )
-        maps.append({(r["wonum"], r["siteid"]): (r["first_seen"], r["sk"]) for r in table.read().collect()})
+        maps.append({(r["wonum"], r["siteid"]): (r["first_seen"], r["sk"]) for r in table.collect()})
     assert maps[0] == maps[1]
     firsts = sorted(maps[0].values())
     assert [sk for _, sk in firsts] == sorted(sk for _, sk in firsts)
@@ -148,7 +159,7 @@ def test_change_labels_match_incremental_load(spark):
     table = incremental_checksum_load(
         spark, batches_by(df, "extract_date"), fresh_dir(spark, "t_inc"), KEYS, "changedate", ["status", "cost"]
     )
-    appended = {(r["wonum"], r["extract_date"]) for r in table.read().collect()}
+    appended = {(r["wonum"], r["extract_date"]) for r in table.collect()}
     assert appended == {k for k, v in labels.items() if v in ("new", "changed")}
 
 
@@ -157,8 +168,8 @@ def test_condition_load_binds_parameters_and_is_idempotent(spark):
     root = fresh_dir(spark, "t_cond")
     cond = "extract_date = :day AND to_date(changedate) = date_sub(:day, 1)"
     for _ in range(2):
-        table = incremental_condition_load(spark, df, root, "2024-12-02", cond, {"day": d(2)}, KEYS, stamp_value=d(2))
-    got = sorted(r["wonum"] for r in table.read().collect())
+        table = incremental_condition_load(spark, [Batch("2024-12-02", d(2), df)], root, cond, {"day": d(2)}, KEYS)
+    got = sorted(r["wonum"] for r in table.collect())
     assert got == ["1", "2"]
 
 
@@ -166,12 +177,49 @@ def test_a_small_batch_writes_only_its_own_rows(spark):
     big = spark.range(5000).selectExpr("string(id) wonum", "'A' siteid", "date'2024-12-01' extract_date", "'X' status",
                                        "1D cost", "timestamp_ntz'2024-12-01 00:00:00' changedate")
     small = big.limit(3).selectExpr("wonum", "siteid", "date'2024-12-02' extract_date", "'Y' status", "cost", "changedate")
-    table = scd1_load(spark, [Batch("1", d(1), big), Batch("2", d(2), small)], fresh_dir(spark, "t_small"), KEYS, "changedate")
-    assert [spark.read.parquet(e["paths"]["data"]).count() for e in table.log.entries()] == [5000, 3]
-    before = as_set(table.current(), big.columns)
-    assert sum(before.values()) == 5000 and sum(n for r, n in before.items() if r[3] == "Y") == 3
-    table.compact(table.newest)
-    assert table.parts() == 1 and len(table.unused_folders()) == 2 and as_set(table.current(), big.columns) == before
+    root = fresh_dir(spark, "t_small")
+    table = scd1_load(spark, [Batch("1", d(1), big), Batch("2", d(2), small)], root, KEYS, "changedate")
+    sizes = {r["_batch"]: r["count"] for r in read_batches(spark, data_path(root)).groupBy("_batch").count().collect()}
+    assert sizes == {"1": 5000, "2": 3}
+    rows = as_set(table, big.columns)
+    assert sum(rows.values()) == 5000 and sum(n for r, n in rows.items() if r[3] == "Y") == 3
+
+
+def test_a_small_batch_does_not_move_the_stored_rows(spark):
+    root = fresh_dir(spark, "t_moved")
+    big = extracts(spark).limit(0).unionByName(spark.range(20_000).selectExpr(
+        "string(id) wonum", "'A' siteid", "date'2024-12-01' extract_date", "'X' status", "1D cost", "timestamp_ntz'2024-12-01 00:00:00' changedate"))
+    scd2_load(spark, [Batch("2024-12-01", d(1), big)], root, KEYS, "changedate", ["status"])
+    stored = read_batches(spark, data_path(root))
+    few = big.filter("wonum = '7'")
+    moved = latest_checksums(stored, few, KEYS)
+    moved.collect()
+    plan = moved._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    # the plan lists the last step first: rows of other keys go before anything is shuffled
+    assert 0 < plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_empty_texts_stay_apart_from_nulls_in_a_partitioned_table(spark):
+    rows = [(str(i), "A", d(1), status, 1.0, t(1)) for i, status in enumerate(["", None, "007", "7"])]
+    batch = Batch("2024-12-01", d(1), spark.createDataFrame(rows, SCHEMA))
+    table = full_load(spark, [batch], fresh_dir(spark, "t_empty"), KEYS, "changedate", ["status"])
+    assert sorted(map(str, table.collect())) == sorted(map(str, spark.createDataFrame(rows, SCHEMA).collect()))
+
+
+def test_a_withdrawn_batch_can_be_delivered_again(spark):
+    df, root, tracked = extracts(spark), fresh_dir(spark, "t_again"), ["status", "cost"]
+    batches = batches_by(df, "extract_date")
+    before = scd2_load(spark, batches, root, KEYS, "changedate", tracked).collect()
+    chosen, _ = choose_rows(df, [*KEYS, "extract_date"], "changedate")
+    others, faulty = chosen.filter(F.col("extract_date") != d(2)), chosen.filter(F.col("extract_date") == d(2))
+    for _ in range(2):
+        correct_history(spark, root, d(2), others, "extract_date", KEYS, tracked, touched=faulty)
+        without = scd2_load(spark, [batches[0], batches[2]], fresh_dir(spark, "t_less"), KEYS, "changedate", tracked)
+        assert as_set(scd2_history(spark, root, KEYS), without.columns[1:]) == as_set(without, without.columns[1:])
+    correct_history(spark, root, d(2), chosen, "extract_date", KEYS, tracked)
+    after = scd2_history(spark, root, KEYS).collect()
+    assert Counter(r[1:] for r in after) == Counter(r[1:] for r in before) and len({r["sk"] for r in after}) == len(after)
+    assert loaded_batches(spark, data_path(root)) == {b.id for b in batches}
 
 
 def test_rows_without_a_batch_are_an_error(spark):

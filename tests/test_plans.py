@@ -4,7 +4,8 @@ import os
 import pytest
 
 from specrail.plans.control import run_control_table
-from specrail.plans.job import apply_steps, order_steps, run_job, shared_sources, validate_spec
+from specrail.operators.filters import filter_compound
+from specrail.plans.job import apply_steps, order_steps, run_job, shared_steps, validate_spec
 from specrail.plans.mapping import conform
 from specrail.session import fresh_dir
 
@@ -53,16 +54,39 @@ def test_invalid_descriptions_are_rejected(bad):
         validate_spec(spec(**bad))
 
 
-def test_shared_sources_are_found_through_branches_and_joins():
+def test_the_last_frame_that_targets_share_is_kept():
     s = spec(
         sources={"f": {"path": "a"}, "g": {"path": "b"}},
         steps=[
-            {"frame": "f", "op": "filter", "expression": "x > 1", "result": "f2"},
-            {"op": "join", "left": "f2", "right": "g", "on": [["x", "x"]], "result": "j"},
+            {"order": 1, "frame": "f", "op": "filter", "expression": "x > 1"},
+            {"order": 2, "op": "join", "left": "f", "right": "g", "on": [["x", "x"]], "result": "j"},
+            {"order": 3, "frame": "j", "op": "filter", "expression": "x > 2", "result": "k"},
+            {"order": 4, "frame": "j", "op": "filter", "expression": "x > 3", "result": "unused"},
         ],
-        targets={"a": {"frame": "f", "path": "a"}, "b": {"frame": "j", "path": "b"}},
+        targets={"a": {"frame": "j", "path": "a"}, "b": {"frame": "k", "path": "b"}},
     )
-    assert shared_sources(s) == {"f"}
+    assert shared_steps(s) == {1}
+    assert shared_steps({**s, "targets": {"a": {"frame": "k", "path": "a"}, "b": {"frame": "g", "path": "b"}}}) == set()
+
+
+def test_parameters_within_quoted_text_are_bound(spark):
+    rows = spark.createDataFrame([("A'1-x",), ("A'1",), ("$$P$$-x",), ("B-x",)], "c string")
+    assert [r.c for r in filter_compound(rows, "c LIKE '$$P$$-%'", {"P": "A'1"}).collect()] == ["A'1-x"]
+    assert [r.c for r in filter_compound(rows, "c = '$$P$$' OR c = 'it''s :P {x}'", {"P": "A'1"}).collect()] == ["A'1"]
+    assert [r.c for r in filter_compound(rows, "c = concat(:P, '-x')", {"P": "B"}).collect()] == ["B-x"]
+    for value in ({"Q": 1}, {"P": None}):
+        with pytest.raises(ValueError, match="'P' is not set"):
+            filter_compound(rows, "c LIKE 'x$$P$$%'", value)
+
+
+def test_a_load_without_its_parameters_writes_nothing(spark, tmp_path):
+    root, out = fresh_dir(spark, "t_params"), str(tmp_path / "out")
+    spark.createDataFrame([("1",)], "k string").write.parquet(f"{root}/feed.parquet")
+    load = {"type": "DELTA", "keys": ["k"], "order": "k", "batch": "DAY", "change_type": "condition", "change_condition": "k = '$$K$$'"}
+    targets = {"plain": {"frame": "feed", "path": "plain"}, "delta": {"frame": "feed", "path": "delta", "load": load}}
+    with pytest.raises(ValueError, match="'K' is not set"):
+        run_job(spark, {"name": "j", "sources": {"feed": {"table": "feed"}}, "targets": targets}, root, out, {"DAY": "2024-12-01"})
+    assert not os.path.exists(out)
 
 
 def test_run_job_multi_target_counts_rows(spark):

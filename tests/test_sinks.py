@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from specrail.session import fresh_dir
-from specrail.sinks.commits import AppendTable, CommitLog, VersionedTable, write_part
+from specrail.sinks.batches import loaded_batches, read_batches, write_batch
 from specrail.sinks.writers import write_target
 from specrail.sources.readers import LINE_BREAKS, read_csv
 
@@ -62,18 +62,12 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     assert read_csv(spark, out2, "|", LINE_BREAKS).count() == len(values)
 
 
-def test_commit_log_hides_uncommitted_folders(spark):
-    root = fresh_dir(spark, "t_log")
-    table = VersionedTable(spark, root)
-    assert table.current() is None
-    p1 = table.log.new_folder("b1")
-    table.log.commit("b1", {"data": p1}, {"data": write_part(spark.range(3), p1)})
-    spark.range(100).write.parquet(table.log.new_folder("b2"))  # written, never committed
-    assert table.current().count() == 3
-    assert VersionedTable(spark, root).log.done() == {"b1"}
-    appended = AppendTable(spark, fresh_dir(spark, "t_app"))
-    for b in ("x", "y"):
-        p = appended.log.new_folder(b)
-        appended.log.commit(b, {"data": p}, {"data": write_part(spark.range(2), p)})
-    assert appended.read().count() == 4
-    assert [e["seq"] for e in CommitLog(spark, root).entries()] == [1]
+def test_a_batch_replaces_its_own_rows_only(spark):
+    path = fresh_dir(spark, "t_batches")
+    assert read_batches(spark, path) is None and loaded_batches(spark, path) == set()
+    for batch, rows in (("007", 3), ("7", 2), ("2024-12-01", 4), ("none: 100%", 0), ("007", 1)):
+        write_batch(spark.range(rows), path, batch)
+    assert loaded_batches(spark, path) == {"007", "7", "2024-12-01", "none: 100%"}
+    sizes = {r["_batch"]: r["count"] for r in read_batches(spark, path).groupBy("_batch").count().collect()}
+    assert sizes == {"007": 1, "7": 2, "2024-12-01": 4}
+    assert read_batches(spark, path, before="7").count() == 5

@@ -6,8 +6,8 @@ from specrail.loads.batches import batches_by
 from specrail.loads.targets import scd1_load
 from specrail.operators.dedup import first_delivery
 from specrail.session import fresh_dir
-from specrail.sinks.commits import AppendTable
 from specrail.streaming import jobs
+from specrail.workorders.status_feed import latest_status
 
 SCHEMA = (
     "wostatusid long, wonum string, siteid string, status string, changedate string, changeby string, "
@@ -54,7 +54,7 @@ def tables(spark):
 
 def test_dedup_stream_keeps_first_deliveries(spark, tables):
     schema, target, ck = tables
-    run_in_two_parts(spark, lambda src: jobs.dedup_stream(spark, src, schema, target, ck))
+    run_in_two_parts(spark, lambda src: jobs.current_status_stream(spark, src, schema, target, ck))
     got = sorted((r["wostatusid"], r["loaded_at"]) for r in jobs.first_deliveries(spark, target).collect())
     assert got == [(1, t(1)), (2, t(1, 1)), (3, t(1, 2)), (5, t(3)), (6, t(3, 1))]
     # 5 is later in arrival but earlier in change time; 6 ties with 2 on time and wins on id
@@ -62,20 +62,24 @@ def test_dedup_stream_keeps_first_deliveries(spark, tables):
 
 
 @pytest.mark.parametrize("backwards", [False, True])
-@pytest.mark.parametrize("most_parts", [1, 32])
-def test_stream_equals_the_batch_job_whatever_the_files(spark, tables, monkeypatch, backwards, most_parts):
-    monkeypatch.setattr(jobs, "MOST_PARTS", most_parts)
+def test_stream_equals_the_batch_job_whatever_the_files(spark, tables, backwards):
     schema, target, ck = tables
     late = [row(2, "W1", "INPRG", "01-03-2024 11:00:00", dt.datetime(2026, 3, 1)), row(7, "W3", "APPR", "01-03-2024 11:00:00", None)]
     overlapping = [row(5, "W1", "CLOSE", "28-02-2024 09:00:00", t(2, 5)), row(6, "W1", "COMP", "01-03-2024 11:00:00", t(3, 1), "other")]
     files = [*FILES, overlapping, late]
     folder = fresh_dir(spark, "t_landing")
     land(spark, folder, files[::-1] if backwards else files)
-    jobs.dedup_stream(spark, f"{folder}/*", schema, target, ck, files_per_trigger=1)
-    jobs.dedup_stream(spark, f"{folder}/*", schema, target, fresh_dir(spark, "t_new_ck"))  # another checkpoint: all once more
+    jobs.current_status_stream(spark, f"{folder}/*", schema, target, ck, files_per_trigger=1)
     whole = first_delivery(spark.createDataFrame([r for f in files for r in f], SCHEMA), ["wostatusid"], "loaded_at")
+    latest = latest_status(jobs._usable_changes(whole))
+    assert sorted(map(str, jobs.current_status(spark, target).collect())) == sorted(map(str, latest.collect()))
+    hours = fresh_dir(spark, "t_hours")
+    jobs.hourly_counts_stream(spark, f"{folder}/*", schema, hours, f"{ck}-hours", files_per_trigger=1)
+    jobs.hourly_counts_stream(spark, f"{folder}/*", schema, target, f"{ck}-again")  # another checkpoint: all once more
+    at_once = fresh_dir(spark, "t_once")
+    jobs.hourly_counts_stream(spark, f"{folder}/*", schema, at_once, f"{ck}-once")
+    assert sorted(map(str, jobs.hourly_counts(spark, hours).collect())) == sorted(map(str, jobs.hourly_counts(spark, at_once).collect()))
     assert sorted(map(str, jobs.first_deliveries(spark, target).collect())) == sorted(map(str, whole.collect()))
-    assert bool(AppendTable(spark, target).unused_folders()) == (most_parts == 1)
 
 
 def test_a_new_checkpoint_adds_its_rows_to_an_old_target(spark, tables):
@@ -96,7 +100,7 @@ def test_hourly_counts_are_corrected_after_they_were_emitted(spark, tables):
     again = fresh_dir(spark, "t_landing")
     land(spark, again, [[row(8, "W9", "APPR", "01-03-2024 10:30:00", t(4))]])
     jobs.hourly_counts_stream(spark, f"{again}/*", schema, target, f"{ck}-2", lateness_hours=0)
-    emitted = AppendTable(spark, target).read("emitted").orderBy("emission").collect()
+    emitted = jobs.emitted_counts(spark, target).orderBy("emission").collect()
     assert [(r["hour_start"], r["status"], r["changes"]) for r in emitted] == [(first, "APPR", 1), (early, "CLOSE", 1), (first, "APPR", 2)]
 
 
@@ -109,7 +113,7 @@ def test_an_extract_in_many_files_is_merged_whole(spark):
     jobs.snapshot_scd1_stream(spark, f"{folder}/*", frame.schema, target, fresh_dir(spark, "t_ck"), files_per_trigger=1)
     current, quarantine = jobs.merged_extracts(spark, target)
     table = scd1_load(spark, batches_by(frame, "extract_date"), fresh_dir(spark, "t_batch"), ["wonum", "siteid"], "changedate")
-    assert sorted(map(str, current.select(*frame.columns).collect())) == sorted(map(str, table.current().select(*frame.columns).collect()))
+    assert sorted(map(str, current.select(*frame.columns).collect())) == sorted(map(str, table.select(*frame.columns).collect()))
     assert {r.reason for r in quarantine.collect()} == {"null_key", "ambiguous_duplicate"}
 
 
@@ -117,7 +121,6 @@ def test_quarantine_stream_routes_rows(spark):
     schema = spark.createDataFrame([], SCHEMA).schema
     target, ck = fresh_dir(spark, "t_q"), fresh_dir(spark, "t_q_ck")
     run_in_two_parts(spark, lambda src: jobs.quarantine_stream(spark, src, schema, target, ck))
-    table = AppendTable(spark, target)
-    reasons = {(r["wostatusid"], r["reason"]) for r in table.read("quarantine").collect()}
+    reasons = {(r["wostatusid"], r["reason"]) for r in jobs.routed_rows(spark, target, "quarantine").collect()}
     assert reasons == {(3, "bad_changedate"), (3, "nonstandard_status")}
-    assert table.read("valid").count() == sum(len(f) for f in FILES) - 1
+    assert jobs.routed_rows(spark, target, "valid").count() == sum(len(f) for f in FILES) - 1

@@ -2,7 +2,7 @@
 
 import pytest
 
-from specrail.workorders import jobs, labor, single_steps, snapshots, staff, status_feed, timelines
+from specrail.workorders import described, jobs, labor, single_steps, snapshots, staff, status_feed, timelines
 from tests.compare import diff
 
 CASES = [
@@ -89,6 +89,7 @@ CASES = [
     (timelines.site_changes_during_work, timelines.SITE_CHANGES_DURING_WORK_SQL),
     (timelines.change_bursts, timelines.CHANGE_BURSTS_SQL),
     (timelines.backlog_by_day, timelines.BACKLOG_BY_DAY_SQL),
+    (described.changes_by_condition, described.CHANGES_BY_CONDITION_SQL),
     (snapshots.extract_differences, snapshots.EXTRACT_DIFFERENCES_SQL),
     (status_feed.site_samples, status_feed.SITE_SAMPLES_SQL),
     (status_feed.heavy_work_orders, status_feed.HEAVY_WORK_ORDERS_SQL),
