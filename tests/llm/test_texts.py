@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,3 +192,31 @@ def test_digest_of_turns(spark):
     row = checked_chats(spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b")], "conv_id long, turn int, role string, text string")).first()
     assert row.turns_sha256 == hashlib.sha256(b"user\na\nassistant\nb\n").hexdigest()
     assert (row.n_turns, row.loss_chars, row.loss_sha256) == (2, 1, hashlib.sha256(b"b").hexdigest())
+
+
+# Pages made up for the test, with all that should be found in them.
+ODD_PAGES = [
+    ('<div class="layout has-sidebar"><article><h1>Title</h1><p>Some words.</p></article><div class="sidebar">Other pages</div></div>', "Title\nSome words."),
+    ('<div id="page" class="no-sidebar"><main><p>Some words.</p></main></div><footer>End</footer>', "Some words."),
+    ('<div class="content share-enabled"><p>Short line.</p></div><div class="share-buttons">Tell others</div>', "Short line."),
+    ('<p class="promo">Buy<div><article><p>Some words here.</p></article></div>', "Some words here."),
+    ("<h1>Title</h1><p>Short line.</p><p>Another one.</p>", "Title\nShort line.\nAnother one."),
+    ('<article><div class="entry-header"><h1>Title</h1></div><p>Text.</p></article><div class="comments"><p>' + "I like it a lot. " * 50 + "</p></div>", "Title\nText."),
+    ('<div class="widget"><h1>Title</h1><p>' + "All of the text is in here. " * 9 + '</p></div><ul><li><a href="/">Home</a></ul>', "Title\n" + ("All of the text is in here. " * 9).strip()),
+    ('<article><p>Text.<p>More.</article><div class="related-posts"><article><p>Another page</p></article></div>', "Text.\nMore."),
+    ('<nav><a href="/">Home</a></nav><div class="cookie-banner"><p>We use them.</p></div><p>Text <b>in</b> a line.', "Text in a line."),
+]
+
+
+@pytest.mark.parametrize("page,text", ODD_PAGES)
+def test_articles_in_odd_pages(page, text):
+    assert main_text(page) == text
+
+
+def test_time_for_a_page_grows_with_its_length():
+    # made up: as many links as paragraphs, in turn
+    page = "<article>" + "".join(f'<p>Paragraph {i} has a few words.</p><div><a href="/{i}">link {i}</a></div>' for i in range(10_000)) + "</article>"
+    start = time.process_time()
+    assert main_text(page).count("Paragraph") == 10_000
+    assert main_text(page.replace("article", "section")).count("Paragraph") == 10_000
+    assert time.process_time() - start < 10
