@@ -56,7 +56,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def fitted_toxicity(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     labels = table(spark, folder, "labels").where(~held_out())
     docs = table(spark, folder, "documents")
-    return toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic", "doc_id", "text", toxicity.SAMPLE_ROWS, toxicity.LONGEST))
+    return toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic", "doc_id", "text", toxicity.SAMPLE_ROWS, toxicity.LONGEST, by_label=True))
 
 
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def checked_chats(conversations: DataFrame) -> DataFrame:
 def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document."""
     docs = table(spark, folder, "documents")
-    sample = labelled_sample(docs, docs.where(~held_out()), "lang", "doc_id", "text", language_id.SAMPLE_ROWS, language_id.LONGEST)
+    sample = labelled_sample(docs, docs.where(~held_out()), "lang", "doc_id", "text", language_id.SAMPLE_ROWS, language_id.LONGEST, by_label=True)
     predicted = language_id.language(language_id.fit_languages(sample))
     return docs.select("doc_id", held_out().alias("held_out"), predicted.alias("p")).select("doc_id", "held_out", "p.lang_pred", "p.score")
 

@@ -55,16 +55,29 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
     return [(grams * np.uint64(h)) >> np.uint64(64 - POSITIONS.bit_length() + 1) for h in HASHES]
 
 
+def _per_language(masks: np.ndarray, languages: int = 64) -> np.ndarray:
+    """How many masks have each of their 64 bits set."""
+    counts = np.zeros(64)
+    if languages <= 16:
+        held = np.bincount(masks.astype(np.int64))
+        which = np.flatnonzero(held)
+        counts[:languages] = [held[which[(which >> b) & 1 == 1]].sum() for b in range(languages)]
+    else:
+        bits = np.ascontiguousarray(masks).view(np.uint8).reshape(-1, 8)
+        for i in range(0, len(bits), 1 << 16):
+            counts += np.unpackbits(bits[i : i + (1 << 16)], axis=1, bitorder="little").sum(0)
+    return counts
+
+
 @dataclass
 class LanguageModel:
-    """``masks[slot]`` has a bit for each language whose filter has that slot set."""
+    """``masks`` has one row of slots for every 64 languages, with a bit for each language that has the slot set."""
 
     languages: list[str]
     masks: np.ndarray
 
     def __post_init__(self):
-        bits = np.arange(len(self.languages), dtype=np.uint64)
-        filled = np.array([np.mean((self.masks >> b) & np.uint64(1)) for b in bits])
+        filled = np.concatenate([_per_language(mask) for mask in self.masks])[: len(self.languages)] / POSITIONS
         self.chance = np.minimum(filled ** len(HASHES), 0.99)
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -72,17 +85,12 @@ class LanguageModel:
 
         Hits expected by chance, from how full the language's filter is, are taken off first.
         """
-        hits, total = np.zeros(len(self.languages)), 0
+        hits, total = np.zeros(64 * len(self.masks)), 0
         for grams in _grams(text or ""):
             first, second = _slots(grams)
-            held = np.bincount(np.minimum(self.masks[first] & self.masks[second], np.uint64(2**63 - 1)).astype(np.int64)) if len(self.languages) <= 16 else None
-            if held is not None:
-                which = np.flatnonzero(held)
-                hits += [held[which[(which >> b) & 1 == 1]].sum() for b in range(len(self.languages))]
-            else:
-                masks = self.masks[first] & self.masks[second]
-                hits += [((masks >> np.uint64(b)) & np.uint64(1)).sum() for b in range(len(self.languages))]
+            hits += np.concatenate([_per_language(mask[first] & mask[second], len(self.languages)) for mask in self.masks])
             total += len(grams)
+        hits = hits[: len(self.languages)]
         if not total or not self.languages:
             return UNKNOWN, 0.0
         share = np.clip((hits / total - self.chance) / (1 - self.chance), 0, 1)
@@ -90,20 +98,18 @@ class LanguageModel:
 
 
 def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
-    """Fill the filters from (text, language) pairs, for up to 64 languages.
+    """Fill the filters from (text, language) pairs, for any number of languages.
 
     A language's filter gets the letter groups that make up a fair share of its text, compared with
     the language in which they are most frequent, so that foreign passages in a text do no harm.
     """
     languages = sorted({y for _, y in sample})
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a mask has 64 bits")
     use = {}
     for k, language in enumerate(languages):
         found = [g for t, y in sample if y == language for g in _grams(t)]
         grams, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0))
         use[k] = grams, counts / max(1, counts.sum())
-    masks = np.zeros(POSITIONS, np.uint64)
+    masks = np.zeros((max(1, -(-len(languages) // 64)), POSITIONS), np.uint64)
     every = np.unique(np.concatenate([g for g, _ in use.values()])) if use else np.zeros(0, np.uint64)
     most = np.zeros(len(every))
     for grams, share in use.values():
@@ -112,14 +118,15 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
     for k, (grams, share) in use.items():
         own = grams[share >= USE * most[np.searchsorted(every, grams)]]
         for slots in _slots(own):
-            np.bitwise_or.at(masks, slots, np.uint64(1 << k))
+            np.bitwise_or.at(masks[k // 64], slots, np.uint64(1 << k % 64))
     return LanguageModel(languages, masks)
 
 
 def language(model: LanguageModel, text_col: str = "text") -> Column:
     """A struct of ``lang_pred`` and ``score`` (0 to 1) for the whole text.
 
-    ``und`` with score 0 if the text is null or has no letter.
+    ``und`` with score 0 if the text is null or has no letter. Long texts are read a piece at a time. Each row is worked
+    out by itself, so repeated rows and other columns change nothing, and an empty table gives an empty result.
     """
 
     @F.pandas_udf("lang_pred string, score double")

@@ -163,7 +163,11 @@ def fit_quality(sample: list[tuple[str, int]]) -> QualityModel:
 
 
 def quality_score(model: QualityModel, text_col: str = "text") -> Column:
-    """The probability, 0 to 1, that the whole text is good; null counts as the empty text."""
+    """The probability, 0 to 1, that the whole text is good; null counts as the empty text.
+
+    Texts are read whole, however long. Each row is scored by itself, so repeated rows and other columns change
+    nothing, and an empty table gives an empty result.
+    """
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

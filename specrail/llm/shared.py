@@ -52,17 +52,33 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def fair_shares(counts: Sequence[int], rows: int) -> list[float]:
+    """The share to draw of each label's rows so that all labels give equally many; a rare label is taken whole."""
+    shares, left = [0.0] * len(counts), rows
+    for place, i in enumerate(sorted(range(len(counts)), key=lambda i: counts[i])):
+        drawn = min(counts[i], left / (len(counts) - place))
+        shares[i], left = drawn / counts[i], left - drawn
+    return shares
+
+
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, id_col: str, text_col: str, rows: int, longest: int
+    docs: DataFrame, labels: DataFrame, label: str, id_col: str, text_col: str, rows: int, longest: int, by_label: bool = False
 ) -> list[tuple[str, object]]:
     """About ``rows`` (text, label) pairs to fit a model on, the same ones on every run.
 
     Ids are drawn by a hash, so the sample is spread over the table; an unlabelled row is never
-    drawn. Texts of more than ``longest`` characters are left out. What reaches the fitting process
+    drawn. With ``by_label``, each value of the label gives equally many rows or all it has, so that rare ones are
+    learned, too. Texts of more than ``longest`` characters are left out. What reaches the fitting process
     is thus bounded by ``rows * longest`` characters, however large the table is.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label).alias("label")).where("id is not null and label is not null")
-    share = rows / max(1, known.count())
-    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
+    counts = known.groupBy((F.col("label") if by_label else F.lit(0)).alias("part")).count().orderBy("part").collect()
+    shares = fair_shares([r["count"] for r in counts], rows)
+    least = F.lit(0)
+    if by_label and counts:
+        least = F.element_at(F.array(*[F.lit(int(x * (1 << 30))) for x in shares]), F.array_position(F.array(*[F.lit(r["part"]) for r in counts]), F.col("label")).cast("int"))
+    elif counts:
+        least = F.lit(int(shares[0] * (1 << 30)))
+    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < least).distinct()
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).where(F.length("text") <= longest)
     return sorted((r["text"], r["label"]) for r in texts.join(F.broadcast(drawn), "id").select("text", "label").toLocalIterator())

@@ -203,7 +203,11 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel:
 
 
 def toxicity_score(model: ToxicityModel, text_col: str = "text") -> Column:
-    """The probability, 0 to 1, that some part of the whole text is toxic; null counts as empty."""
+    """The probability, 0 to 1, that some part of the whole text is toxic; null counts as empty.
+
+    Texts are read whole, however long. Each row is scored by itself, so repeated rows and other columns change
+    nothing, and an empty table gives an empty result.
+    """
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from specrail.llm import corpus, language_id, quality, toxicity
+from specrail.llm.shared import fair_shares, labelled_sample
 
 
 @pytest.fixture(scope="module")
@@ -42,8 +43,18 @@ def test_language_of_held_out_documents(spark, folder):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
-def test_more_languages_than_fit_one_byte():
-    texts = {f"l{i}": " ".join(chr(0x4E00 + 50 * i + k) * 3 for k in range(40)) for i in range(20)}
+def test_rare_labels_are_drawn_whole(spark):
+    labels = spark.range(4000).selectExpr("id doc_id", "int(id % 100 = 7) toxic")
+    docs = labels.selectExpr("doc_id", "string(doc_id) text")
+    drawn = labelled_sample(docs, labels, "toxic", "doc_id", "text", 200, 100, by_label=True)
+    assert sum(y for _, y in drawn) == 40 and 120 < len(drawn) - 40 < 200
+    assert fair_shares([40, 3960], 200) == [1, 160 / 3960] and fair_shares([5, 5], 200) == [1, 1] and fair_shares([], 5) == []
+    assert labelled_sample(docs, labels.limit(0), "toxic", "doc_id", "text", 200, 100, by_label=True) == []
+
+
+@pytest.mark.parametrize("languages", [20, 70, 130])
+def test_any_number_of_languages(languages):
+    texts = {f"l{i}": " ".join(chr(0x4E00 + 50 * i + k) * 3 for k in range(40)) for i in range(languages)}
     model = language_id.fit_languages([(t, y) for y, t in texts.items()])
     assert all(model.predict(t)[0] == y for y, t in texts.items())
 
