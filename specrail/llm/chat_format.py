@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,8 +81,9 @@ def canonical_turns(records: DataFrame, id_col: str = "conv_id") -> DataFrame:
     (``turn``, ``role``, ``text``) the rows of an id are put in the order of ``turn`` (nulls first,
     then by role and text), repeated rows included: a conversation is one training example and has
     to fit one row. In other tables each row is a conversation, and layouts may be mixed: a row has
-    the fields that are not null in it. Fields that belong to no layout are ignored. A row of no
-    known layout has null turns.
+    the fields that are not null in it. Fields that belong to no layout are ignored. Where the fields of a row belong to
+    several layouts, the first one of :data:`LAYOUTS` that is complete counts. A text in a field ``system`` becomes
+    the first turn. A row of no known layout has null turns.
     """
     present = set(field_paths(records.schema))
     if fingerprint([p for p in ROWS.paths if p in present]) == ROWS.fingerprint:
@@ -92,8 +95,13 @@ def canonical_turns(records: DataFrame, id_col: str = "conv_id") -> DataFrame:
     filled = [F.when(F.col(p.split("[]")[0]).isNotNull(), F.lit(p)) for p in paths]
     seen = F.sha2(F.array_join(F.array_compact(F.array(F.lit(None).cast("string"), *filled)), "\n"), 256)
     turns = F.lit(None).cast(TURNS)
+    for layout in reversed(usable):
+        complete = reduce(and_, [F.col(p.split("[]")[0]).isNotNull() for p in layout.paths])
+        turns = F.when(complete, layout.turns().cast(TURNS)).otherwise(turns)
     for layout in usable:
-        turns = F.when(F.col("layout") == layout.fingerprint, layout.turns()).otherwise(turns)
+        turns = F.when(F.col("layout") == layout.fingerprint, layout.turns().cast(TURNS)).otherwise(turns)
+    if dict(records.dtypes).get("system") == "string":
+        turns = F.when(F.col("system").isNotNull(), F.concat(F.array(_said("system", "system")).cast(TURNS), turns)).otherwise(turns)
     return records.withColumn("layout", seen).select(F.col(id_col), turns.cast(TURNS).alias("turns"))
 
 

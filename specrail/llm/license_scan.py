@@ -54,6 +54,8 @@ FAMILIES = {
         }.items()
     },
 }
+#: Names that mean other things, too: without a version they count only beside the word licence.
+UNSURE = {"asl", "mpl", "epl"}
 #: What a statement of the licence says before its name.
 GRANTS = "(?:(?:(?:licensed|released|distributed|available|redistributed|published) under|subject to)(?: the)?(?: terms of the)?|spdx license identifier)"
 
@@ -120,6 +122,8 @@ def signature_rules() -> list[Rule]:
                 number = rf"(?: international| unported)?(?: version| ?v)? ?{version}" if version else ""
                 own = f"{label}-{version.replace(' ', '-' if 'clause' in version else '.')}" if version else label
                 said = f"{version} {name}" if "clause" in version else f"{name}{number}"
+                if name in UNSURE and not version:
+                    said = f"(?:{name} licen[cs]e[ds]?|(?:licensed )?under(?: the)? {name})"
                 for before, score in ((f"{GRANTS} ", 1.0), ("", 0.8 if version else 0.5)):
                     rules.append((len(before) > 0, len(version) > 0, len(name), Rule(name, f" {before}{said}(?= )", own, score)))
     return wording + [r[3] for r in sorted(rules, key=lambda r: (-r[0], -r[1], -r[2], r[3].pattern))]

@@ -220,3 +220,18 @@ def test_time_for_a_page_grows_with_its_length():
     assert main_text(page).count("Paragraph") == 10_000
     assert main_text(page.replace("article", "section")).count("Paragraph") == 10_000
     assert time.process_time() - start < 10
+
+
+def test_records_with_fields_of_two_layouts_and_system_texts(spark):
+    # Chat records made up for the test.
+    lines = [("a", "b", None, None, None), ("a", "b", "c", None, "be kind"), (None, None, "c", "d", ""), (None, None, "c", None, "alone")]
+    records = spark.createDataFrame([(i, *x) for i, x in enumerate(lines)], "id long, prompt string, response string, question string, answer string, system string")
+    found = {r.id: r.turns and [tuple(t) for t in r.turns] for r in canonical_turns(records, "id").collect()}
+    said = [("user", "a"), ("assistant", "b")]
+    assert found == {0: said, 1: [("system", "be kind"), *said], 2: [("system", ""), ("user", "c"), ("assistant", "d")], 3: None}
+
+
+def test_abbreviations_with_other_meanings_need_the_word_licence(spark):
+    texts = ["the MPL lecturer and the ASL course at the EPL match", "under the MPL", "MPL 2.0", "an EPL-licensed part", "ASL license"]
+    found = {r.doc_id: r.labels for r in license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {0: "", 1: "mpl", 2: "mpl-2.0", 3: "epl", 4: "apache"}
