@@ -1 +1 @@
-"""Writers for job targets and the commit log used by loads and streams."""
+"""Writers for job targets, and the tables of batches that loads and streams keep."""

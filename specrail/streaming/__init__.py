@@ -2,7 +2,6 @@
 
 Every job reads a folder in which Parquet files land (one or more per
 trigger), keeps its progress in a checkpoint folder and can be stopped and
-started again at any point. Jobs that maintain a table write it through a
-commit log keyed by micro-batch id, so a micro-batch replayed after a stop is
-recognised and not applied twice.
+started again at any point. Jobs that maintain a table write one partition per
+micro-batch, so a micro-batch replayed after a stop replaces its own rows.
 """
