@@ -130,7 +130,7 @@ def test_hour_start(spark):
 
 
 def test_string_functions(spark):
-    df = one_col(spark, ["  ab\t", "Alfred Pennyworth", "abc", None, "ü日本語xyz"])
+    df = one_col(spark, ["  ab\t", "Valve house north", "abc", None, "ü日本語xyz"])
     rows = df.select(
         lpad_cut("v", 10, "x").alias("p"),
         substring("v", 2, 5).alias("s"),
@@ -140,7 +140,7 @@ def test_string_functions(spark):
         ltrim_spaces("v").alias("l"),
     ).collect()
     assert rows[0]["p"] == "xxxxx  ab\t" and rows[0]["t"] == "ab\t" and rows[0]["r"] == "  ab\t" and rows[0]["l"] == "ab\t"
-    assert rows[1]["p"] == "Alfred Pen" and rows[1]["s"] == "lfred" and rows[1]["e"] == "worth"
+    assert rows[1]["p"] == "Valve hous" and rows[1]["s"] == "alve " and rows[1]["e"] == "north"
     assert rows[2]["e"] == "abc"
     assert rows[3]["e"] is None
     assert rows[4]["e"] == "本語xyz"

@@ -79,11 +79,11 @@ def test_temporary_columns_are_dropped(spark):
 
 
 def test_filters(spark):
-    df = spark.createDataFrame([("20", 20, "happy"), ("21.5", 21, "sad"), ("abc", None, "happy"), (None, 30, "I")], "t string, g int, i string")
-    assert filter_compare(df, "g", ">", 20).count() == 2
-    assert filter_compare(df, "t", ">", 20).count() == 1  # text read as a number; junk drops
-    assert filter_compound(df, "g > 20 AND i = 'I'").count() == 1
-    assert filter_sql(df, "i", "IN ('happy')").count() == 2
+    df = spark.createDataFrame([("35", 35, "open"), ("36.5", 36, "shut"), ("n/a", None, "open"), (None, 48, "stuck")], "reading string, level int, state string")
+    assert filter_compare(df, "level", ">", 35).count() == 2
+    assert filter_compare(df, "reading", ">", 35).count() == 1  # text read as a number; junk drops
+    assert filter_compound(df, "level > 35 AND state = 'stuck'").count() == 1
+    assert filter_sql(df, "state", "IN ('open')").count() == 2
 
 
 def test_join_suffix_nulls_and_kinds(spark):
