@@ -7,7 +7,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from specrail.operators.intervals import count_events_within
 from specrail.operators.profile import frequent_keys, time_layout_shares
