@@ -12,6 +12,7 @@ from specrail.functions.numbers import multiply as multiply_fold
 from specrail.functions.numbers import plain_number
 from specrail.functions.text import trim_spaces
 from specrail.functions.times import convert_zone, parse_wall_clock
+from specrail.loads.facts import with_version
 from specrail.operators.columns import cast_columns as cast_op
 from specrail.operators.columns import parameter_column as parameter_op
 from specrail.operators.columns import select_columns as select_op
@@ -21,7 +22,8 @@ from specrail.plans.job import apply_steps, load_spec, run_job
 from specrail.session import fresh_dir
 from specrail.sinks.writers import write_target
 from specrail.workorders import sqltext as sql
-from specrail.workorders.tables import FEED_ZONE, SPEC_ROOT, table
+from specrail.workorders.snapshots import scd2_result
+from specrail.workorders.tables import FEED_ZONE, SPEC_ROOT, WO_KEY, table
 
 
 def labor_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -119,6 +121,26 @@ def labor_cost_enrich(spark: SparkSession, root: str) -> DataFrame:
     return with_dept.select("labtransid", "wonum", "emp_id", "laborcode_clean", "labor_cost", "name", "dept_name")
 
 
+def fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions as a fact table: costed, with the key of the work-order version valid when the work began.
+
+    The type 2 history of the work orders is loaded first; facts are written beside it and read back.
+    """
+    out = fresh_dir(spark, "labor_facts")
+    history = scd2_result(spark, root, f"{out}/work_orders")
+    facts = table(spark, root, "labor_txn").select(
+        "labtransid", *WO_KEY, "emp_id", parse_wall_clock("startdate").alias("started_at"),
+        plain_number("regularhrs").alias("hours"),
+        multiply_fold(plain_number("regularhrs"), plain_number("payrate")).alias("labor_cost"),
+    )
+    keyed = with_version(facts, history, WO_KEY, "started_at").select(
+        "labtransid", F.col("sk").alias("work_order_sk"), F.col("valid_from").alias("version_from"),
+        *[c for c in facts.columns if c != "labtransid"],
+    )
+    write_target(keyed, "parquet", f"{out}/facts")
+    return spark.read.schema(keyed.schema).parquet(f"{out}/facts")
+
+
 def work_order_files(spark: SparkSession, root: str, max_files: int = 16) -> DataFrame:
     """Write transactions so each work order lands in one file, then count files per work order."""
     out = fresh_dir(spark, "labor_by_wonum")

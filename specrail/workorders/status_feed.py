@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from functools import reduce
 
@@ -15,6 +16,7 @@ from specrail.functions.times import wall_clock_micros
 from specrail.operators.columns import bulk_rename, drop_columns
 from specrail.operators.dedup import first_delivery
 from specrail.operators.joins import join_with_hot_keys
+from specrail.operators.overlaps import columns_with_shared_values
 from specrail.operators.profile import (
     approx_distinct_by,
     column_profile,
@@ -28,6 +30,7 @@ from specrail.operators.quality import split_by_reasons, status_feed_checks
 from specrail.plans.job import load_spec, run_job
 from specrail.session import fresh_dir
 from specrail.sinks.clustered import read_with_file_number, write_clustered
+from specrail.sinks.compaction import compact_partitions, partition_files
 from specrail.sinks.writers import write_target
 from specrail.sources.readers import LINE_BREAKS, read_csv
 from specrail.workorders.snapshots import latest_extract_rows
@@ -198,6 +201,31 @@ def land_by_site(spark: SparkSession, root: str, out: str | None = None) -> Data
     return spark.read.schema(schema).parquet(out).select(*cols)
 
 
+def land_by_month(spark: SparkSession, root: str, out: str) -> StructType:
+    """Land the feed in site_code= folders by one load per month of arrival, each adding files; returns the schema."""
+    rows = feed(spark, root).withColumn("site_code", site_code())
+    month = F.date_trunc("month", "loaded_at").cast("date")
+    for (first,) in sorted(rows.select(month).distinct().collect()):
+        following = (first.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+        start, end = [F.lit(d).cast("timestamp_ntz") for d in (first, following)]
+        arrived = rows.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+        write_target(arrived, "parquet", out, "append", ["site_code"])
+    return rows.schema
+
+
+def compacted_feed(spark: SparkSession, root: str, out: str | None = None, max_records_per_file: int = 1_000_000) -> DataFrame:
+    """Merge the files that monthly loads of the feed left in each site's folder; rows and files per site."""
+    out = out or fresh_dir(spark, "status_feed_monthly")
+    schema = land_by_month(spark, root, out)
+    count = lambda name: partition_files(spark, out, schema, ["site_code"]).groupBy("site_code").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias(name)
+    )
+    before = count("files_before").drop("rows").checkpoint()
+    compact_partitions(spark, out, schema, ["site_code"], max_records_per_file)
+    joined = count("files_after").alias("a").join(before.alias("b"), F.col("a.site_code").eqNullSafe(F.col("b.site_code")))
+    return joined.select("a.site_code", "rows", "files_before", "files_after")
+
+
 # One frame of the feed written to two targets with their own filters and formats.
 MULTI_TARGET_SPEC = {
     "name": "feed_fanout",
@@ -306,6 +334,11 @@ def time_layouts_of_tables(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [time_layout_shares(table(spark, root, name), name) for name in TABLES])
 
 
+def mapping_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of other tables could feed each column, by the values they share."""
+    return columns_with_shared_values({name: table(spark, root, name) for name in TABLES})
+
+
 def table_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Rows in every ingestion table."""
     return row_counts({name: table(spark, root, name) for name in TABLES})
