@@ -62,7 +62,7 @@ GRANTS = "(?:(?:(?:licensed|released|distributed|available|redistributed|publish
 _FSF = "(?: as)? published by the free software foundation(?: either)? version"
 _BSD = "redistribution and use in source and binary forms with or without modification are permitted"
 _ISC = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
-_LATER = "(?=(?: [^ ]++){1,250}? %s )"
+_LATER = "(?: [^ ]++){1,250}? %s"
 #: What licences say themselves, without their names: a label, a part that must occur, and the wording.
 WORDING = [
     *((f"{label}-{v.replace(' ', '.')}", "published by the free software foundation", f"gnu {name} public license{_FSF} {v}")
@@ -96,68 +96,95 @@ IDENTIFIERS = {
     "0bsd": ("0bsd", "0bsd"),
     "boost-1.0": ("bsl 1 0", "bsl 1 0"),
 }
-TAGGED = {"mit": "mit", "isc": "isc", "zlib": "zlib", "unlicense": "unlicense", "postgresql": "postgresql", "hpnd": "hpnd", "artistic-2.0": "artistic 2 0", "artistic-1.0": "artistic 1 0", "python-2.0": "(?:python|psf) 2 0"}
+TAGGED = {"mit": "mit", "isc": "isc", "zlib": "zlib", "unlicense": "unlicense", "postgresql": "postgresql", "hpnd": "hpnd", "artistic-2.0": "artistic 2 0", "artistic-1.0": "artistic 1 0", "python-2.0": "python 2 0", "psf-2.0": "psf 2 0"}
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A signature: tried only where ``keyword`` occurs, in the order of the list it is in."""
+    """A signature: a text with ``keyword`` in it that consists of ``said``, where ``only`` holds in its surroundings."""
 
     keyword: str
-    pattern: str
+    said: str
     label: str
     score: float
+    only: str = ""
 
 
 def signature_rules() -> list[Rule]:
-    """All rules, the most specific first: wording before names, grants before mentions, versions before bare names, long names before short."""
-    wording = [Rule(part, f" {said}(?= )", label, 1.0) for label, part, said in WORDING]
+    """All rules by priority: wording before names, grants before mentions, versions before bare names, long before short."""
+    wording = [Rule(part, said, label, 1.0) for label, part, said in WORDING]
     tag = "spdx license identifier"
-    wording += [Rule(tag, f"(?:(?<= {tag})|(?<= {tag} .{{1,80}} (?:or|and))) {said}(?= )", label, 1.0) for label, said in TAGGED.items()]
-    wording += [Rule(part, f" {before}{said}(?= )", label, score) for before, score in ((f"{GRANTS} ", 1.0), ("", 0.8)) for label, (part, said) in IDENTIFIERS.items()]
+    wording += [Rule(said, said, label, 1.0, f"(?<= {tag}(?: .{{1,80}} (?:or|and))? {said})") for label, said in TAGGED.items()]
+    wording += [Rule(part, before + said, label, score) for before, score in ((f"{GRANTS} ", 1.0), ("", 0.8)) for label, (part, said) in IDENTIFIERS.items()]
     rules = []
     for label, (names, versions) in FAMILIES.items():
         for name in names:
             for version in [*versions, ""]:
                 number = rf"(?: international| unported)?(?: version| ?v)? ?{version}" if version else ""
                 own = f"{label}-{version.replace(' ', '-' if 'clause' in version else '.')}" if version else label
-                said = f"{version} {name}" if "clause" in version else f"{name}{number}"
+                forms = [f"{version} {name}" if "clause" in version else f"{name}{number}"]
                 if name in UNSURE and not version:
-                    said = f"(?:{name} licen[cs]e[ds]?|(?:licensed )?under(?: the)? {name})"
+                    forms = [f"{name} licen[cs]e[ds]?", f"licensed under(?: the)? {name}", f"under(?: the)? {name}"]
                 for before, score in ((f"{GRANTS} ", 1.0), ("", 0.8 if version else 0.5)):
-                    rules.append((len(before) > 0, len(version) > 0, len(name), Rule(name, f" {before}{said}(?= )", own, score)))
-    return wording + [r[3] for r in sorted(rules, key=lambda r: (-r[0], -r[1], -r[2], r[3].pattern))]
+                    rules += [(len(before) > 0, len(version) > 0, len(name), Rule(name, before + said, own, score)) for said in forms]
+    return wording + [r[3] for r in sorted(rules, key=lambda r: (-r[0], -r[1], -r[2], -len(r[3].said), r[3].said))]
+
+
+def _shortest(parts: set[str]) -> str:
+    """An alternation of the parts without those that begin with another one."""
+    return "|".join(sorted(p for p in parts if not any(p != q and p.startswith(q) for q in parts)))
 
 
 def sought() -> str:
     """A pattern that every text has in which a rule can hold."""
-    parts = sorted({r.keyword for r in signature_rules() if not re.search(r"\blicen[cs]e", r.keyword)})
-    return f" (?:licen[cs]e|{'|'.join(p for p in parts if not any(p != q and p.startswith(q) for q in parts))})"
+    return f" (?:licen[cs]e|{_shortest({r.keyword for r in signature_rules() if not r.only and not re.search(r'licen[cs]e', r.keyword)})})"
+
+
+def places() -> str:
+    """A pattern that holds just before each signature, with the signature of highest priority there as its group."""
+    rules = signature_rules()
+    # The one or two plain words that a signature begins with tell quickly where none can be.
+    first = {m[0] for r in rules if (m := re.match(r"[a-z0-9]+(?: [a-z0-9]+(?![^ ]))?", r.said))}
+    first |= {"licensed under", "released under", "distributed under", "available under", "redistributed under", "published under", "subject to", "spdx"}
+    return f"(?= (?:{_shortest(first)}))(?=((?:{'|'.join(f' {r.said}{r.only}' for r in rules)})(?= )))"
 
 
 def _spaces(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
 
-def _by_rules(text: Column) -> Column:
-    """The labels and the highest score of the rules that hold.
+def _signatures(line: Column) -> Column:
+    """The different signatures of a text, without those that lie within another one.
 
-    Rules apply in order. What one has matched is taken out before the next is tried, so a
-    signature inside a more specific one is not reported as well.
+    The text is cut where signatures start, and a copy of the signature is put before each cut part. ``reach`` is how
+    far the signatures so far cover the text from there on: one that ends within it is contained, one that only
+    overlaps in part is not.
     """
-    rules = F.array(*[F.struct(*(F.lit(v).alias(k) for k, v in vars(r).items())) for r in signature_rules()])
-    start = F.struct(text.alias("left"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
-
-    def step(state: Column, rule: Column) -> Column:
-        found = F.struct(
-            F.regexp_replace(state["left"], rule["pattern"], F.lit(" |")).alias("left"),
-            F.array_append(state["labels"], rule["label"]).alias("labels"),
-            F.greatest(state["score"], rule["score"]).alias("score"),
-        )
-        return F.when(F.regexp(state["left"], rule["pattern"]), found).otherwise(state)
+    parts = F.split(F.regexp_replace(line, F.lit(places()), F.lit("\n$1|")), "\n")
+    said = lambda part: F.substring_index(part, "|", 1)
+    found = F.transform(
+        F.filter(parts, lambda part: F.contains(part, F.lit("|"))),
+        lambda part: F.struct(said(part).alias("said"), (F.length(part) - F.length(said(part)) - 1).alias("next")),
+    )
+    start = F.struct(F.lit(0).alias("reach"), F.array().cast("array<string>").alias("kept"))
+
+    def step(state: Column, one: Column) -> Column:
+        size = F.length(one["said"])
+        kept = F.when(size > state["reach"], F.array_union(state["kept"], F.array(one["said"]))).otherwise(state["kept"])
+        return F.struct((F.greatest(size, state["reach"]) - one["next"]).alias("reach"), kept.alias("kept"))
+
+    return F.aggregate(found, start, step, lambda s: s["kept"])
 
-    possible = F.filter(rules, lambda r: F.contains(text, r["keyword"]))
-    return F.aggregate(possible, start, step, lambda s: F.struct(s["labels"].alias("labels"), s["score"].alias("score")))
+
+def _rule_of(said: Column) -> Column:
+    """Label and score of the first rule that a signature meets."""
+    rules = F.array(*[
+        F.struct(F.lit(r.keyword).alias("keyword"), F.lit(f"^ {r.said}$").alias("whole"), F.struct(F.lit(r.label).alias("label"), F.lit(r.score).alias("score")).alias("rule"))
+        for r in signature_rules()
+    ])
+    possible = F.filter(rules, lambda r: F.contains(said, r["keyword"]))
+    none = F.lit(None).cast("struct<label:string,score:double>")
+    return F.aggregate(possible, none, lambda found, r: F.coalesce(found, F.when(F.regexp(said, r["whole"]), r["rule"])))
 
 
 def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -166,7 +193,8 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns one row per input row: ``<id_col>``, ``n_words``, ``n_base`` (places where one of
     ``PHRASES`` stands), ``first_word`` and ``last_word`` (the first and last such place, null if
     there is none), ``base_labels`` and ``labels`` (sorted, comma-joined; ``labels`` also has what
-    the signature rules find) and ``score`` (0 to 1: how explicit the best finding is). Words are
+    the signature rules find) and ``score`` (0 to 1: how explicit the best finding is). A signature that
+    lies wholly within another one is not reported; of two that share some words, both are. Words are
     runs of letters a-z, digits and characters beyond ASCII, after lower-casing. A null or empty
     text has no words and no labels; other columns of ``docs`` are not read.
     """
@@ -186,8 +214,8 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         )).alias("places"),
         F.when(base, F.array_compact(F.array(*[F.when(F.contains("line", F.lit(f" {p} ")), F.lit(v)) for p, v in PHRASES.items()])))
         .otherwise(F.array().cast("array<string>")).alias("base"),
-        F.when(named, _by_rules(F.col("line"))).alias("rules"),
-    )
+        F.when(named, _signatures(F.col("line"))).alias("signatures"),
+    ).withColumn("rules", F.transform("signatures", _rule_of))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return found.select(
         F.col("id").alias(id_col),
@@ -196,6 +224,6 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.col("places.first").alias("first_word"),
         (F.col("n_words") - F.col("places.rest")).alias("last_word"),
         joined(F.col("base")).alias("base_labels"),
-        joined(F.concat("base", F.coalesce("rules.labels", F.array().cast("array<string>")))).alias("labels"),
-        F.greatest(F.coalesce("rules.score", F.lit(0.0)), F.when(F.size("base") > 0, 0.5).otherwise(0.0)).alias("score"),
+        joined(F.concat("base", F.coalesce("rules.label", F.array().cast("array<string>")))).alias("labels"),
+        F.greatest(F.coalesce(F.array_max("rules.score"), F.lit(0.0)), F.when(F.size("base") > 0, 0.5).otherwise(0.0)).alias("score"),
     )

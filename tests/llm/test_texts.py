@@ -43,6 +43,19 @@ def test_specific_signatures_hide_those_inside_them(spark):
     assert len(signature_rules()) > 200
 
 
+def test_signatures_that_share_words_and_those_within_others(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted under the MIT License if "
+    texts = {
+        "GPL/2-clause BSD license": "bsd-2-clause,gpl-2",
+        "GPL 3 GPL 3 GPL 2 GPL": "gpl,gpl-2,gpl-3",
+        bsd + "neither the name of the owner is used. MPL 2.0": "bsd-3-clause,mit,mpl-2.0",
+        bsd.replace("MIT License", "GPLv2") + "neither the name of the owner is used. MPL 2.0": "bsd-3-clause,mpl-2.0",
+        "GPL 3 " * 20_000 + "ISC license": "gpl-3,isc",
+    }
+    found = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(found)] == list(texts.values())
+
+
 def test_licences_by_their_wording_and_identifiers(spark):
     bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met: "
     second = "Redistributions in binary form must reproduce the above copyright notice and the following disclaimer in the documentation. "
