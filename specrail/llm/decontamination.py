@@ -261,8 +261,10 @@ def benchmark_matches(
 
     Returns ``<id_col>``, ``item_id`` and ``overlap`` (that share), one row per document row and item
     found. The benchmark is read in blocks of ``block`` items, each sent to all tasks and searched for
-    in a pass of its own, so a large benchmark takes longer but no more memory. Null and empty texts
-    or items match nothing; equal items are all reported; other columns are not read.
+    in a pass of its own, so a large benchmark takes longer but a task needs no more memory; the driver
+    keeps the index of every block. Word weights come from the items of a block, so a paraphrase close to a
+    limit may be found with one choice of blocks and not with another. Null and empty texts and items of
+    fewer than three words match nothing; equal items are all reported; other columns are not read.
     """
     spark = docs.sparkSession
     answer = F.col(answer_col).cast("string") if answer_col else F.lit(None).cast("string")
