@@ -8,13 +8,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specrail.llm.shared import stored, whole_text
 
-#: The most frequent words that are told apart as contexts, and the groups that the others form by their endings.
+#: The most frequent words, whose restaurants are kept as one table, and the groups that the others form by their endings.
 HEAD, ENDINGS = 1792, 256
 UNITS = HEAD + ENDINGS
 #: A word is frequent if at least one token in so many is that word; there are never more such words than this.
@@ -25,6 +27,8 @@ SWEEPS, KEPT = 8, 4
 END = 0
 #: Tokens, or distinct words, that a task gathers before it adds them up.
 HELD = 1 << 21
+#: Most texts whose pairs of words are sent on together.
+PLACES = 1 << 15
 
 
 class _Keys(dict):
@@ -193,13 +197,100 @@ def fit_words(docs: DataFrame, words: DataFrame, tokens: int) -> WordModel:
     return model
 
 
+class _Pairs:
+    """Gathers what follows the words without a place in the table, and deals it out by the word before."""
+
+    def __init__(self, buckets: int):
+        self.buckets, self.part = buckets, TaskContext.get().partitionId() << 32
+        self.clear()
+
+    def clear(self) -> None:
+        self.texts, self.size, self.held = 0, 0, []
+
+    def add(self, before: np.ndarray, units: np.ndarray, texts: np.ndarray, learn: np.ndarray) -> None:
+        """Each pair is the key of the word before with the unit after it in the lowest bits."""
+        self.held.append((before << 11 | units, (texts << 1 | learn).astype(np.uint16)))
+        self.size += len(units)
+
+    def dealt(self, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        """What was gathered, in one row for each bucket; then start anew."""
+        pairs, texts = (np.concatenate(x) for x in zip(*self.held))
+        bucket = ((pairs >> 19 & (1 << 45) - 1) % self.buckets).astype(np.min_scalar_type(self.buckets))
+        order = np.argsort(bucket, kind="stable")
+        ends = np.cumsum(np.bincount(bucket, minlength=self.buckets))
+        for i in np.flatnonzero(np.diff(ends, prepend=0)):
+            own = order[ends[i - 1] if i else 0 : ends[i]]
+            row = {"bucket": int(i), "part": self.part, "places": texts[own].tobytes(), "pairs": pairs[own].tobytes()}
+            yield pa.RecordBatch.from_pylist([row], schema)
+        self.part += 1
+        self.clear()
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def own_chances(pairs: np.ndarray, learn: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The log10 chance of the unit in each pair in the restaurant of the word before it.
+
+    ``pairs`` has all pairs of its words. The parent of a word's restaurant is that of its ending, a row of ``shared``.
+    """
+    order = np.argsort(pairs)
+    ordered = pairs[order]
+    dishes = np.flatnonzero(np.diff(ordered, prepend=~ordered[0]))
+    words = ordered[dishes] >> 11
+    rooms = np.flatnonzero(np.diff(words, prepend=~words[0]))
+    room = np.repeat(np.arange(len(rooms)), np.diff(rooms, append=len(words)))
+    parents = 10.0 ** shared[words & (ENDINGS - 1), ordered[dishes] & 2047]
+    customers = np.add.reduceat(learn[order].astype(np.int64), dishes)
+    opened = np.add.reduceat(np.minimum(customers, 1), rooms)
+    tables = seated(customers, (STRENGTH + DISCOUNT * opened)[room] * parents, np.random.default_rng(11))
+    new = STRENGTH + DISCOUNT * np.add.reduceat(tables, rooms)
+    chances = (customers - DISCOUNT * tables + new[room] * parents) / (STRENGTH + np.add.reduceat(customers, rooms)[room])
+    found = np.empty(len(pairs))
+    found[order] = np.repeat(np.log10(chances), np.diff(dishes, append=len(pairs)))
+    return found
+
+
+def _with_own_chances(parts: DataFrame, shared: np.ndarray) -> DataFrame:
+    """Add to the score of each text what its pairs add; all pairs of a word meet in one bucket."""
+
+    def seat(rows: pa.Table) -> pa.Table:
+        texts = rows.filter(pc.is_null(rows["pairs"]))
+        dealt = rows.filter(pc.is_valid(rows["pairs"]))
+        if not len(dealt):
+            return texts
+        places = _joined(dealt["places"], np.uint16)
+        chances = own_chances(_joined(dealt["pairs"], np.int64), places & 1, shared)
+        ends = np.cumsum(pc.binary_length(dealt["places"]).to_numpy() // 2)
+        sums = []
+        for start, end in zip([0, *ends], ends):
+            of = places[start:end] >> 1
+            first = np.flatnonzero(np.diff(of.astype(np.int64), prepend=-1))
+            sums.append((of[first].tobytes(), np.add.reduceat(chances[start:end], first).tobytes()))
+        for name, values in zip(("places", "pairs"), zip(*sums)):
+            dealt = dealt.set_column(dealt.schema.get_field_index(name), name, pa.array(values, pa.binary()))
+        return pa.concat_tables([texts, dealt.cast(texts.schema)])
+
+    def add(rows: pa.Table) -> pa.Table:
+        texts = rows.filter(pc.is_null(rows["pairs"]))
+        dealt = rows.filter(pc.is_valid(rows["pairs"]))
+        more = np.bincount(_joined(dealt["places"], np.uint16), _joined(dealt["pairs"], np.float64), PLACES)
+        score = texts["score"].to_numpy() + more[texts["place"].to_numpy()]
+        return texts.set_column(texts.schema.get_field_index("score"), "score", pa.array(score)).select(kept.names)
+
+    kept = parts.drop("bucket", "part", "place", "places", "pairs").schema
+    return parts.groupBy("bucket").applyInArrow(seat, parts.schema).groupBy("part").applyInArrow(add, kept)
+
+
 def text_likelihood(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score whole texts with a model learnt from those rows for which ``learn`` is true.
 
     Tokens are the words between white space, with A-Z made small, and one end. The chance of a word
-    depends on the one before, by the seating in :func:`sampled_chances`. Rare words share a place
-    there by their last two letters; within that group, a word's chance follows its own count, and
-    a word never seen counts as ``DISCOUNT`` occurrences. Counts cover all texts. Those of frequent
+    depends on the one before: every word has a restaurant of its own, whose parent is that of its last
+    two letters. Those of the most frequent words are seated by :func:`sampled_chances`, all others by
+    :func:`own_chances`. As followers, rare words share a dish by their last two letters; within that group,
+    a word's chance follows its own count, and a word never seen counts as ``DISCOUNT`` occurrences. Counts cover all texts. Those of frequent
     words go to every task; the others are joined, and none of them makes up more than one token in
     ``FREQUENT``.
 
@@ -218,14 +309,24 @@ def text_likelihood(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     model = fit_words(texts, words, tokens) if tokens else None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = _Pairs(buckets)
         for batch, found in _batches(batches):
+            if pairs.size > HELD // 2 or pairs.texts + len(found) > PLACES:
+                yield from pairs.dealt(schema)
             ends = np.cumsum([len(t) for t in found])
             starts = np.r_[0, ends[:-1]]
             keys = np.concatenate(found)
             at, units = model.found(keys)
             count = np.where(at >= 0, model.counts[at], 0)
             rare = at < 0
-            chance = model.chances[np.r_[model.units[np.searchsorted(model.words, END)], units[:-1]], units].astype(np.float64)
+            before = np.r_[END, keys[:-1]]
+            units_before = np.r_[model.found(before[:1])[1], units[:-1]]
+            chance = model.chances[units_before, units].astype(np.float64)
+            apart = units_before >= HEAD
+            chance[apart] = 0
+            places = pairs.texts + np.arange(len(found))
+            of = np.repeat(np.arange(len(found)), ends - starts)[apart]
+            pairs.add(before[apart], units[apart], places[of], batch.column("learn").to_numpy(zero_copy_only=False)[of])
             grouped = units >= HEAD
             chance[grouped] -= np.log10(model.within[units[grouped] - HEAD] + DISCOUNT)
             chance[grouped & ~rare] += np.log10(np.maximum(count[grouped & ~rare], DISCOUNT))
@@ -234,12 +335,22 @@ def text_likelihood(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
             lists = [pa.ListArray.from_arrays(lengths, pa.array(np.concatenate([o[i] for o in own]).astype(np.int64))) for i in (0, 1)]
             sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), np.log10(count + 1.0), chance)]
             columns = [batch.column("id"), batch.column("learn"), pa.array(ends - starts), *map(pa.array, sums), *lists]
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    names = ["id", "learnt", "n_tokens", "n_known", "base", "score", "rare", "times"]
+            n = len(batch)
+            where = [pa.array(np.full(n, (pairs.part + (pairs.part >> 32)) % buckets, np.int32)), pa.array(np.full(n, pairs.part)), pa.array(places.astype(np.int32))]
+            scored = pa.RecordBatch.from_arrays([*columns, *where, pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], names)
+            schema = scored.schema
+            yield scored
+            pairs.texts += n
+        if pairs.texts:
+            yield from pairs.dealt(schema)
+
+    buckets = max(64, tokens // HELD)
+    names = ["id", "learnt", "n_tokens", "n_known", "base", "score", "rare", "times", "bucket", "part", "place", "places", "pairs"]
     kind = texts.schema["id"].dataType.simpleString()
     schema = f"id {kind}, learnt boolean, n_tokens long, n_known long, base double, score double, rare array<long>, times array<long>"
-    scored = stored(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    parts = texts.mapInArrow(score, f"{schema}, bucket int, part long, place int, places binary, pairs binary")
+    whole_scores = _with_own_chances(parts, model.chances[HEAD:]) if model else parts.select(*names[:8])
+    scored = stored(whole_scores.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", F.col("r.rare").alias("word"), "r.times")
     n = F.col("learnt")
     rest = rare.join(words.select("word", "learnt"), "word").groupBy("row").agg(

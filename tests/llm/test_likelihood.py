@@ -65,6 +65,21 @@ def test_chances_of_all_words_add_up_to_one(spark):
     assert found[-2] == pytest.approx(start + np.log10(row[model.units[np.searchsorted(model.words, 0)]]), abs=1e-4)
 
 
+def test_rare_words_learn_what_follows_them(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "HEAD", 4)
+    monkeypatch.setattr(likelihood, "UNITS", 4 + ENDINGS)
+    monkeypatch.setattr(likelihood, "HELD", 1 << 7)
+    # Made-up words: all first ones end alike, and only the word itself tells which one follows.
+    seconds = ["kulo", "kumi", "kuna", "kupe", "kuro", "kusi"]
+    learnt = [f"{'bcdfgh'[i]}ast {w}" for i, w in enumerate(seconds)] * 20 + ["a", "b c"] * 150
+    texts = [f"{'bcdfgh'[i]}ast {w}" for i in range(6) for w in seconds]
+    rows = [(-1, t, True) for t in learnt] + [(i, t, False) for i, t in enumerate(texts)]
+    found = text_likelihood(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn"))
+    scores = {r.doc_id: r.score for r in found.where("doc_id >= 0").collect()}
+    for i in range(6):
+        assert all(scores[7 * i] > scores[6 * i + j] + 1 for j in range(6) if i != j)
+
+
 def test_tables_follow_the_restaurant_process():
     draw = np.random.default_rng(1)
     for customers, pull in ((1, 0.5), (2, 0.5), (7, 2.0), (60, 1.5)):
