@@ -47,9 +47,14 @@ def no_null_key(keys: Sequence[str]) -> Column:
     return reduce(and_, [F.col(f"`{k}`").isNotNull() for k in keys])
 
 
-def _split(rows: DataFrame, keys: Sequence[str], order: str, best: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.filter(no_null_key(keys)).groupBy(*keys).agg(F.count("*").alias("_n")).filter("_n > 1").select(*keys)
+
+
+def _split(rows: DataFrame, keys: Sequence[str], order: str, repeated: DataFrame, best: DataFrame) -> tuple[DataFrame, DataFrame]:
     keyed = rows.filter(no_null_key(keys))
-    chosen, _ = pick_one_per_key(keyed, keys, order, latest=True, aggregated=best)
+    picked, _ = pick_one_per_key(keyed, keys, order, latest=True, aggregated=best)
+    chosen = keyed.join(repeated, list(keys), "left_anti").select(*rows.columns).unionByName(picked)
     tied = best.filter(F.col("_hi.h") != F.col("_lo.h")).select(*keys, F.col(f"_hi.r.{order}").alias("_latest"))
     differing = keyed.join(tied, list(keys)).filter(F.col(order).eqNullSafe(F.col("_latest"))).select(*rows.columns)
     quarantine = (
@@ -60,6 +65,11 @@ def _split(rows: DataFrame, keys: Sequence[str], order: str, best: DataFrame) ->
     return chosen, quarantine
 
 
+def _best_repeated(rows: DataFrame, keys: Sequence[str], order: str, repeated: DataFrame) -> DataFrame:
+    several = rows.filter(no_null_key(keys)).join(repeated, list(keys), "left_semi").select(*rows.columns)
+    return best_rows(several, keys, order)
+
+
 def choose_rows(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataFrame, DataFrame]:
     """The row to load per key, and the rows to quarantine.
 
@@ -68,18 +78,23 @@ def choose_rows(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataF
     ``order`` wins; if different rows share that latest ``order`` too, the key
     is not loaded and those rows are quarantined as ``ambiguous_duplicate``.
     """
-    return _split(rows, keys, order, best_rows(rows.filter(no_null_key(keys)), keys, order))
+    repeated = _repeated_keys(rows, keys)
+    return _split(rows, keys, order, repeated, _best_repeated(rows, keys, order, repeated))
 
 
 @contextmanager
 def chosen_rows(rows: DataFrame, keys: Sequence[str], order: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """``choose_rows`` with the per-key aggregation kept for the duration of the block.
+    """``choose_rows`` with the keys that have several rows, and their choice, kept for the duration of the block.
 
-    A batch writes its chosen rows and its quarantine; both come from the
-    same aggregation, which is computed once and released afterwards.
+    Those keys are counted out first. If they are few, as in most extracts, Spark sends them to
+    every task, and the rows of all other keys are taken as they are, without being moved.
     """
-    best = best_rows(rows.filter(no_null_key(keys)), keys, order).persist(StorageLevel.MEMORY_AND_DISK)
+    repeated = _repeated_keys(rows, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    repeated.count()
+    best = _best_repeated(rows, keys, order, repeated).persist(StorageLevel.MEMORY_AND_DISK)
+    best.count()
     try:
-        yield _split(rows, keys, order, best)
+        yield _split(rows, keys, order, repeated, best)
     finally:
         best.unpersist()
+        repeated.unpersist()

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from specrail.functions.text import normalise_code
 from specrail.functions.times import hour_start, parse_wall_clock, to_utc
-from specrail.loads.batches import choose_rows
-from specrail.operators.dedup import best_rows, pick_one_per_key
+from specrail.loads.batches import chosen_rows
+from specrail.operators.dedup import best_rows
 from specrail.operators.quality import split_by_reasons, status_feed_checks
 from specrail.sinks.batches import BATCH, loaded_batches, read_batches, write_batch
 
@@ -182,21 +182,25 @@ def snapshot_scd1_stream(
     """Merge extracts into a type 1 target as their files land; read it with :func:`merged_extracts`.
 
     Rows that are not loaded go to a quarantine. If an extract comes in several micro-batches, the choice for its keys is
-    made again over all its rows so far.
+    made again over all its rows so far; one that comes whole is not compared with what is stored.
     """
     path, rule = f"{target}/landed", [extract, *keys]
 
     def merge(batch: DataFrame, bid: str) -> None:
         write_batch(batch, path, bid)
         days = [r[0] for r in batch.select(extract).distinct().collect()]
-        of_days = read_batches(spark, path).drop(BATCH).where(F.col(extract).isin(days))
-        touched = batch.select(*rule).distinct()
-        rows = of_days.join(touched.dropna(), rule, "left_semi").unionByName(batch.where(" or ".join(f"`{k}` is null" for k in rule)))
-        chosen, quarantine = choose_rows(rows, rule, order)
+        of_days = read_batches(spark, path).where(F.col(extract).isin(days))
+        more = not of_days.where(F.col(BATCH) != bid).isEmpty()
+        touched = batch.select(*rule).dropna().distinct()
+        rows = batch
+        if more:
+            rows = of_days.drop(BATCH).join(touched, rule, "left_semi").unionByName(batch.where(" or ".join(f"`{k}` is null" for k in rule)))
         turn = F.lit(len(loaded_batches(spark, path))).alias(TURN)
-        settled = chosen.select(*rule, F.struct(*[c for c in chosen.columns if c not in rule]).alias("row"))
-        write_batch(quarantine.select("*", turn), f"{target}/quarantine", bid)
-        write_batch(touched.dropna().join(settled, rule, "left").select("*", turn), f"{target}/current", bid)
+        with chosen_rows(rows, rule, order) as (chosen, quarantine):
+            settled = chosen.select(*rule, F.struct(*[c for c in chosen.columns if c not in rule]).alias("row"))
+            settled = touched.join(settled, rule, "left") if more else settled
+            write_batch(quarantine.select("*", turn), f"{target}/quarantine", bid)
+            write_batch(settled.select("*", turn), f"{target}/current", bid)
 
     return _each_batch(landed_stream(spark, source, schema, files_per_trigger), checkpoint, merge)
 
@@ -211,8 +215,10 @@ def merged_extracts(
     kept = read_batches(spark, f"{target}/current")
     if kept is None:
         return None
-    rows = _newest(kept, [extract, *keys]).where("row is not null").select(extract, *keys, "row.*")
-    current, _ = pick_one_per_key(rows, keys, extract)
+    # Dealt by key once, the rows are in place for both choices.
+    rows = _newest(kept.repartition(*keys), [extract, *keys]).where("row is not null")
+    last = F.max_by(F.struct(extract, "row"), extract).alias("last")
+    current = rows.groupBy(*keys).agg(last).select(f"last.{extract}", *keys, "last.row.*")
     return current, read_batches(spark, f"{target}/quarantine").drop(BATCH, TURN).distinct()
 
 

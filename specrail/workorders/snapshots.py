@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specrail.functions.times import WALL_CLOCK_FORMAT, format_timestamp
-from specrail.loads.batches import Batch, batches_by, choose_rows, no_null_key
+from specrail.loads.batches import Batch, batches_by, choose_rows, chosen_rows, no_null_key
 from specrail.loads.changes import incremental_checksum_load, incremental_condition_load, label_changes
 from specrail.loads.targets import correct_history, full_load, scd1_load, scd2_history, scd2_load, surrogate_key_load
 from specrail.operators.dedup import pick_one_per_key
@@ -99,9 +99,9 @@ def history_without_extract(spark: SparkSession, root: str, extract_date: str =
     """The type 2 history of every extract after one of them, found faulty, was taken out again."""
     target_root, day = fresh_dir(spark, "wo_scd2"), dt.date.fromisoformat(extract_date)
     scd2_result(spark, root, target_root)
-    chosen, _ = choose_rows(snapshot(spark, root), [*WO_KEY, BATCH], ORDER)
-    faulty, others = chosen.filter(F.col(BATCH) == F.lit(day)), chosen.filter(F.col(BATCH) != F.lit(day))
-    correct_history(spark, target_root, day, others, BATCH, WO_KEY, TRACKED, carried=[ORDER], touched=faulty)
+    with chosen_rows(snapshot(spark, root), [*WO_KEY, BATCH], ORDER) as (chosen, _):
+        faulty, others = chosen.filter(F.col(BATCH) == F.lit(day)), chosen.filter(F.col(BATCH) != F.lit(day))
+        correct_history(spark, target_root, day, others, BATCH, WO_KEY, TRACKED, carried=[ORDER], touched=faulty)
     return scd2_history(spark, target_root, WO_KEY)
 
 

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from specrail.loads.batches import Batch, batches_by, choose_rows
+from specrail.loads.batches import Batch, batches_by, choose_rows, chosen_rows
 from specrail.loads.changes import incremental_checksum_load, incremental_condition_load, label_changes
 from specrail.loads.keys import assign_surrogate_keys
 from specrail.loads.targets import (
@@ -199,6 +199,16 @@ def test_a_small_batch_does_not_move_the_stored_rows(spark):
     assert 0 < plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
+def test_only_rows_of_repeated_keys_are_moved_to_choose(spark):
+    rows = spark.range(2000).selectExpr("id % 1999 as k", "id as changed", "cast(id as string) as note")
+    with chosen_rows(rows, ["k"], "changed") as (chosen, quarantine):
+        plan = chosen._jdf.queryExecution().executedPlan().toString()
+        single = plan.split("InMemoryTableScan")[0]
+        assert "BroadcastHashJoin" in single and "LeftAnti" in single and "Exchange hashpartitioning" not in single
+        assert chosen.count() == 1999 and quarantine.count() == 0
+        assert chosen.where("k = 0").first().changed == 1999
+
+
 def test_empty_texts_stay_apart_from_nulls_in_a_partitioned_table(spark):
     rows = [(str(i), "A", d(1), status, 1.0, t(1)) for i, status in enumerate(["", None, "007", "7"])]
     batch = Batch("2024-12-01", d(1), spark.createDataFrame(rows, SCHEMA))
