@@ -20,12 +20,14 @@ from specrail.operators.dedup import best_rows, pick_one_per_key
 class Batch:
     """One batch of an input: its id, its value in the batch column, its rows.
 
-    Loads compare ids as text to tell which batch is earlier, as fits dates.
+    Loads compare ids as text to tell which batch is earlier, as fits dates. ``choice`` may hold the rows to load
+    and to quarantine, as ``choose_rows`` gives them, when several targets with the same keys load the batch.
     """
 
     id: str
     value: Any
     rows: DataFrame
+    choice: tuple[DataFrame, DataFrame] | None = None
 
 
 def batches_by(df: DataFrame, column: str) -> list[Batch]:
@@ -48,26 +50,28 @@ def no_null_key(keys: Sequence[str]) -> Column:
 
 
 def _repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.filter(no_null_key(keys)).groupBy(*keys).agg(F.count("*").alias("_n")).filter("_n > 1").select(*keys)
+    return rows.filter(no_null_key(keys)).groupBy(*keys).agg(F.count("*").alias("_n")).filter("_n > 1")
 
 
-def _split(rows: DataFrame, keys: Sequence[str], order: str, repeated: DataFrame, best: DataFrame) -> tuple[DataFrame, DataFrame]:
-    keyed = rows.filter(no_null_key(keys))
-    picked, _ = pick_one_per_key(keyed, keys, order, latest=True, aggregated=best)
-    chosen = keyed.join(repeated, list(keys), "left_anti").select(*rows.columns).unionByName(picked)
+def _doubtful(rows: DataFrame, keys: Sequence[str], repeated: DataFrame) -> DataFrame:
+    """The rows that have a null key column or share their key, found in one pass over ``rows``."""
+    marked = rows.join(repeated, list(keys), "left")
+    return marked.filter(F.col("_n").isNotNull() | ~no_null_key(keys)).select(*rows.columns)
+
+
+def _split(
+    rows: DataFrame, keys: Sequence[str], order: str, repeated: DataFrame, doubtful: DataFrame, best: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    picked, _ = pick_one_per_key(doubtful, keys, order, latest=True, aggregated=best)
+    single = rows.filter(no_null_key(keys)).join(repeated, list(keys), "left_anti").select(*rows.columns)
     tied = best.filter(F.col("_hi.h") != F.col("_lo.h")).select(*keys, F.col(f"_hi.r.{order}").alias("_latest"))
-    differing = keyed.join(tied, list(keys)).filter(F.col(order).eqNullSafe(F.col("_latest"))).select(*rows.columns)
+    differing = doubtful.join(tied, list(keys)).filter(F.col(order).eqNullSafe(F.col("_latest"))).select(*rows.columns)
     quarantine = (
-        rows.filter(~no_null_key(keys)).withColumn("reason", F.lit("null_key"))
+        doubtful.filter(~no_null_key(keys)).withColumn("reason", F.lit("null_key"))
         .unionByName(differing.withColumn("reason", F.lit("ambiguous_duplicate")))
         .distinct()
     )
-    return chosen, quarantine
-
-
-def _best_repeated(rows: DataFrame, keys: Sequence[str], order: str, repeated: DataFrame) -> DataFrame:
-    several = rows.filter(no_null_key(keys)).join(repeated, list(keys), "left_semi").select(*rows.columns)
-    return best_rows(several, keys, order)
+    return single.unionByName(picked), quarantine
 
 
 def choose_rows(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataFrame, DataFrame]:
@@ -79,22 +83,34 @@ def choose_rows(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataF
     is not loaded and those rows are quarantined as ``ambiguous_duplicate``.
     """
     repeated = _repeated_keys(rows, keys)
-    return _split(rows, keys, order, repeated, _best_repeated(rows, keys, order, repeated))
+    doubtful = _doubtful(rows, keys, repeated)
+    return _split(rows, keys, order, repeated, doubtful, best_rows(doubtful.filter(no_null_key(keys)), keys, order))
 
 
 @contextmanager
 def chosen_rows(rows: DataFrame, keys: Sequence[str], order: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """``choose_rows`` with the keys that have several rows, and their choice, kept for the duration of the block.
+    """``choose_rows`` with the keys that have several rows, those rows and their choice kept for the duration of the block.
 
     Those keys are counted out first. If they are few, as in most extracts, Spark sends them to
     every task, and the rows of all other keys are taken as they are, without being moved.
     """
     repeated = _repeated_keys(rows, keys).persist(StorageLevel.MEMORY_AND_DISK)
     repeated.count()
-    best = _best_repeated(rows, keys, order, repeated).persist(StorageLevel.MEMORY_AND_DISK)
+    doubtful = _doubtful(rows, keys, repeated).persist(StorageLevel.MEMORY_AND_DISK)
+    best = best_rows(doubtful.filter(no_null_key(keys)), keys, order).persist(StorageLevel.MEMORY_AND_DISK)
     best.count()
     try:
-        yield _split(rows, keys, order, repeated, best)
+        yield _split(rows, keys, order, repeated, doubtful, best)
     finally:
-        best.unpersist()
-        repeated.unpersist()
+        for kept in (best, doubtful, repeated):
+            kept.unpersist()
+
+
+@contextmanager
+def choice_of(batch: Batch, keys: Sequence[str], order: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The rows of ``batch`` to load and to quarantine: those it came with, else those of ``chosen_rows``."""
+    if batch.choice is not None:
+        yield batch.choice
+    else:
+        with chosen_rows(batch.rows, keys, order) as choice:
+            yield choice

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specrail.functions.checksum import row_checksum
-from specrail.loads.batches import Batch, choose_rows, chosen_rows, no_null_key
+from specrail.loads.batches import Batch, choice_of, choose_rows, no_null_key
 from specrail.loads.targets import CHECKSUM, changed_rows, data_path, pending, quarantine_path
 from specrail.operators.filters import filter_compound
 from specrail.sinks.batches import BATCH, read_batches, write_batch
@@ -52,7 +52,7 @@ def incremental_checksum_load(
     """
     path = data_path(root)
     for batch in pending(spark, batches, path, max_batches):
-        with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
+        with choice_of(batch, keys, order) as (chosen, quarantine):
             rows = changed_rows(chosen, read_batches(spark, path, batch.id), keys, columns)
             write_batch(quarantine, quarantine_path(root), batch.id)
             write_batch(rows.select(*chosen.columns, F.lit(batch.value).alias(stamp), CHECKSUM), path, batch.id)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specrail.functions.checksum import row_checksum
-from specrail.loads.batches import Batch, chosen_rows, no_null_key
+from specrail.loads.batches import Batch, choice_of, no_null_key
 from specrail.loads.keys import number_keys
 from specrail.sinks.batches import BATCH, LOADED, WITHDRAWN, loaded_batches, read_batches, write_batch, write_batches
 from specrail.sinks.writers import write_target
@@ -83,7 +83,7 @@ def full_load(
     from null, so the values themselves stay in the files.
     """
     for batch in pending(spark, batches, quarantine_path(root), max_batches):
-        with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
+        with choice_of(batch, keys, order) as (chosen, quarantine):
             placed = chosen.select("*", *[F.col(f"`{c}`").alias(c + FOLDER) for c in partition_by])
             write_target(placed, "parquet", data_path(root), "replace", [c + FOLDER for c in partition_by], "static")
             write_batch(quarantine, quarantine_path(root), batch.id)
@@ -101,7 +101,7 @@ def scd1_load(
 ) -> DataFrame | None:
     """Type 1 upsert: each batch adds its chosen rows, which then count for their keys; returns the target."""
     for batch in pending(spark, batches, data_path(root), max_batches):
-        with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
+        with choice_of(batch, keys, order) as (chosen, quarantine):
             write_batch(quarantine, quarantine_path(root), batch.id)
             write_batch(chosen, data_path(root), batch.id)
     return scd1_table(spark, root, keys)
@@ -147,7 +147,7 @@ def scd2_load(
     path = data_path(root)
     for batch in pending(spark, batches, path, max_batches):
         earlier = read_batches(spark, path, batch.id)
-        with chosen_rows(batch.rows, keys, order) as (chosen, quarantine):
+        with choice_of(batch, keys, order) as (chosen, quarantine):
             opened = changed_rows(chosen.select(*keys, *tracked, *carried), earlier, keys, tracked)
             opened = opened.persist(StorageLevel.MEMORY_AND_DISK)
             numbered, _ = number_keys(opened, keys, _last_key(earlier, surrogate), surrogate)

@@ -26,6 +26,8 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from functools import partial
 from typing import Any
 
 from pyspark import StorageLevel
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specrail.operators.columns import partition_column_copy, select_columns
 from specrail.operators.joins import join_frames, join_type
-from specrail.plans.loads import check_load, check_parameters, run_load
+from specrail.plans.loads import check_load, check_parameters, run_load, shared_choices
 from specrail.plans.steps import apply_step, check_step
 from specrail.sinks.writers import write_mode, write_target
 from specrail.sources.readers import read_source
@@ -199,7 +201,8 @@ def run_job(
 ) -> dict[str, int]:
     """Run a job description; return the rows written per target.
 
-    The last frame that several targets have in common is persisted, so the steps up to it run once.
+    The last frame that several targets have in common is persisted, so the steps up to it run once. So does the
+    choice of one row per key for loads of the same frame by the same keys.
     """
     from specrail.plans.mapping import apply_mapping
 
@@ -214,6 +217,8 @@ def run_job(
     for target in spec["targets"].values():
         check_parameters(target.get("load", {}), params)
     written = {}
+    choices = ExitStack()
+    choose = choices.enter_context(shared_choices())
     try:
         for tname, tgt in spec["targets"].items():
             df = prepare_target(frames[tgt["frame"]], tgt)
@@ -221,7 +226,7 @@ def run_job(
             kind = str(tgt.get("format", "parquet")).lower()
             path = tgt["path"] if kind in _DATABASES else _resolve(output_root, tgt["path"])
             if "load" in tgt:
-                written[tname] = run_load(spark, df, tgt["load"], path, params)
+                written[tname] = run_load(spark, df, tgt["load"], path, params, partial(choose, df, tgt, tgt["load"]))
                 continue
             written[tname] = write_target(
                 df,
@@ -237,6 +242,7 @@ def run_job(
                 options=tgt.get("options"),
             )
     finally:
+        choices.close()
         for df in shared:
             df.unpersist()
     return written

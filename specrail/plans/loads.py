@@ -15,13 +15,16 @@ that are new or differ in ``checksum_columns``, or, with ``"change_type": "condi
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from itertools import accumulate
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specrail.loads.batches import Batch
+from specrail.loads.batches import Batch, chosen_rows
 from specrail.loads.changes import appended_table, incremental_checksum_load, incremental_condition_load
 from specrail.loads.targets import (
     data_path,
@@ -68,14 +71,47 @@ def check_parameters(load: Mapping[str, Any], params: Mapping[str, Any]) -> None
     bound_parameters(load.get("change_condition", ""), params)
 
 
-def run_load(spark: SparkSession, rows: DataFrame, load: Mapping[str, Any], root: str, params: Mapping[str, Any]) -> int:
-    """Load ``rows`` as one batch into the table at ``root``; return the rows that the batch wrote."""
+#: The rows of a frame to load and to quarantine.
+Choice = tuple[DataFrame, DataFrame]
+
+
+@contextmanager
+def shared_choices() -> Iterator[Callable[[DataFrame, Mapping[str, Any], Mapping[str, Any]], Choice]]:
+    """A function that chooses one row per key for a target, once for all targets that take the same rows by the same keys."""
+    with ExitStack() as kept:
+        known: dict[str, Choice] = {}
+
+        def choose(rows: DataFrame, target: Mapping[str, Any], load: Mapping[str, Any]) -> Choice:
+            same = repr([target["frame"], target.get("columns"), target.get("partition"), load["keys"], load["order"]])
+            if same not in known:
+                chosen, quarantine = kept.enter_context(chosen_rows(rows, load["keys"], load["order"]))
+                known[same] = chosen, quarantine.persist(StorageLevel.MEMORY_AND_DISK)
+                kept.callback(quarantine.unpersist)
+            return known[same]
+
+        yield choose
+
+
+def run_load(
+    spark: SparkSession,
+    rows: DataFrame,
+    load: Mapping[str, Any],
+    root: str,
+    params: Mapping[str, Any],
+    choose: Callable[[], Choice] | None = None,
+) -> int:
+    """Load ``rows`` as one batch into the table at ``root``; return the rows that the batch wrote.
+
+    ``choose`` may give the choice of one row per key, if other targets need it too.
+    """
     check_parameters(load, params)
     date = params[load["batch"]]
     date = dt.date.fromisoformat(date) if isinstance(date, str) else date
     kind, batches, keys, order = load["type"].upper(), [Batch(str(date), date, rows)], load["keys"], load["order"]
     if str(date) in loaded_batches(spark, quarantine_path(root) if kind == "FULL" else data_path(root)):
         return 0
+    if choose and not (kind == "DELTA" and _by_condition(load)):
+        batches[0].choice = choose()
     if kind == "FULL":
         return full_load(spark, batches, root, keys, order, load.get("partition_by", ())).count()
     if kind == "DELTA" and _by_condition(load):
@@ -95,6 +131,19 @@ def batch_rows(spark: SparkSession, path: str, batch: str) -> DataFrame:
     return read_batches(spark, path).filter(F.col(BATCH) == batch)
 
 
+def rows_after_batches(spark: SparkSession, load: Mapping[str, Any], root: str) -> dict[str, int]:
+    """How many rows the table at ``root`` had after each of its batches, from what each batch added.
+
+    Not for ``FULL`` loads, which keep their last batch only.
+    """
+    stored = read_batches(spark, data_path(root))
+    if load["type"].upper() == "SCD1":
+        stored = stored.groupBy(*load["keys"]).agg(F.min(BATCH).alias(BATCH))
+    added = dict(stored.groupBy(BATCH).count().collect())
+    batches = sorted(loaded_batches(spark, data_path(root)))
+    return dict(zip(batches, accumulate(added.get(b, 0) for b in batches)))
+
+
 def loaded_table(spark: SparkSession, load: Mapping[str, Any], root: str) -> DataFrame | None:
     """The table at ``root`` as it stands after its latest load."""
     kind = load["type"].upper()

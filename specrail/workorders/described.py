@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specrail.loads.targets import quarantine_path
 from specrail.plans.job import load_spec, run_job
-from specrail.plans.loads import batch_rows, loaded_table
+from specrail.plans.loads import loaded_table, rows_after_batches
 from specrail.session import fresh_dir
+from specrail.sinks.batches import BATCH as BATCH_ID
+from specrail.sinks.batches import read_batches
 from specrail.workorders.snapshots import BATCH, snapshot
 from specrail.workorders.sqltext import chosen_snapshot
 from specrail.workorders.tables import SPEC_ROOT
@@ -40,16 +42,22 @@ def changes_by_condition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loads_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Load each extract into four targets of one description and report what every run did to each."""
+    """Load each extract into four targets of one description and report what every run did to each.
+
+    Tables and quarantines keep their rows by batch, so each is counted once, after the last run.
+    """
     spec, out = _description("work_order_loads"), fresh_dir(spark, "described_loads")
+    extracts = sorted(snapshot(spark, root).groupBy(BATCH).count().collect())
+    written = {day: run_job(spark, spec, root, out, {"EXTRACT_DATE": day}) for day, _ in extracts}
     report = []
-    for day, read in sorted(snapshot(spark, root).groupBy(BATCH).count().collect()):
-        written = run_job(spark, spec, root, out, {"EXTRACT_DATE": day})
-        for name, target in spec["targets"].items():
-            path, load = f"{out}/{target['path']}", target["load"]
-            rejected = batch_rows(spark, quarantine_path(path), str(day)).count()
-            after = loaded_table(spark, load, path).count()
-            report.append((day, name, load["type"], read, rejected, written[name], after))
+    for name, target in spec["targets"].items():
+        path, load = f"{out}/{target['path']}", target["load"]
+        rejected = dict(read_batches(spark, quarantine_path(path)).groupBy(BATCH_ID).count().collect())
+        # a full load leaves what it wrote
+        after = {} if load["type"] == "FULL" else rows_after_batches(spark, load, path)
+        for day, read in extracts:
+            wrote = written[day][name]
+            report.append((day, name, load["type"], read, rejected.get(str(day), 0), wrote, after.get(str(day), wrote)))
     columns = "extract_date date, target string, load_type string, rows_read long, rows_rejected long, rows_written long, rows_after long"
     return spark.createDataFrame(report, columns)
 

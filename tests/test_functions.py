@@ -1,6 +1,8 @@
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from specrail.functions import (
     add,
@@ -188,3 +190,11 @@ def test_checksum_tells_repeated_autumn_hour_instants_apart(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert len(sums) == 2
+
+
+def test_checksum_of_a_wide_row_is_short_enough_to_be_compiled(spark, capsys):
+    df = spark.range(9).select(*[(F.col("id") + i).cast("string").alias(f"c{i}") for i in range(14)]).localCheckpoint()
+    df.select(row_checksum(*df.columns, schema=df.schema)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # the JVM never compiles a method of more than 8000 bytes
+    assert sizes and max(sizes) < 8000

@@ -3,11 +3,13 @@ import os
 
 import pytest
 
+from specrail.plans import loads
 from specrail.plans.control import run_control_table
 from specrail.operators.filters import filter_compound
 from specrail.plans.job import apply_steps, order_steps, run_job, shared_steps, validate_spec
 from specrail.plans.mapping import conform
 from specrail.session import fresh_dir
+from specrail.sinks.batches import read_batches
 
 
 def test_order_steps_numbered_first_stable():
@@ -167,3 +169,19 @@ def test_shipped_descriptions_validate():
     assert len(paths) >= 6
     for path in paths:
         validate_spec(load_spec(path))
+
+
+def test_loads_by_the_same_keys_choose_their_rows_once(spark, monkeypatch):
+    chosen, choose = [], loads.chosen_rows
+    monkeypatch.setattr(loads, "chosen_rows", lambda *a: chosen.append(a[1:]) or choose(*a))
+    source, out = fresh_dir(spark, "t_source"), fresh_dir(spark, "t_shared_choice")
+    spark.sql("select * from values (1, 1, 'a'), (1, 2, 'b'), (2, 1, 'c'), (2, 1, 'd'), (3, 1, 'e') t(k, n, v)").write.parquet(source)
+    load = {"keys": ["k"], "order": "n", "batch": "DAY", "checksum_columns": ["v"]}
+    targets = {t: {"frame": "rows", "path": t, "load": load | {"type": t}} for t in ("FULL", "DELTA", "SCD1", "SCD2")}
+    spec = {"name": "shared", "sources": {"rows": {"path": source}}, "targets": targets}
+    assert run_job(spark, spec, out, out, {"DAY": "2024-12-01"}) == dict.fromkeys(targets, 2)
+    assert chosen == [(["k"], "n")]
+    for name, target in targets.items():
+        table = loads.loaded_table(spark, target["load"], f"{out}/{name}")
+        assert sorted((r.k, r.v) for r in table.collect()) == [(1, "b"), (3, "e")]
+        assert read_batches(spark, f"{out}/{name}/quarantine").count() == 2
