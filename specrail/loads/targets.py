@@ -171,6 +171,11 @@ def scd2_history(spark: SparkSession, root: str, keys: Sequence[str], surrogate:
     return versions.drop(BATCH, CHECKSUM)
 
 
+def opened_keys(spark: SparkSession, root: str, value: dt.date, keys: Sequence[str]) -> DataFrame:
+    """The keys for which the batch of ``value`` opened a version in a type 2 history."""
+    return read_batches(spark, data_path(root)).filter(F.col(BATCH) == str(value)).select(*keys)
+
+
 def correct_history(
     spark: SparkSession,
     root: str,
@@ -185,23 +190,28 @@ def correct_history(
 ) -> None:
     """Work a type 2 history out again from the batch ``value`` on, after that batch was withdrawn or corrected.
 
-    ``chosen`` holds the row to load for each key in each batch that counts, with the batch value (whose text is
-    the batch's id) in column ``batch``. Without rows of ``value`` that batch is withdrawn; it can be delivered again
-    later, with its rows in ``chosen``. ``touched`` holds the keys that the batch had or has now, by default those in
-    ``chosen``. Other keys' versions stay as they are, and batches before ``value`` are not written. Versions that
+    ``chosen`` holds the row to load for each key in each batch from ``value`` on, with the batch value (whose text is
+    the batch's id) in column ``batch``; earlier rows are not needed, since the history tells what was valid before.
+    Without rows of ``value`` that batch is withdrawn; it can be delivered again later, with its rows in ``chosen``.
+    ``touched`` holds the keys to work out again, by default those that the batch has now and those for which it had
+    opened a version (see :func:`opened_keys`): without a row that changed nothing, a key's history is the same.
+    Other keys' versions stay as they are, and batches before ``value`` are not written. Versions that
     start when they did keep their surrogate key, others get an unused one. All batches change at once, when the
     corrected ones are complete.
     """
     path, first = data_path(root), str(value)
     stored = read_batches(spark, path)
     now = chosen.filter(F.col(batch) == F.lit(value))
-    touched = (now if touched is None else touched).select(*keys).distinct()
-    before = F.lag(CHECKSUM).over(Window.partitionBy(*keys).orderBy(batch))
-    mine = chosen.join(touched, list(keys), "left_semi")
+    if touched is None:
+        touched = now.select(*keys).unionByName(opened_keys(spark, root, value, keys))
+    touched = touched.select(*keys).distinct()
+    valid = touched.join(latest_checksums(stored.filter(F.col(BATCH) < first), touched, keys), list(keys), "left")
+    before = F.coalesce(F.lag(CHECKSUM).over(Window.partitionBy(*keys).orderBy(batch)), F.col("_stored"))
+    mine = chosen.filter(F.col(batch) >= F.lit(value)).join(valid, list(keys))
     opened = (
         mine.withColumn(CHECKSUM, row_checksum(*tracked, schema=chosen.schema))
         .withColumn("_before", before)
-        .filter(~F.col(CHECKSUM).eqNullSafe(F.col("_before")) & (F.col(batch) >= F.lit(value)))
+        .filter(~F.col(CHECKSUM).eqNullSafe(F.col("_before")))
         .select(*keys, *tracked, *carried, F.col(batch).cast("timestamp_ntz").alias("valid_from"), CHECKSUM, F.col(batch).cast("string").alias(BATCH))
     )
     placed = opened.join(stored.select(surrogate, *keys, "valid_from"), [*keys, "valid_from"], "left").persist(StorageLevel.MEMORY_AND_DISK)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from specrail.functions.times import WALL_CLOCK_FORMAT, format_timestamp
 from specrail.loads.batches import Batch, batches_by, choose_rows, chosen_rows, no_null_key
 from specrail.loads.changes import incremental_checksum_load, incremental_condition_load, label_changes
-from specrail.loads.targets import correct_history, full_load, scd1_load, scd2_history, scd2_load, surrogate_key_load
+from specrail.loads.targets import correct_history, full_load, opened_keys, scd1_load, scd2_history, scd2_load, surrogate_key_load
 from specrail.operators.dedup import pick_one_per_key
 from specrail.operators.differences import batch_differences
 from specrail.operators.hierarchy import resolve_hierarchy
@@ -96,12 +96,16 @@ def scd2_result(spark: SparkSession, root: str, target_root: str | None = None)
 
 
 def history_without_extract(spark: SparkSession, root: str, extract_date: str = "2024-12-03") -> DataFrame:
-    """The type 2 history of every extract after one of them, found faulty, was taken out again."""
+    """The type 2 history of every extract after one of them, found faulty, was taken out again.
+
+    Only the work orders that the faulty extract had changed are looked up again, in the extracts after it.
+    """
     target_root, day = fresh_dir(spark, "wo_scd2"), dt.date.fromisoformat(extract_date)
     scd2_result(spark, root, target_root)
-    with chosen_rows(snapshot(spark, root), [*WO_KEY, BATCH], ORDER) as (chosen, _):
-        faulty, others = chosen.filter(F.col(BATCH) == F.lit(day)), chosen.filter(F.col(BATCH) != F.lit(day))
-        correct_history(spark, target_root, day, others, BATCH, WO_KEY, TRACKED, carried=[ORDER], touched=faulty)
+    later = snapshot(spark, root).filter(F.col(BATCH) > F.lit(day))
+    affected = later.join(opened_keys(spark, target_root, day, WO_KEY), list(WO_KEY), "left_semi").select(*later.columns)
+    with chosen_rows(affected, [*WO_KEY, BATCH], ORDER) as (chosen, _):
+        correct_history(spark, target_root, day, chosen, BATCH, WO_KEY, TRACKED, carried=[ORDER])
     return scd2_history(spark, target_root, WO_KEY)
 
 

@@ -12,6 +12,7 @@ from specrail.loads.targets import (
     data_path,
     full_load,
     latest_checksums,
+    opened_keys,
     quarantine_path,
     scd1_load,
     scd2_history,
@@ -235,3 +236,16 @@ def test_a_withdrawn_batch_can_be_delivered_again(spark):
 def test_rows_without_a_batch_are_an_error(spark):
     with pytest.raises(ValueError, match="no batch"):
         batches_by(extracts(spark).withColumn("extract_date", F.expr("nullif(extract_date, date'2024-12-01')")), "extract_date")
+
+
+def test_a_withdrawal_needs_only_later_rows_of_the_keys_that_the_batch_changed(spark):
+    df, root, tracked = extracts(spark), fresh_dir(spark, "t_changed"), ["status", "cost"]
+    batches = batches_by(df, "extract_date")
+    scd2_load(spark, batches, root, KEYS, "changedate", tracked)
+    changed = opened_keys(spark, root, d(2), KEYS)
+    # key 2 came unchanged on day 2
+    assert sorted(r.wonum for r in changed.collect()) == ["1", "4", "5"]
+    later = df.filter(F.col("extract_date") > d(2)).join(changed, list(KEYS), "left_semi")
+    correct_history(spark, root, d(2), later, "extract_date", KEYS, tracked)
+    without = scd2_load(spark, [batches[0], batches[2]], fresh_dir(spark, "t_less"), KEYS, "changedate", tracked)
+    assert as_set(scd2_history(spark, root, KEYS), without.columns[1:]) == as_set(without, without.columns[1:])
